@@ -132,7 +132,7 @@ def reject_union(staged: DataFrame, master: DataFrame, now: Column, cfg: LoadCon
 
 def day_metrics(flagged: DataFrame) -> DataFrame:
     """Per logical date: source_files, total_rows, null_rows, orphan_rows, rejected_rows,
-    suppressed_rows and null_ratio.
+    suppressed_rows, invalid_rows (loadable rows that do not type) and null_ratio.
 
     Counts are taken per (logical_date, source_file) first, so the distinct
     file count needs no second pass; the roll-up to days is tiny. rejected_rows
@@ -141,15 +141,21 @@ def day_metrics(flagged: DataFrame) -> DataFrame:
     suppressed = (
         F.count_if(F.col(FLAG_SUPPRESSED)) if FLAG_SUPPRESSED in flagged.columns else F.lit(0).cast("bigint")
     )
+    invalid = (
+        F.count_if(F.col("is_loadable") & F.col("is_invalid"))
+        if "is_invalid" in flagged.columns and "is_loadable" in flagged.columns else F.lit(0).cast("bigint")
+    )
     per_file = flagged.groupBy("logical_date", "source_file").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col(FLAG_CRITICAL)).alias("null_rows"),
         F.count_if(F.col(FLAG_ORPHAN)).alias("orphan_rows"),
         suppressed.alias("suppressed_rows"),
+        invalid.alias("invalid_rows"),
     )
+    counts = ("total_rows", "null_rows", "orphan_rows", "suppressed_rows", "invalid_rows")
     out = per_file.groupBy("logical_date").agg(
         F.count(F.col("source_file")).alias("source_files"),
-        *[F.sum(c).cast("bigint").alias(c) for c in ("total_rows", "null_rows", "orphan_rows", "suppressed_rows")],
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
     )
     return out.withColumns({
         "rejected_rows": F.col("null_rows") + F.col("orphan_rows"),

@@ -135,6 +135,10 @@ class Warehouse:
     def run_log_path(self) -> str:
         return f"{self.root}/audit/run_log"
 
+    @property
+    def file_log_path(self) -> str:
+        return f"{self.root}/audit/file_log"
+
     @property
     def curated_path(self) -> str:
         return f"{self.root}/curated/daily"
@@ -237,10 +241,21 @@ class Warehouse:
         full.select(*[F.col(c).cast(RUN_LOG_SCHEMA[c].dataType) for c in cols]).coalesce(1).write.mode(
             "append").parquet(self.run_log_path)
 
+    def file_log_append(self, rows: DataFrame) -> None:
+        """Appends per-file staging outcomes: path, logical_date, status, staged_rows, run_id, finished_at."""
+        rows.select("path", "logical_date", "status", "staged_rows", "run_id", "finished_at").coalesce(1).write.mode(
+            "append").parquet(self.file_log_path)
+
     # curated ----------------------------------------------------------------
     def curated(self) -> DataFrame:
         return self.spark.read.parquet(self.curated_path)
 
+    def curated_clear(self, event_date) -> None:
+        """Empties one event-date partition of the mart."""
+        mart = self.curated()
+        empty = self.spark.createDataFrame([], mart.drop("event_date").schema)
+        empty.write.mode("overwrite").parquet(f"{self.curated_path}/event_date={event_date}")
+
     def curated_write(self, mart: DataFrame) -> None:
         """Rewrites only the event-date partitions present in `mart`."""
         mart.repartition("event_date").write.mode("overwrite").option(
