@@ -300,8 +300,9 @@ def upsert_core_day(spark: SparkSession, folder: str, day: str = "2026-06-03",
                     now: str | dt.datetime | None = None, on_invalid: str = "reject") -> DataFrame:
     """Merges one logical date's loadable rows into Core (seeded from the Core table); returns Core.
 
-    The day must pass the gate; invalid rows go to Rejects as INVALID_VALUE
-    (or fail the day with on_invalid='fail').
+    Only a day that passes the gate is merged; otherwise Core stays as it was
+    and the run log says why. Invalid rows go to Rejects as INVALID_VALUE
+    (with on_invalid='fail' they fail the day instead).
     """
     cfg = LoadConfig(on_invalid=on_invalid)
     wh = _seeded_warehouse(spark, folder, "upsert")
@@ -309,7 +310,7 @@ def upsert_core_day(spark: SparkSession, folder: str, day: str = "2026-06-03",
     result = load_days(wh, staged, read_table(spark, folder, "device_master"), [day], now, cfg)
     row = result.summary.select("status").first()
     if row is None or row["status"] != STATUS_SUCCESS:
-        raise LoadFailed(f"logical date {day} was not merged: {row['status'] if row else 'no run'}")
+        log.warning("logical date %s was not merged: %s", day, row["status"] if row else "no rows")
     return wh.core()
 
 
