@@ -5,7 +5,7 @@ so each parser first checks an ISO shape with a regular expression and only
 then casts with try_cast, which gives NULL instead of an error for impossible
 values such as 25:61 or February 30th. Everything stays a JVM expression.
 
-Accepted shapes, after outer white space is removed:
+Accepted shapes, after outer spaces are removed:
   timestamp  yyyy-MM-dd HH:mm:ss or yyyy-MM-ddTHH:mm:ss, an optional fraction
              (truncated to microseconds) and an optional zone offset, which is
              dropped: the wall-clock time is kept.
@@ -25,17 +25,22 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions to Python workers by value, so the workers
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Each pattern captures the part to cast in group 1 and matches the whole value, outer
+# spaces allowed; a value that does not have the shape extracts '' and casts to NULL.
+# Fraction digits past the sixth are matched but not captured (truncation), and a
+# zone offset is matched but not captured (dropped).
 TIMESTAMP_SHAPE = (
-    r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.(\d{1,6})\d*)?"
-    r"(Z|[+-]\d{2}(:?\d{2})?)?\s*$"
+    r"^ *(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?"
+    r"(?:Z|[+-]\d{2}(?::?\d{2})?)? *$"
 )
-DATE_SHAPE = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
-METRIC_SHAPE = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
+DATE_SHAPE = r"^ *(\d{4}-\d{2}-\d{2}) *$"
+METRIC_SHAPE = r"^ *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *$"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,30 +49,23 @@ def _col(c: str | Column) -> Column:
 
 def parse_timestamp(c: str | Column) -> Column:
     """Text to timestamp_ntz; NULL when the text is not a valid ISO timestamp."""
-    c = _col(c)
-    day = F.regexp_extract(c, TIMESTAMP_SHAPE, 1)
-    clock = F.regexp_extract(c, TIMESTAMP_SHAPE, 2)
-    fraction = F.regexp_extract(c, TIMESTAMP_SHAPE, 4)
-    text = F.concat(day, F.lit(" "), clock, F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(F.lit("")))
-    return F.when(c.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
+    return F.regexp_extract(_col(c), TIMESTAMP_SHAPE, 1).try_cast("timestamp_ntz")
 
 
 def parse_date(c: str | Column) -> Column:
     """Text to date; NULL when the text is not a real yyyy-MM-dd date."""
-    c = _col(c)
-    return F.when(c.rlike(DATE_SHAPE), F.regexp_extract(c, DATE_SHAPE, 1).try_cast("date"))
+    return F.regexp_extract(_col(c), DATE_SHAPE, 1).try_cast("date")
 
 
 def parse_metric(c: str | Column, type_name: str = "decimal(38,9)") -> Column:
     """Text to an exact decimal; NULL for '' (a valid empty reading) and for invalid text."""
-    c = _col(c)
-    return F.when(c.rlike(METRIC_SHAPE), F.regexp_extract(c, METRIC_SHAPE, 1).try_cast(type_name))
+    return F.regexp_extract(_col(c), METRIC_SHAPE, 1).try_cast(type_name)
 
 
 def metric_is_empty(c: str | Column) -> Column:
-    """NULL, '' or only outer white space: a reading without a value."""
+    """NULL, '' or only spaces: a reading without a value."""
     c = _col(c)
-    return c.isNull() | (F.regexp_replace(c, r"^\s+|\s+$", "") == F.lit(""))
+    return c.isNull() | (F.trim(c) == F.lit(""))
 
 
 def metric_is_invalid(c: str | Column, type_name: str = "decimal(38,9)") -> Column:
@@ -81,7 +79,7 @@ def _canonical(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).strip().upper()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _canonical_udf(values: pd.Series) -> pd.Series:
     return values.map(_canonical, na_action="ignore")
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import CORE_COLUMNS, CORE_REQUIRED, DEFAULT, LoadConfig
-from strata.functions.parsing import metric_is_invalid, parse_date, parse_metric, parse_timestamp
+from strata.functions.parsing import metric_is_empty, parse_date, parse_metric, parse_timestamp
 from strata.operators.quality import classify
 
 TYPED = {"event_timestamp": "ts_typed", "event_date": "date_typed", "metric_value": "metric_typed"}
@@ -34,7 +34,7 @@ def add_typed(df: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
     out = out.withColumns({
         "ts_invalid": F.col("event_timestamp").isNotNull() & F.col("ts_typed").isNull(),
         "date_invalid": F.col("event_date").isNotNull() & F.col("date_typed").isNull(),
-        "metric_invalid": metric_is_invalid("metric_value", cfg.metric_type),
+        "metric_invalid": ~metric_is_empty("metric_value") & F.col("metric_typed").isNull(),
     })
     return out.withColumn(
         "is_invalid",

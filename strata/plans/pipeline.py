@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,19 @@ class RunResult:
     changed_event_dates: tuple = ()  # event dates of Core rows this run inserted or replaced
 
 
+class _Steps:
+    """Logs how long each step of a run took."""
+
+    def __init__(self, run_id: str):
+        self.run_id = run_id
+        self.last = time.perf_counter()
+
+    def done(self, step: str) -> None:
+        now = time.perf_counter()
+        log.info("%s: %s took %.2fs", self.run_id, step, now - self.last)
+        self.last = now
+
+
 def _day(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
@@ -96,12 +111,14 @@ def load_days(
     now: dt.datetime | str | None = None,
     cfg: LoadConfig = DEFAULT,
     run_id: str | None = None,
+    track_changes: bool = False,
 ) -> RunResult:
     """Validates and merges the given logical dates of `staged` into the warehouse's Core.
 
     Writes each day's Rejects, applies the gate per day, merges the passing
     days' winners into Core, and appends one run-log row per day (zeros for a
-    day without rows). Returns this run's run-log rows.
+    day without rows). Returns this run's run-log rows; with track_changes
+    also the event dates of every Core row inserted or replaced.
     """
     spark = wh.spark
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
@@ -111,16 +128,21 @@ def load_days(
     in_days = F.col("logical_date").isin([F.lit(d) for d in days])
     staged = staged.where(in_days)
 
-    typed = core_ops.add_typed(q.classify(staged, master, cfg), cfg)
+    # The classified rows feed the metrics, the rejects and the winners; keep them
+    # for this run instead of classifying three times. Lost blocks are recomputed.
+    typed = core_ops.add_typed(q.classify(staged, master, cfg), cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
     # Per-day metrics in one aggregate; the result has one row per day.
+    steps = _Steps(run_id)
     per_day = {r["logical_date"]: r.asDict() for r in q.day_metrics(typed).collect()}
+    steps.done("metrics")
 
     # Rejects are written for every day, failing ones included.
     records = _rule_and_invalid_rejects(typed, now_col, cfg)
     with_records = {d for d, m in per_day.items() if m["rejected_rows"] > 0
                     or (cfg.on_invalid == "reject" and m["invalid_rows"] > 0)}
     _write_rejects(wh, records, days, with_records)
+    steps.done("rejects")
 
     valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
     dupes: set = set()
@@ -145,6 +167,7 @@ def load_days(
     passing = [d for d in days if status[d] == STATUS_SUCCESS]
 
     before = wh.core().where(in_days).groupBy("logical_date").count().collect()
+    steps.done("duplicate check and before counts")
     before_counts = {r["logical_date"]: r["count"] for r in before}
     loaded: dict[dt.date, int] = {}
     changed_dates: list = []
@@ -152,17 +175,29 @@ def load_days(
         chosen = valid.where(F.col("logical_date").isin([F.lit(d) for d in passing]))
         loaded = {r["logical_date"]: r["count"] for r in chosen.select(
             "logical_date", "device_id", "ts_typed", "event_type").distinct().groupBy("logical_date").count().collect()}
-        winners = core_ops.core_projection(core_ops.dedup_latest(chosen, cfg), now_col).checkpoint()
-        nulls = q.not_null_check(winners, CORE_REQUIRED).where(F.col("violations") > 0).collect()
+        steps.done("loaded keys")
+        winners = core_ops.core_projection(core_ops.dedup_latest(chosen, cfg), now_col).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        # One pass over the winners: NULLs in required columns, touched Core partitions,
+        # and the event dates they carry (both sets are bounded by the calendar).
+        probe = winners.agg(
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_REQUIRED],
+            F.collect_set(F.to_date("event_timestamp")).alias("_days"),
+            F.collect_set("event_date").alias("_dates"),
+        ).first()
+        nulls = [c for c in CORE_REQUIRED if probe[c]]
         if nulls:
-            raise LoadFailed(f"Core would receive NULL in {[r['column_name'] for r in nulls]}")
-        touched = [r["event_day"] for r in winners.select(
-            F.to_date("event_timestamp").alias("event_day")).distinct().collect()]
+            raise LoadFailed(f"Core would receive NULL in {nulls}")
+        touched = sorted(probe["_days"])
+        steps.done("winners and checks")
         old = wh.core_partitions(touched)
-        replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
-        changed_dates = sorted(r["event_date"] for r in replaced.union(winners.select("event_date")).distinct().collect())
+        if track_changes:
+            replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
+            changed_dates = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
         merged = core_ops.upsert(old, winners, cfg.core_key)
         wh.core_write(merged)
+        winners.unpersist()
+        steps.done("core write")
     after = wh.core().where(in_days).groupBy("logical_date").count().collect()
     after_counts = {r["logical_date"]: r["count"] for r in after}
 
@@ -179,6 +214,8 @@ def load_days(
     from strata.sources.tables import RUN_LOG_SCHEMA
     summary = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
     wh.run_log_append(summary)
+    typed.unpersist()
+    steps.done("after counts and run log")
     return RunResult(run_id, wh.run_log().where(F.col("run_id") == run_id), tuple(changed_dates))
 
 
@@ -375,7 +412,7 @@ def rerun_logical_date(spark: SparkSession, folder: str, day: str = "2026-06-05"
 
 
 def backfill(wh: Warehouse, staged: DataFrame, master: DataFrame, start, end, now=None,
-             cfg: LoadConfig = DEFAULT) -> RunResult:
+             cfg: LoadConfig = DEFAULT, track_changes: bool = False) -> RunResult:
     """Loads every date in [start, end] as if each ran in turn, oldest first.
 
     Staging and Rejects are written for every day, failed ones too; a failed
@@ -385,7 +422,7 @@ def backfill(wh: Warehouse, staged: DataFrame, master: DataFrame, start, end, no
     rows = staged.where(F.col("logical_date").between(_date_lit(start), _date_lit(end)))
     stage_rows(wh, rows, days)
     in_range = wh.staging().where(F.col("logical_date").between(_date_lit(start), _date_lit(end)))
-    return load_days(wh, in_range, master, days, now, cfg)
+    return load_days(wh, in_range, master, days, now, cfg, track_changes=track_changes)
 
 
 def backfill_date_range(spark: SparkSession, folder: str, start: str = "2026-06-01", end: str = "2026-06-30",
@@ -459,7 +496,7 @@ def incremental_curated_refresh(spark: SparkSession, folder: str, start: str = "
     master = read_table(spark, folder, "device_master")
     wh.core_seed(before)
     wh.curated_write(curated_daily(wh.core(), master))
-    result = backfill(wh, read_table(spark, folder, "telemetry_raw"), master, start, end, now)
+    result = backfill(wh, read_table(spark, folder, "telemetry_raw"), master, start, end, now, track_changes=True)
     dates = list(result.changed_event_dates)
     if dates:
         touched_core = wh.core().where(F.col("event_date").isin([F.lit(d) for d in dates]))
