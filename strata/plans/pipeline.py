@@ -171,6 +171,7 @@ def load_days(
     before_counts = {r["logical_date"]: r["count"] for r in before}
     loaded: dict[dt.date, int] = {}
     changed_dates: list = []
+    touched: list = []
     if passing:
         chosen = valid.where(F.col("logical_date").isin([F.lit(d) for d in passing]))
         loaded = {r["logical_date"]: r["count"] for r in chosen.select(
@@ -190,14 +191,16 @@ def load_days(
             raise LoadFailed(f"Core would receive NULL in {nulls}")
         touched = sorted(probe["_days"])
         steps.done("winners and checks")
+    if passing and touched:
         old = wh.core_partitions(touched)
         if track_changes:
             replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
             changed_dates = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
         merged = core_ops.upsert(old, winners, cfg.core_key)
         wh.core_write(merged)
-        winners.unpersist()
         steps.done("core write")
+    if passing:
+        winners.unpersist()
     after = wh.core().where(in_days).groupBy("logical_date").count().collect()
     after_counts = {r["logical_date"]: r["count"] for r in after}
 

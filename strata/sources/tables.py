@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +60,8 @@ CORE_SCHEMA = T.StructType([
     T.StructField("logical_date", T.DateType()),
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
+# Core as stored: its columns plus the event_day partition column.
+CORE_STORED_SCHEMA = T.StructType([*CORE_SCHEMA.fields, T.StructField("event_day", T.DateType())])
 MASTER_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("device_name", T.StringType()),
@@ -149,12 +152,19 @@ class Warehouse:
         return self
 
     def _read_or_empty(self, path: str, schema: T.StructType, merge: bool = False) -> DataFrame:
-        if _has_files(self.spark, path):
-            reader = self.spark.read
-            if merge:
-                reader = reader.option("mergeSchema", "true")
-            return reader.parquet(path)
-        return self.spark.createDataFrame([], schema)
+        """Reads a table; a table without files reads as empty.
+
+        Fixed-schema tables are read with their schema; an open-schema table
+        (merge=True) takes the union of its files' columns.
+        """
+        if not _has_files(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        if not merge:
+            return self.spark.read.schema(schema).parquet(path)
+        try:
+            return self.spark.read.option("mergeSchema", "true").parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     # staging --------------------------------------------------------------
     def staging(self) -> DataFrame:
@@ -173,7 +183,7 @@ class Warehouse:
 
     # rejects --------------------------------------------------------------
     def rejects(self) -> DataFrame:
-        return self._read_or_empty(self.rejects_path, REJECTS_SCHEMA, merge=True)
+        return self._read_or_empty(self.rejects_path, REJECTS_SCHEMA)
 
     def reject_write(self, records: DataFrame, day) -> None:
         """Replaces one day's reject records, even with an empty set."""
@@ -193,12 +203,12 @@ class Warehouse:
     # core -----------------------------------------------------------------
     def core(self) -> DataFrame:
         """Core as readers see it, without the physical event_day column."""
-        df = self._read_or_empty(self.core_path, CORE_SCHEMA.add("event_day", T.DateType()))
+        df = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
         return df.select(*CORE_COLUMNS)
 
     def core_partitions(self, days: list) -> DataFrame:
         """Core rows of the given event days only (partition pruning)."""
-        df = self._read_or_empty(self.core_path, CORE_SCHEMA.add("event_day", T.DateType()))
+        df = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
         return df.where(F.col("event_day").isin([F.lit(d).cast("date") for d in days])).select(*CORE_COLUMNS)
 
     def core_write(self, rows: DataFrame) -> None:
