@@ -32,6 +32,7 @@ from strata.config import CORE_REQUIRED, DEFAULT, REASON_INVALID, LoadConfig
 from strata.functions.audit import audit_timestamp, run_instant
 from strata.operators import core as core_ops
 from strata.operators import quality as q
+from strata.operators import schema
 from strata.sources import landing
 from strata.sources.tables import REJECTS_SCHEMA, STAGING_SCHEMA, Warehouse, read_table
 
@@ -248,20 +249,20 @@ def stage_landing_files(
     """
     parsed = landing.parse_files(files).checkpoint()
     verdicts = landing.file_verdicts(parsed).withColumn("logical_date", landing.logical_date_of(F.col("path")))
-    names = [r["name"] for r in landing.header_names(parsed).collect()]
+    names = sorted(r["name"] for r in landing.header_names(parsed).collect())
     known = [f.name for f in STAGING_SCHEMA.fields]
     existing = wh.staging().columns
-    evolved = [c for c in existing if c not in known] + sorted(n for n in names if n not in known and n not in existing)
+    # Staging only grows: its evolved columns, then header names it has not seen yet.
+    evolved = [c for c in existing if c not in known]
+    evolved += schema.new_columns([*known, *evolved], names)
     columns = [*cfg.standard_fields, *evolved]
     bound = landing.bind_records(parsed, columns)
-    instant = audit_timestamp(now)
-    staged = bound.select(
-        *columns,
-        landing.logical_date_of(F.col("path")).alias("logical_date"),
-        instant.alias("ingestion_ts"),
-        F.col("path").alias("source_file"),
-        F.col("record").alias("source_row"),
-    )
+    staged = bound.withColumns({
+        "logical_date": landing.logical_date_of(F.col("path")),
+        "ingestion_ts": audit_timestamp(now),
+        "source_file": F.col("path"),
+        "source_row": F.col("record"),
+    }).select(*columns, "logical_date", "ingestion_ts", "source_file", "source_row")
     days = [r["logical_date"] for r in verdicts.where(F.col("status") == landing.STATUS_STAGED)
             .select("logical_date").distinct().collect() if r["logical_date"] is not None]
     if days:
