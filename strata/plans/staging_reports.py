@@ -222,12 +222,21 @@ def collector_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("devices", F.lit(0)).cast("bigint").alias("devices"))
 
 
-def top_reporting_devices(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """The k devices with the most staged rows per day (ties by id, binary order)."""
+def top_reporting_devices(spark: SparkSession, folder: str, k: int = 5, buckets: int = 64) -> DataFrame:
+    """The k devices with the most staged rows per day (ties by id, binary order).
+
+    Exact top-k in two rounds so no task ranks a whole day's devices: first the
+    top k within each hash bucket of devices, then the top k of those
+    candidates per day (the overall top k is always among them).
+    """
     per = _staged(spark, folder).where(is_present("device_id")).groupBy("logical_date", "device_id").agg(
         F.count(F.lit(1)).alias("rows"))
-    rank = F.row_number().over(Window.partitionBy("logical_date").orderBy(F.col("rows").desc(), F.col("device_id")))
-    return per.withColumn("rank", rank).where(F.col("rank") <= k).select(
+    order = [F.col("rows").desc(), F.col("device_id")]
+    bucket = F.pmod(F.xxhash64("device_id"), F.lit(buckets))
+    local = F.row_number().over(Window.partitionBy("logical_date", "_b").orderBy(*order))
+    candidates = per.withColumn("_b", bucket).withColumn("_r", local).where(F.col("_r") <= k)
+    rank = F.row_number().over(Window.partitionBy("logical_date").orderBy(*order))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "logical_date", F.col("rank").cast("int").alias("rank"), "device_id", "rows")
 
 
