@@ -296,7 +296,8 @@ def event_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 # -- typing of loadable rows ----------------------------------------------------------
 
 def _loadable(spark: SparkSession, folder: str, cfg: LoadConfig = DEFAULT) -> DataFrame:
-    return core_ops.loadable_rows(_staged(spark, folder), _master(spark, folder), cfg)
+    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row")
+    return core_ops.loadable_rows(staged, _master(spark, folder), cfg)
 
 
 def validity_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +321,8 @@ def parse_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def core_not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and required Core column, loadable rows whose typed value would be NULL."""
-    typed = core_ops.add_typed(q.classify(_staged(spark, folder), _master(spark, folder)))
+    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row")
+    typed = core_ops.add_typed(q.classify(staged, _master(spark, folder)))
     load = F.col("is_loadable")
     per = typed.groupBy("logical_date").agg(
         F.count_if(load & F.col("device_id").isNull()).alias("device_id"),
@@ -387,7 +389,7 @@ def row_fate_ledger(spark: SparkSession, folder: str) -> DataFrame:
     winner among distinct rows is unique; one copy of a winning row is
     'loaded' and the others 'superseded'.
     """
-    staged = _staged(spark, folder)
+    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row")
     typed = core_ops.add_typed(q.classify(staged, _master(spark, folder)))
     fate = (
         F.when(F.col(q.FLAG_REJECTED), F.lit("rejected"))

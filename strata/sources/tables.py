@@ -87,9 +87,19 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table stored as `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread_on: str | None = None) -> DataFrame:
+    """An input table stored as `<folder>/<name>.parquet`.
+
+    With spread_on, a scan that yields fewer splits than the cluster has
+    cores is hash-partitioned on that column over the cores, so per-row
+    parsing does not run in one task. A large input already has enough
+    splits and is left as it is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread_on is None:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores, spread_on) if df.rdd.getNumPartitions() < cores else df
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
