@@ -382,6 +382,12 @@ def core_conflict_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_fate_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly one fate per staged row in a gate-free load of all days (see `fate_ledger`)."""
+    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row")
+    return fate_ledger(staged, _master(spark, folder))
+
+
+def fate_ledger(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
     """Exactly one fate per staged row in a gate-free load of all days.
 
     Fates: rejected, suppressed, invalid, loaded (wins its typed key) or
@@ -389,8 +395,7 @@ def row_fate_ledger(spark: SparkSession, folder: str) -> DataFrame:
     winner among distinct rows is unique; one copy of a winning row is
     'loaded' and the others 'superseded'.
     """
-    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row")
-    typed = core_ops.add_typed(q.classify(staged, _master(spark, folder)))
+    typed = core_ops.add_typed(q.classify(staged, master, cfg), cfg)
     fate = (
         F.when(F.col(q.FLAG_REJECTED), F.lit("rejected"))
         .when(F.col(q.FLAG_SUPPRESSED), F.lit("suppressed"))
