@@ -417,3 +417,47 @@ def fate_ledger(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT)
         *out_cols,
         F.when(F.col("_win") & (F.col("_i") == 1), F.lit("loaded")).otherwise(F.lit("superseded")).alias("fate"))
     return decided.unionByName(won)
+
+
+# -- load planning ----------------------------------------------------------------------
+
+def reject_rate_trend(spark: SparkSession, folder: str, window_days: int = 7, factor: float = 2.0) -> DataFrame:
+    """Per day: staged rows, reject records and their rate against the trailing mean of earlier days.
+
+    flagged is true when the day's rate exceeds `factor` times the mean rate of
+    the `window_days` days before it, an early warning that a source is
+    degrading before the blank-field gate trips. The window runs over one row
+    per day, so its size is bounded by the calendar.
+    """
+    m = q.day_metrics(q.flag_rules(_staged(spark, folder), _master(spark, folder)))
+    rate = F.col("rejected_rows").cast("double") / F.col("total_rows").cast("double")
+    days = Window.orderBy(F.unix_date("logical_date")).rangeBetween(-window_days, -1)
+    per = m.select("logical_date", F.col("total_rows").alias("staged_rows"), "rejected_rows", rate.alias("reject_rate"))
+    trailing = per.withColumn("trailing_rate", F.avg("reject_rate").over(days))
+    return trailing.withColumn(
+        "flagged", F.coalesce(F.col("reject_rate") > F.col("trailing_rate") * F.lit(factor), F.lit(False)))
+
+
+def merge_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logical date: what merging its loadable rows into Core would touch.
+
+    valid_rows and keys count the day's loadable, valid rows and their typed
+    keys; touched_partitions counts the Core event-day partitions those keys
+    fall in, and core_rows the Core rows stored there, which a merge reads and
+    rewrites. Late readings spread a day over many partitions; this shows the
+    cost before a load or backfill runs.
+    """
+    valid = _loadable(spark, folder).where(~F.col("is_invalid")).withColumn("event_day", F.to_date("ts_typed"))
+    per_key = valid.groupBy("logical_date", "event_day", "device_id", "ts_typed", "event_type").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_day_part = per_key.groupBy("logical_date", "event_day").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys"))
+    core_parts = read_table(spark, folder, "core_telemetry").groupBy(
+        F.to_date("event_timestamp").alias("event_day")).agg(F.count(F.lit(1)).alias("core_rows"))
+    joined = per_day_part.join(core_parts, "event_day", "left")
+    return joined.groupBy("logical_date").agg(
+        F.sum("rows").cast("bigint").alias("valid_rows"),
+        F.sum("keys").cast("bigint").alias("keys"),
+        F.count(F.lit(1)).alias("touched_partitions"),
+        F.coalesce(F.sum("core_rows"), F.lit(0)).cast("bigint").alias("core_rows"),
+    )
