@@ -292,17 +292,23 @@ def stage_daily_file(spark: SparkSession, folder: str, day: str = "2026-06-16",
                      now: str | dt.datetime | None = None) -> DataFrame:
     """Stages one logical date's landing files into a fresh warehouse; returns the staged rows.
 
-    A day without any landing file is an error.
+    A day without any landing file is a failed run: it is logged as an error
+    and recorded in the file log with status 'missing', and the day's staging
+    stays empty. `require_day_files` raises instead, for callers that stop.
     """
     from strata.session import new_run_dir
+    wh = Warehouse(spark, new_run_dir(spark, "stage"))
     files = landing.dated_source(read_table(spark, folder, "landing_files"), day)
     if files.isEmpty():
-        raise MissingSourceError(f"no landing file for logical date {day}")
-    wh = Warehouse(spark, new_run_dir(spark, "stage"))
-    per_file = stage_landing_files(wh, files, now).checkpoint()
-    wh.file_log_append(per_file.withColumns({"run_id": F.lit(f"stage-{day}"), "finished_at": audit_timestamp(None)}))
-    for r in per_file.collect():
-        log.info("staged %s: %s, %d rows", r["path"], r["status"], r["staged_rows"])
+        log.error("no landing file for logical date %s", day)
+        missing = spark.createDataFrame([(None, _day(day), "missing", 0)],
+                                        "path string, logical_date date, status string, staged_rows bigint")
+        wh.file_log_append(missing.withColumns({"run_id": F.lit(f"stage-{day}"), "finished_at": audit_timestamp(None)}))
+    else:
+        per_file = stage_landing_files(wh, files, now).checkpoint()
+        wh.file_log_append(per_file.withColumns({"run_id": F.lit(f"stage-{day}"), "finished_at": audit_timestamp(None)}))
+        for r in per_file.collect():
+            log.info("staged %s: %s, %d rows", r["path"], r["status"], r["staged_rows"])
     out = wh.partition_scan(wh.staging(), day)
     if "firmware" not in out.columns:
         out = out.withColumn("firmware", F.lit(None).cast("string"))
@@ -310,6 +316,14 @@ def stage_daily_file(spark: SparkSession, folder: str, day: str = "2026-06-16",
                       "logical_date", "ingestion_ts", "source_file", "source_row")
 
 
+def require_day_files(files: DataFrame, day) -> DataFrame:
+    """The day's landing files; raises MissingSourceError when there are none."""
+    chosen = landing.dated_source(files, day)
+    if chosen.isEmpty():
+        raise MissingSourceError(f"no landing file for logical date {day}")
+    return chosen
+
+
 def validate_staged_day(spark: SparkSession, folder: str, day: str = "2026-06-20", threshold: float = 0.05,
                         now: str | dt.datetime | None = None) -> DataFrame:
     """Validates one staged day: writes its reject records, logs metrics and the gate decision.

@@ -78,3 +78,21 @@ def test_catch_up_stages_only_new_files(spark, tmp_path):
     # DVC3 lacks event_type and ' DVC5' is an orphan.
     assert sorted(r["device_id"] for r in wh.core().collect()) == [
         "DVC000000001", "DVC000000002", "DVC000000004", "DVC000000006"]
+
+
+def test_stream_core_upsert_equals_the_batch_merge(spark, data_dir):
+    import os
+
+    from strata.functions.audit import audit_timestamp
+    from strata.operators import core as core_ops
+    from strata.sources.tables import CORE_SCHEMA, read_table
+    from strata.streaming.queries import stream_core_upsert
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = stream_core_upsert(spark, folder, NOW)
+    core = read_table(spark, folder, "core_telemetry")
+    staged = read_table(spark, folder, "telemetry_raw")
+    winners = core_ops.core_winners(staged, read_table(spark, folder, "device_master"), audit_timestamp(NOW))
+    want = core_ops.upsert(core, winners)
+    cols = [f.name for f in CORE_SCHEMA.fields if f.name != "updated_at"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
