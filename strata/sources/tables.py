@@ -202,13 +202,13 @@ class Warehouse:
 
     def rejects_write_days(self, records: DataFrame) -> None:
         """Replaces the rejects of every day present in `records` (dynamic overwrite)."""
-        records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "logical_date").parquet(self.rejects_path)
+        _balanced(records, "logical_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("logical_date").parquet(self.rejects_path)
 
     def staging_write_days(self, rows: DataFrame) -> None:
         """Replaces the staged rows of every day present in `rows` (dynamic overwrite)."""
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "logical_date").parquet(self.staging_path)
+        _balanced(rows, "logical_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("logical_date").parquet(self.staging_path)
 
     # core -----------------------------------------------------------------
     def core(self) -> DataFrame:
@@ -224,7 +224,7 @@ class Warehouse:
     def core_write(self, rows: DataFrame) -> None:
         """Rewrites only the event-day partitions present in `rows`."""
         out = rows.select(*CORE_COLUMNS).withColumn("event_day", F.to_date("event_timestamp"))
-        out.repartition("event_day").write.mode("overwrite").option(
+        _balanced(out, "event_day").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(self.core_path)
 
     def core_seed(self, rows: DataFrame) -> None:
@@ -278,10 +278,21 @@ class Warehouse:
 
     def curated_write(self, mart: DataFrame) -> None:
         """Rewrites only the event-date partitions present in `mart`."""
-        mart.repartition("event_date").write.mode("overwrite").option(
+        _balanced(mart, "event_date").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(self.curated_path)
 
 
+def _balanced(df: DataFrame, column: str) -> DataFrame:
+    """Groups rows by partition column for writing, with AQE sizing the tasks.
+
+    The rebalance hint clusters rows by the partition column, like a
+    repartition on it, but lets adaptive execution split a large partition
+    (a busy day) over several tasks and merge small ones, so no task writes a
+    whole day of a large table and small days do not become many tiny files.
+    """
+    return df.hint("rebalance", column)
+
+
 def staging_columns(df: DataFrame) -> list[str]:
     """The staged columns of a frame: the base ones, then any evolved ones in their order."""
     extra = [c for c in df.columns if c not in BASE_STAGING_COLUMNS]
