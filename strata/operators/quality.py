@@ -95,6 +95,32 @@ def classify(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT) ->
     return out.withColumn("is_loadable", ~F.col(FLAG_REJECTED) & ~F.col(FLAG_SUPPRESSED))
 
 
+def exclude_rejected(staged: DataFrame, rejects: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
+    """Staged rows whose day and raw key match no reject record (NULL matching NULL).
+
+    The anti join against stored Rejects, for loads that read the Rejects
+    table instead of recomputing the rules. The reject keys are reduced to
+    distinct tuples first; Spark plans the null-safe keys as a hash join.
+    """
+    cols = ["logical_date", *cfg.raw_key]
+    keys = rejects.select(*cols).distinct().select(*[F.col(c).alias("_rk_" + c) for c in cols])
+    return staged.join(keys, _null_safe_match(cols, "_rk_"), "left_anti")
+
+
+def reject_count(rejects: DataFrame) -> DataFrame:
+    """Reject records per logical date (records, not distinct source rows): (logical_date, rejected_rows)."""
+    return rejects.groupBy("logical_date").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def reject_payload(records: DataFrame, run_id: str, fields: list[str]) -> DataFrame:
+    """Reject records with the whole source row as compact JSON (NULL written as null) and a run id."""
+    payload = F.to_json(
+        F.struct(*[(F.col(c) if c in records.columns else F.lit(None).cast("string")).alias(c) for c in fields]),
+        {"ignoreNullFields": "false"},
+    )
+    return records.withColumns({"run_id": F.lit(run_id), "payload": payload})
+
+
 def tag_rejects(df: DataFrame, reason: str, now: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """The reject record layout: raw fields and lineage as staged, the rule, the time."""
     cols = [

@@ -100,17 +100,10 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_payload_export(spark: SparkSession, folder: str, run_id: str = "r-0001") -> DataFrame:
     """Reject records with the whole source row as compact JSON, for upstream fixes."""
-    staged = _staged(spark, folder)
-    recs = q.reject_records(q.flag_rules(staged, _master(spark, folder)))
+    recs = q.reject_records(q.flag_rules(_staged(spark, folder), _master(spark, folder)))
     fields = ["device_id", "event_timestamp", "event_date", "event_type", "metric_value", *EVOLVED_COLUMNS]
-    payload = F.to_json(
-        F.struct(*[(F.col(c) if c in staged.columns else F.lit(None).cast("string")).alias(c) for c in fields]),
-        {"ignoreNullFields": "false"},
-    )
-    return recs.select(
-        "logical_date", "source_file", "source_row", "reject_reason",
-        F.lit(run_id).alias("run_id"), payload.alias("payload"),
-    )
+    return q.reject_payload(recs, run_id, fields).select(
+        "logical_date", "source_file", "source_row", "reject_reason", "run_id", "payload")
 
 
 def suppressed_rows_report(spark: SparkSession, folder: str) -> DataFrame:

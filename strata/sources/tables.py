@@ -158,7 +158,17 @@ class Warehouse:
 
     # layer_init -------------------------------------------------------------
     def layer_init(self) -> Warehouse:
-        """Makes sure every table can be read, empty when it has no files. Safe to repeat."""
+        """Creates every table that does not exist yet, empty and with its schema. Safe to repeat."""
+        tables = (
+            (self.staging_path, STAGING_SCHEMA, "logical_date"),
+            (self.rejects_path, REJECTS_SCHEMA, "logical_date"),
+            (self.core_path, CORE_STORED_SCHEMA, "event_day"),
+            (self.run_log_path, RUN_LOG_SCHEMA, None),
+        )
+        for path, schema, part in tables:
+            if not _has_files(self.spark, path):
+                writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
+                (writer.partitionBy(part) if part else writer).parquet(path)
         return self
 
     def _read_or_empty(self, path: str, schema: T.StructType, merge: bool = False) -> DataFrame:

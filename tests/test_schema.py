@@ -31,3 +31,21 @@ def test_lineage_uses_one_instant(spark):
     rows = df.collect()
     assert {(r["logical_date"], r["ingestion_ts"], r["source_file"]) for r in rows} == {
         (dt.date(2026, 6, 15), now, "inbox/gw0001/telemetry_2026-06-15.csv")}
+
+
+def test_layer_init_makes_empty_tables_and_is_repeatable(spark, warehouse):
+    warehouse.layer_init().layer_init()
+    assert warehouse.core().count() == 0
+    assert warehouse.rejects().count() == 0
+    assert warehouse.staging().count() == 0
+    assert warehouse.run_log().count() == 0
+
+
+def test_exclude_rejected_matches_null_keys(spark):
+    from strata.operators.quality import exclude_rejected
+    import datetime as dt
+    d = dt.date(2026, 6, 10)
+    cols = "logical_date date, device_id string, event_timestamp string, event_type string"
+    staged = spark.createDataFrame([(d, "A", "t", None), (d, "A", "t", "TEMP"), (d, None, "t", "TEMP")], cols)
+    rejects = spark.createDataFrame([(d, "A", "t", None), (d, None, "t", "TEMP")], cols)
+    assert [tuple(r) for r in exclude_rejected(staged, rejects).collect()] == [(d, "A", "t", "TEMP")]
