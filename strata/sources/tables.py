@@ -18,6 +18,7 @@ partition's folder directly, which also clears it when the new set is empty.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -109,15 +110,19 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not _has_files(spark, path):
-        return None
-    rows = spark.read.text(path).take(1)
-    return rows[0][0] if rows else None
+def _committed_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of `path` that hold a _SUCCESS marker, sorted."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        child = status.getPath()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            names.append(child.getName())
+    return sorted(names)
 
 
 class Warehouse:
@@ -243,20 +248,23 @@ class Warehouse:
 
     # master -----------------------------------------------------------------
     def master(self) -> DataFrame:
-        current = _read_text(self.spark, f"{self.master_root}/_current")
-        if current is None:
+        """The newest committed master version (a folder with Spark's _SUCCESS marker)."""
+        versions = _committed_children(self.spark, self.master_root)
+        if not versions:
             return self.spark.createDataFrame([], MASTER_SCHEMA)
-        return self.spark.read.parquet(f"{self.master_root}/{current}")
+        return self.spark.read.schema(MASTER_SCHEMA).parquet(f"{self.master_root}/{versions[-1]}")
 
     def master_write(self, rows: DataFrame) -> None:
-        """Writes a new master version beside the old one, then points readers at it.
+        """Writes the refreshed master as a new version folder beside the old ones.
 
-        A plain overwrite of a table that is being read deletes it before the
-        read finishes; a new folder and a pointer swap avoid that.
+        Version names sort by time, and readers take the newest committed one,
+        so a reader never sees a half-written master and a failed write leaves
+        the previous version current. Overwriting the table in place while it
+        is being read would delete it first.
         """
-        version = f"v={uuid.uuid4().hex[:12]}"
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        version = f"v={stamp}-{uuid.uuid4().hex[:8]}"
         rows.select(*[f.name for f in MASTER_SCHEMA.fields]).write.parquet(f"{self.master_root}/{version}")
-        _write_text(self.spark, f"{self.master_root}/_current", version)
 
     # run log ----------------------------------------------------------------
     def run_log(self) -> DataFrame:

@@ -49,3 +49,13 @@ def test_exclude_rejected_matches_null_keys(spark):
     staged = spark.createDataFrame([(d, "A", "t", None), (d, "A", "t", "TEMP"), (d, None, "t", "TEMP")], cols)
     rejects = spark.createDataFrame([(d, "A", "t", None), (d, None, "t", "TEMP")], cols)
     assert [tuple(r) for r in exclude_rejected(staged, rejects).collect()] == [(d, "A", "t", "TEMP")]
+
+
+def test_master_reads_the_newest_committed_version(spark, warehouse):
+    import os
+
+    from conftest import master_rows
+    warehouse.master_write(master_rows(spark, ["DVC000000001"]))
+    warehouse.master_write(master_rows(spark, ["DVC000000001", "DVC000000002"]))
+    os.makedirs(os.path.join(warehouse.master_root.replace("file:", ""), "v=99999999999999999999-broken"))
+    assert sorted(r["device_id"] for r in warehouse.master().collect()) == ["DVC000000001", "DVC000000002"]
