@@ -32,7 +32,10 @@ def test_quality_monitor_resumes_without_double_counting(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     master = master_rows(spark, [f"DVC{i:09d}" for i in range(1, 30)])
     batch_one(spark).write.parquet(f"{src}/a")
-    stream = lambda: jobs.file_stream(spark, f"{src}/*", STAGING_SCHEMA)
+
+    def stream():
+        return jobs.file_stream(spark, f"{src}/*", STAGING_SCHEMA)
+
     jobs.quality_monitor(stream(), master, out, ck)
     first = {r["logical_date"]: r["rows"] for r in spark.read.parquet(out).collect()}
     assert first == {dt.date(2026, 6, 10): 22}
@@ -63,7 +66,10 @@ def test_catch_up_stages_only_new_files(spark, tmp_path):
     schema = "path string, modificationTime timestamp_ntz, length bigint, content binary"
     first = {k: v for k, v in FILES.items() if "gw0001" in k or "gw0004" in k or "gw0008" in k}
     files_df(spark, first).write.parquet(f"{src}/a")
-    stream = lambda: jobs.file_stream(spark, f"{src}/*", spark.createDataFrame([], schema).schema)
+
+    def stream():
+        return jobs.file_stream(spark, f"{src}/*", spark.createDataFrame([], schema).schema)
+
     jobs.catch_up(stream(), wh, master, ck, NOW)
     second = {"inbox/gw0002/telemetry_2026-06-15.csv": FILES["inbox/gw0002/telemetry_2026-06-15.csv"]}
     files_df(spark, second).write.parquet(f"{src}/b")
