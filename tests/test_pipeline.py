@@ -14,6 +14,8 @@ from strata.sources.tables import CORE_SCHEMA
 
 DAY = "2026-06-10"
 
+# Every device id, reading and value below is made up for the test.
+
 
 def clean_day(n=20, day=DAY, start=1):
     return [(f"DVC{i:09d}", f"{day} {i % 24:02d}:00:00", day, "TEMP", f"{i}.5", day, i) for i in range(start, start + n)]
@@ -183,3 +185,24 @@ def test_backfill_equals_days_run_in_turn(spark, tmp_path):
     cols = [f.name for f in CORE_SCHEMA.fields if f.name != "updated_at"]
     assert sorted(seq.core().select(*cols).collect()) == sorted(one.core().select(*cols).collect())
     assert one.core().count() == 25
+
+
+def test_loaded_row_blanked_in_a_corrected_file_stays(spark, warehouse):
+    master = master_rows(spark, devices())
+    rows = clean_day(40)
+    P.run_day(warehouse, staged_rows(spark, rows), master, DAY, NOW)
+    corrected = [("", *r[1:]) if r[6] == 1 else r for r in rows]
+    P.run_day(warehouse, staged_rows(spark, corrected), master, DAY, NOW + dt.timedelta(hours=2))
+    assert warehouse.core().where(F.col("device_id") == "DVC000000001").count() == 1
+    assert warehouse.partition_scan(warehouse.rejects(), DAY).count() == 1
+
+
+def test_sla_report_lists_late_and_missing_days(spark):
+    from strata.plans.scheduler_reports import sla_report
+    log = spark.createDataFrame([
+        (dt.date(2026, 6, 10), dt.datetime(2026, 6, 11, 5, 30)),
+        (dt.date(2026, 6, 12), dt.datetime(2026, 6, 13, 7, 15, 30)),
+        (dt.date(2026, 6, 12), dt.datetime(2026, 6, 13, 9, 0)),
+    ], "logical_date date, finished_at timestamp_ntz")
+    got = {(r["logical_date"], r["status"], r["minutes_late"]) for r in sla_report(log, spark, "2026-06-10", "2026-06-12").collect()}
+    assert got == {(dt.date(2026, 6, 11), "MISSED", None), (dt.date(2026, 6, 12), "LATE", 75)}

@@ -14,6 +14,8 @@ from test_landing import FILES, files_df
 
 D1, D2 = "2026-06-10", "2026-06-11"
 
+# Staged rows and files below are made up for the test.
+
 
 def batch_one(spark):
     rows = [(f"DVC{i:09d}", f"{D1} 01:00:{i:02d}", D1, "TEMP", "1", D1, i) for i in range(1, 21)]
