@@ -167,9 +167,8 @@ def load_days(
             status[d] = STATUS_SUCCESS
     passing = [d for d in days if status[d] == STATUS_SUCCESS]
 
-    before = wh.core().where(in_days).groupBy("logical_date").count().collect()
+    before_counts = wh.core_rows_carrying(days)
     steps.done("duplicate check and before counts")
-    before_counts = {r["logical_date"]: r["count"] for r in before}
     loaded: dict[dt.date, int] = {}
     changed_dates: list = []
     touched: list = []
@@ -199,11 +198,11 @@ def load_days(
             changed_dates = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
         merged = core_ops.upsert(old, winners, cfg.core_key)
         wh.core_write(merged)
+        wh.record_partitions(winners)
         steps.done("core write")
     if passing:
         winners.unpersist()
-    after = wh.core().where(in_days).groupBy("logical_date").count().collect()
-    after_counts = {r["logical_date"]: r["count"] for r in after}
+    after_counts = wh.core_rows_carrying(days)
 
     finished = run_instant(None)
     rows = []

@@ -7,6 +7,8 @@ Layout under a warehouse root, all Parquet:
   core/telemetry/event_day=E/             typed facts; E = date of event_timestamp
   core/device_master/v=<run>/             each refresh is a new version folder
   audit/run_log/                          one row per run, appended
+  audit/file_log/                         one row per staged landing file
+  audit/core_partition_map/               (logical_date, event_day) pairs written to Core
   curated/daily/event_date=E/             reporting mart
 
 Core is partitioned by the date of its timestamp because that derives from
@@ -153,6 +155,10 @@ class Warehouse:
     def run_log_path(self) -> str:
         return f"{self.root}/audit/run_log"
 
+    @property
+    def partition_map_path(self) -> str:
+        return f"{self.root}/audit/core_partition_map"
+
     @property
     def file_log_path(self) -> str:
         return f"{self.root}/audit/file_log"
@@ -243,8 +249,39 @@ class Warehouse:
             "partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(self.core_path)
 
     def core_seed(self, rows: DataFrame) -> None:
-        """Imports an existing Core table into the warehouse layout."""
+        """Imports an existing Core table into the warehouse layout, with its partition map."""
         self.core_write(rows)
+        self.record_partitions(self.core())
+
+    # partition map ------------------------------------------------------------
+    def record_partitions(self, written: DataFrame) -> None:
+        """Records which event-day partitions received rows of which logical date.
+
+        A row carrying logical date D is only ever written by a load of D, and a
+        key never changes partition, so the map tells exactly which Core
+        partitions can hold D's rows. Pass the rows a load wrote (its winners).
+        """
+        pairs = written.select("logical_date", F.to_date("event_timestamp").alias("event_day")).distinct()
+        pairs.coalesce(1).write.mode("append").parquet(self.partition_map_path)
+
+    def partitions_of(self, days: list) -> list | None:
+        """Event days whose Core partitions may hold rows of the given logical dates,
+        or None when this warehouse keeps no partition map."""
+        if not _has_files(self.spark, self.partition_map_path):
+            return None
+        found = self.spark.read.schema("logical_date date, event_day date").parquet(self.partition_map_path).where(
+            F.col("logical_date").isin([F.lit(d) for d in days])).select("event_day").distinct().collect()
+        return sorted(r["event_day"] for r in found)
+
+    def core_rows_carrying(self, days: list) -> dict:
+        """Core rows per logical date, for the given dates, reading only the partitions that
+        can hold them."""
+        parts = self.partitions_of(days)
+        core = self.core() if parts is None else self.core_partitions(parts) if parts else None
+        if core is None:
+            return {}
+        rows = core.where(F.col("logical_date").isin([F.lit(d) for d in days])).groupBy("logical_date").count().collect()
+        return {r["logical_date"]: r["count"] for r in rows}
 
     # master -----------------------------------------------------------------
     def master(self) -> DataFrame:

@@ -149,6 +149,7 @@ def core_merge(stream: DataFrame, wh: Warehouse, master: DataFrame, checkpoint:
         touched = [r["d"] for r in winners.select(F.to_date("event_timestamp").alias("d")).distinct().collect()]
         if touched:
             wh.core_write(core_ops.upsert(wh.core_partitions(touched), winners, cfg.core_key))
+            wh.record_partitions(winners)
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

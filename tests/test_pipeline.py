@@ -185,6 +185,12 @@ def test_backfill_equals_days_run_in_turn(spark, tmp_path):
     cols = [f.name for f in CORE_SCHEMA.fields if f.name != "updated_at"]
     assert sorted(seq.core().select(*cols).collect()) == sorted(one.core().select(*cols).collect())
     assert one.core().count() == 25
+    # Counts per logical date read through the partition map equal a full scan of Core.
+    all_days = [dt.date(2026, 6, 10) + dt.timedelta(days=k) for k in range(4)]
+    full = {r["logical_date"]: r["count"] for r in one.core().groupBy("logical_date").count().collect()}
+    assert one.core_rows_carrying(all_days) == full
+    after = {r["logical_date"]: r["after_count"] for r in result.summary.collect() if r["after_count"]}
+    assert after == full
 
 
 def test_loaded_row_blanked_in_a_corrected_file_stays(spark, warehouse):
