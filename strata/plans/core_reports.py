@@ -3,7 +3,7 @@
 Core is unique on (device_id, event_timestamp, event_type); every job here
 is one or two aggregates over it. One device can hold a large share of the
 rows, so groupings include a finer key than the device wherever the
-contract allows, and all aggregates combine map-side.
+report allows, and all aggregates combine map-side.
 """
 
 from __future__ import annotations
