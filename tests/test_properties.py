@@ -59,3 +59,24 @@ def test_backfill_equals_days_in_turn_and_reruns_change_nothing(spark, tmp_path_
     assert sorted(one.core().select(*cols).collect()) == after_days
     keys = one.core().groupBy("device_id", "event_timestamp", "event_type").count().where("count > 1").count()
     assert keys == 0
+
+
+@settings(max_examples=5, **SETTINGS)
+@given(stamps=st.lists(st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2200, 12, 31)),
+                       min_size=1, max_size=40),
+       sep=st.sampled_from([" ", "T"]), offset=st.sampled_from(["", "+02:00", "-0530", "Z"]))
+def test_timestamps_round_trip(spark, stamps, sep, offset):
+    from strata.functions.parsing import parse_timestamp
+    texts = [s.strftime(f"%Y-%m-%d{sep}%H:%M:%S.%f") + offset for s in stamps]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r["x"] for r in df.select(parse_timestamp("v").alias("x")).collect()]
+    assert got == stamps
+
+
+@settings(max_examples=5, **SETTINGS)
+@given(values=st.lists(st.decimals(min_value=-10**20, max_value=10**20, places=9, allow_nan=False), min_size=1, max_size=40))
+def test_metrics_round_trip(spark, values):
+    from strata.functions.parsing import parse_metric
+    df = spark.createDataFrame([(format(v, "f"),) for v in values], "v string")
+    got = [r["x"] for r in df.select(parse_metric("v").alias("x")).collect()]
+    assert got == values
