@@ -71,6 +71,8 @@ MASTER_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
+# The master table as stored: one partition per version.
+MASTER_VERSIONS_SCHEMA = T.StructType([*MASTER_SCHEMA.fields, T.StructField("v", T.StringType())])
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("logical_date", T.DateType()),
@@ -105,26 +107,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_on: str | Non
     return df.repartition(cores, spread_on) if df.rdd.getNumPartitions() < cores else df
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _committed_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of `path` that hold a _SUCCESS marker, sorted."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        child = status.getPath()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            names.append(child.getName())
-    return sorted(names)
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when Spark can list data at `path`."""
+    try:
+        spark.read.format("binaryFile").load(path).limit(1)
+        return True
+    except AnalysisException:
+        return False
 
 
 class Warehouse:
@@ -177,7 +166,7 @@ class Warehouse:
             (self.run_log_path, RUN_LOG_SCHEMA, None),
         )
         for path, schema, part in tables:
-            if not _has_files(self.spark, path):
+            if not _exists(self.spark, path):
                 writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
                 (writer.partitionBy(part) if part else writer).parquet(path)
         return self
@@ -188,7 +177,7 @@ class Warehouse:
         Fixed-schema tables are read with their schema; an open-schema table
         (merge=True) takes the union of its files' columns.
         """
-        if not _has_files(self.spark, path):
+        if not _exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         if not merge:
             return self.spark.read.schema(schema).parquet(path)
@@ -267,7 +256,7 @@ class Warehouse:
     def partitions_of(self, days: list) -> list | None:
         """Event days whose Core partitions may hold rows of the given logical dates,
         or None when this warehouse keeps no partition map."""
-        if not _has_files(self.spark, self.partition_map_path):
+        if not _exists(self.spark, self.partition_map_path):
             return None
         found = self.spark.read.schema("logical_date date, event_day date").parquet(self.partition_map_path).where(
             F.col("logical_date").isin([F.lit(d) for d in days])).select("event_day").distinct().collect()
@@ -285,19 +274,26 @@ class Warehouse:
 
     # master -----------------------------------------------------------------
     def master(self) -> DataFrame:
-        """The newest committed master version (a folder with Spark's _SUCCESS marker)."""
-        versions = _committed_children(self.spark, self.master_root)
-        if not versions:
+        """The newest master version.
+
+        Each refresh is a partition `v=<time>-<id>` of one table. Spark moves
+        a write's files into its folder only when the write commits, so an
+        unfinished refresh adds no rows and the previous version stays newest.
+        """
+        if not _exists(self.spark, self.master_root):
+            return self.spark.createDataFrame([], MASTER_SCHEMA)
+        versions = self.spark.read.schema(MASTER_VERSIONS_SCHEMA).parquet(self.master_root)
+        newest = versions.agg(F.max("v")).first()[0]
+        if newest is None:
             return self.spark.createDataFrame([], MASTER_SCHEMA)
-        return self.spark.read.schema(MASTER_SCHEMA).parquet(f"{self.master_root}/{versions[-1]}")
+        return versions.where(F.col("v") == newest).drop("v")
 
     def master_write(self, rows: DataFrame) -> None:
-        """Writes the refreshed master as a new version folder beside the old ones.
+        """Writes the refreshed master as a new version beside the old ones.
 
-        Version names sort by time, and readers take the newest committed one,
-        so a reader never sees a half-written master and a failed write leaves
-        the previous version current. Overwriting the table in place while it
-        is being read would delete it first.
+        Readers never see a half-written master, and a failed write leaves the
+        previous version current. Overwriting the table in place while it is
+        being read would delete it first.
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         version = f"v={stamp}-{uuid.uuid4().hex[:8]}"

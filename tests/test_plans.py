@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from strata.operators import core as core_ops
@@ -10,7 +12,11 @@ from strata.sources.tables import read_table
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as explain() prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_classification_plan_has_no_python_and_no_cartesian(spark, data_dir):
