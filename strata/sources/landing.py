@@ -54,7 +54,12 @@ PARSED_SCHEMA = T.StructType([
 
 
 def read_inbox(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Every CSV file under a folder, as (path, modificationTime, length, content)."""
+    """Every CSV file under a folder, as (path, modificationTime, length, content).
+
+    Spark's file scan skips zero-byte files. They would stage nothing anyway,
+    but a lookup of expected files over this listing sees them as missing
+    rather than empty; a stored listing that keeps them tells the two apart.
+    """
     return (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true").load(folder)

@@ -92,3 +92,16 @@ def test_staging_from_files_adds_new_columns(spark, warehouse):
     by_day = {r["logical_date"]: r["n"] for r in staged.groupBy("logical_date").agg(
         __import__("pyspark.sql.functions", fromlist=["count"]).count("firmware").alias("n")).collect()}
     assert by_day == {dt.date(2026, 6, 15): 0, dt.date(2026, 6, 16): 1}
+
+
+def test_reading_an_inbox_folder(spark, tmp_path):
+    for path, content in FILES.items():
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    files = landing.read_inbox(spark, str(tmp_path / "inbox"))
+    # Spark's file scan leaves out the zero-byte file.
+    assert files.count() == len(FILES) - 1
+    rows = landing.csv_scan(files).collect()
+    assert len(rows) == 7
+    assert {r["path"].rsplit("/", 2)[-2] for r in rows} == {"gw0001", "gw0002", "gw0003"}
