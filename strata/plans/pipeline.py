@@ -34,7 +34,7 @@ from strata.operators import core as core_ops
 from strata.operators import quality as q
 from strata.operators import schema
 from strata.sources import landing
-from strata.sources.tables import REJECTS_SCHEMA, STAGING_SCHEMA, Warehouse, read_table
+from strata.sources.tables import REJECTS_SCHEMA, RUN_LOG_SCHEMA, STAGING_SCHEMA, Warehouse, read_table
 
 log = logging.getLogger(__name__)
 
@@ -133,76 +133,83 @@ def load_days(
     # for this run instead of classifying three times. Lost blocks are recomputed.
     typed = core_ops.add_typed(q.classify(staged, master, cfg), cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # Per-day metrics in one aggregate; the result has one row per day.
-    steps = _Steps(run_id)
-    per_day = {r["logical_date"]: r.asDict() for r in q.day_metrics(typed).collect()}
-    steps.done("metrics")
-
-    # Rejects are written for every day, failing ones included.
-    records = _rule_and_invalid_rejects(typed, now_col, cfg)
-    with_records = {d for d, m in per_day.items() if m["rejected_rows"] > 0
-                    or (cfg.on_invalid == "reject" and m["invalid_rows"] > 0)}
-    _write_rejects(wh, records, days, with_records)
-    steps.done("rejects")
-
-    valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
-    dupes: set = set()
-    if cfg.on_duplicate == "fail":
-        dupes = {r["logical_date"] for r in q.unique_key_check(
-            valid.select("logical_date", "device_id", F.col("ts_typed").alias("event_timestamp"), "event_type"),
-            ("logical_date", *cfg.core_key)).select("logical_date").distinct().collect()}
-
-    status: dict[dt.date, str] = {}
-    for d in days:
-        m = per_day.get(d)
-        if m is None:
-            status[d] = STATUS_NO_ROWS
-        elif m["null_ratio"] > cfg.max_null_ratio:
-            status[d] = STATUS_FAILED_GATE
-        elif cfg.on_invalid == "fail" and m["invalid_rows"] > 0:
-            status[d] = STATUS_FAILED_INVALID
-        elif d in dupes:
-            status[d] = STATUS_FAILED_DUPLICATE
-        else:
-            status[d] = STATUS_SUCCESS
-    passing = [d for d in days if status[d] == STATUS_SUCCESS]
-
-    before_counts = wh.core_rows_carrying(days)
-    steps.done("duplicate check and before counts")
-    loaded: dict[dt.date, int] = {}
-    changed_dates: list = []
-    touched: list = []
-    if passing:
-        chosen = valid.where(F.col("logical_date").isin([F.lit(d) for d in passing]))
-        loaded = {r["logical_date"]: r["count"] for r in chosen.select(
-            "logical_date", "device_id", "ts_typed", "event_type").distinct().groupBy("logical_date").count().collect()}
-        steps.done("loaded keys")
-        winners = core_ops.core_projection(core_ops.dedup_latest(chosen, cfg), now_col).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        # One pass over the winners: NULLs in required columns, touched Core partitions,
-        # and the event dates they carry (both sets are bounded by the calendar).
-        probe = winners.agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_REQUIRED],
-            F.collect_set(F.to_date("event_timestamp")).alias("_days"),
-            F.collect_set("event_date").alias("_dates"),
-        ).first()
-        nulls = [c for c in CORE_REQUIRED if probe[c]]
-        if nulls:
-            raise LoadFailed(f"Core would receive NULL in {nulls}")
-        touched = sorted(probe["_days"])
-        steps.done("winners and checks")
-    if passing and touched:
-        old = wh.core_partitions(touched)
-        if track_changes:
-            replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
-            changed_dates = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
-        merged = core_ops.upsert(old, winners, cfg.core_key)
-        wh.core_write(merged)
-        wh.record_partitions(winners)
-        steps.done("core write")
-    if passing:
-        winners.unpersist()
-    after_counts = wh.core_rows_carrying(days)
+    winners = None
+    try:
+        # Per-day metrics in one aggregate; the result has one row per day.
+        steps = _Steps(run_id)
+        per_day = {r["logical_date"]: r.asDict() for r in q.day_metrics(typed).collect()}
+        steps.done("metrics")
+
+        # Rejects are written for every day, failing ones included.
+        records = _rule_and_invalid_rejects(typed, now_col, cfg)
+        with_records = {d for d, m in per_day.items() if m["rejected_rows"] > 0
+                        or (cfg.on_invalid == "reject" and m["invalid_rows"] > 0)}
+        _write_rejects(wh, records, days, with_records)
+        steps.done("rejects")
+
+        valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
+        dupes: set = set()
+        if cfg.on_duplicate == "fail":
+            dupes = {r["logical_date"] for r in q.unique_key_check(
+                valid.select("logical_date", "device_id", F.col("ts_typed").alias("event_timestamp"), "event_type"),
+                ("logical_date", *cfg.core_key)).select("logical_date").distinct().collect()}
+
+        status: dict[dt.date, str] = {}
+        for d in days:
+            m = per_day.get(d)
+            if m is None:
+                status[d] = STATUS_NO_ROWS
+            elif m["null_ratio"] > cfg.max_null_ratio:
+                status[d] = STATUS_FAILED_GATE
+            elif cfg.on_invalid == "fail" and m["invalid_rows"] > 0:
+                status[d] = STATUS_FAILED_INVALID
+            elif d in dupes:
+                status[d] = STATUS_FAILED_DUPLICATE
+            else:
+                status[d] = STATUS_SUCCESS
+        passing = [d for d in days if status[d] == STATUS_SUCCESS]
+
+        before_counts = wh.core_rows_carrying(days)
+        steps.done("duplicate check and before counts")
+        loaded: dict[dt.date, int] = {}
+        changed_dates: list = []
+        touched: list = []
+        if passing:
+            chosen = valid.where(F.col("logical_date").isin([F.lit(d) for d in passing]))
+            loaded = {r["logical_date"]: r["count"] for r in chosen.select(
+                "logical_date", "device_id", "ts_typed", "event_type").distinct().groupBy("logical_date").count().collect()}
+            steps.done("loaded keys")
+            winners = core_ops.core_projection(core_ops.dedup_latest(chosen, cfg), now_col).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            # One pass over the winners: NULLs in required columns, touched Core partitions,
+            # and the event dates they carry (both sets are bounded by the calendar).
+            probe = winners.agg(
+                *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_REQUIRED],
+                F.collect_set(F.to_date("event_timestamp")).alias("_days"),
+                F.collect_set("event_date").alias("_dates"),
+            ).first()
+            nulls = [c for c in CORE_REQUIRED if probe[c]]
+            if nulls:
+                raise LoadFailed(f"Core would receive NULL in {nulls}")
+            touched = sorted(probe["_days"])
+            steps.done("winners and checks")
+        if passing and touched:
+            old = wh.core_partitions(touched)
+            if track_changes:
+                replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
+                changed_dates = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
+            # Record the partitions first: if the write then fails, the map lists a
+            # partition too many, which only widens a later count's scan.
+            wh.record_partitions(winners)
+            merged = core_ops.upsert(old, winners, cfg.core_key)
+            wh.core_write(merged)
+            steps.done("core write")
+        after_counts = wh.core_rows_carrying(days)
+
+    finally:
+        if winners is not None:
+            winners.unpersist()
+        typed.unpersist()
 
     finished = run_instant(None)
     rows = []
@@ -214,10 +221,8 @@ def load_days(
             m.get("suppressed_rows", 0), before_counts.get(d, 0), after_counts.get(d, 0),
             loaded.get(d, 0), status[d] in (STATUS_SUCCESS, STATUS_NO_ROWS), status[d], finished,
         ))
-    from strata.sources.tables import RUN_LOG_SCHEMA
     summary = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
     wh.run_log_append(summary)
-    typed.unpersist()
     steps.done("after counts and run log")
     return RunResult(run_id, wh.run_log().where(F.col("run_id") == run_id), tuple(changed_dates))
 
