@@ -163,7 +163,7 @@ class Warehouse:
             (self.staging_path, STAGING_SCHEMA, "logical_date"),
             (self.rejects_path, REJECTS_SCHEMA, "logical_date"),
             (self.core_path, CORE_STORED_SCHEMA, "event_day"),
-            (self.run_log_path, RUN_LOG_SCHEMA, None),
+            (self.run_log_path, RUN_LOG_SCHEMA, "run_id"),
         )
         for path, schema, part in tables:
             if not _exists(self.spark, path):
@@ -304,13 +304,18 @@ class Warehouse:
         return self._read_or_empty(self.run_log_path, RUN_LOG_SCHEMA)
 
     def run_log_append(self, rows: DataFrame) -> None:
+        """Adds run-log rows, one partition per run_id.
+
+        Writing a run again (a replayed micro-batch, a retried job) replaces
+        that run's rows instead of adding a second copy.
+        """
         cols = [f.name for f in RUN_LOG_SCHEMA.fields]
         full = rows
         for f in RUN_LOG_SCHEMA.fields:
             if f.name not in rows.columns:
                 full = full.withColumn(f.name, F.lit(None).cast(f.dataType))
         full.select(*[F.col(c).cast(RUN_LOG_SCHEMA[c].dataType) for c in cols]).coalesce(1).write.mode(
-            "append").parquet(self.run_log_path)
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.run_log_path)
 
     def file_log_append(self, rows: DataFrame) -> None:
         """Appends per-file staging outcomes: path, logical_date, status, staged_rows, run_id, finished_at."""

@@ -39,6 +39,11 @@ def test_layer_init_makes_empty_tables_and_is_repeatable(spark, warehouse):
     assert warehouse.rejects().count() == 0
     assert warehouse.staging().count() == 0
     assert warehouse.run_log().count() == 0
+    from pyspark.sql import functions as F
+    row = spark.range(1).select(F.lit("run-1").alias("run_id"), F.lit(3).alias("staged_rows"))
+    warehouse.run_log_append(row)
+    warehouse.run_log_append(row)  # a replayed run replaces its own rows
+    assert [(r["run_id"], r["staged_rows"]) for r in warehouse.run_log().collect()] == [("run-1", 3)]
 
 
 def test_exclude_rejected_matches_null_keys(spark):
