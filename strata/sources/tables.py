@@ -318,9 +318,13 @@ class Warehouse:
             "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.run_log_path)
 
     def file_log_append(self, rows: DataFrame) -> None:
-        """Appends per-file staging outcomes: path, logical_date, status, staged_rows, run_id, finished_at."""
+        """Adds per-file staging outcomes (path, logical_date, status, staged_rows, run_id,
+        finished_at), one partition per run_id; writing a run again replaces its rows."""
         rows.select("path", "logical_date", "status", "staged_rows", "run_id", "finished_at").coalesce(1).write.mode(
-            "append").parquet(self.file_log_path)
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.file_log_path)
+
+    def file_log(self) -> DataFrame:
+        return self.spark.read.parquet(self.file_log_path)
 
     # curated ----------------------------------------------------------------
     def curated(self) -> DataFrame:

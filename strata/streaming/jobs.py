@@ -103,8 +103,8 @@ def catch_up(files: DataFrame, wh: Warehouse, master: DataFrame, checkpoint: str
     `files` is a stream with `path` and `content` (for example
     `spark.readStream.format("binaryFile")` over an inbox). One run uses one
     audit instant for every row it writes. Per-file outcomes go to the
-    warehouse's file log, one folder per micro-batch, so a replayed batch
-    overwrites its own record instead of adding a second one.
+    warehouse's file log under the batch's run id, so a replayed batch
+    replaces its own record instead of adding a second one.
     """
     from strata.plans.pipeline import load_days, stage_landing_files
 
@@ -114,9 +114,8 @@ def catch_up(files: DataFrame, wh: Warehouse, master: DataFrame, checkpoint: str
         if batch.isEmpty():
             return
         verdicts = stage_landing_files(wh, batch, instant, cfg, keep_other_files=True).checkpoint()
-        verdicts.withColumns({"run_id": F.lit(f"catch-up-{batch_id}"), "finished_at": audit_timestamp(instant)}) \
-            .select("path", "logical_date", "status", "staged_rows", "run_id", "finished_at") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{wh.file_log_path}/batch={batch_id}")
+        wh.file_log_append(verdicts.withColumns({
+            "run_id": F.lit(f"catch-up-{batch_id}"), "finished_at": audit_timestamp(instant)}))
         days = [r["logical_date"] for r in verdicts.where(F.col("status") == landing.STATUS_STAGED)
                 .select("logical_date").distinct().collect()]
         if days:

@@ -40,7 +40,7 @@ def catch_up_landing_stream(spark: SparkSession, folder: str, now: str | dt.date
     wh.core_seed(read_table(spark, folder, "core_telemetry"))
     jobs.catch_up(_table_stream(spark, folder, "landing_files"), wh, read_table(spark, folder, "device_master"),
                   f"{run}/checkpoint", now)
-    return spark.read.parquet(wh.file_log_path).select("path", "logical_date", "status", "staged_rows")
+    return wh.file_log().select("path", "logical_date", "status", "staged_rows")
 
 
 def stream_core_upsert(spark: SparkSession, folder: str, now: str | dt.datetime | None = None) -> DataFrame:
