@@ -23,6 +23,13 @@ def run_instant(now: dt.datetime | str | None = None) -> dt.datetime:
     return now
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A zone-less timestamp literal, built from ISO text so the session time zone never applies."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def audit_timestamp(now: dt.datetime | str | None = None) -> Column:
     """One zone-less timestamp literal for the whole run."""
-    return F.lit(run_instant(now)).cast("timestamp_ntz")
+    return ntz_literal(run_instant(now))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.audit import ntz_literal
 from strata.sources.tables import read_table
 
 
@@ -69,11 +70,17 @@ def metric_daily_stats_by_type(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _hour_of(c: str):
+    """A zone-less timestamp truncated to its hour, without the session time zone."""
+    ts = F.col(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, event type and hour: readings and the mean metric."""
     core = _core(spark, folder)
     return core.groupBy(
-        "device_id", "event_type", F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz").alias("hour")
+        "device_id", "event_type", _hour_of("event_timestamp").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("metric_value").alias("metric_count"),
@@ -121,8 +128,8 @@ def silent_devices(
     spark: SparkSession, folder: str, as_of: str = "2026-06-01 00:00:00", window_days: int = 7
 ) -> DataFrame:
     """Active master devices without a Core reading in the window before as_of."""
-    as_of_ts = F.lit(dt.datetime.fromisoformat(as_of)).cast("timestamp_ntz")
-    start = F.lit(dt.datetime.fromisoformat(as_of) - dt.timedelta(days=window_days)).cast("timestamp_ntz")
+    as_of_ts = ntz_literal(as_of)
+    start = ntz_literal(dt.datetime.fromisoformat(as_of) - dt.timedelta(days=window_days))
     ts = F.col("event_timestamp")
     per = _core(spark, folder).where(ts < as_of_ts).groupBy("device_id").agg(
         F.max(ts).alias("last_reading"),
@@ -150,7 +157,7 @@ def freshness_check(df: DataFrame, ts_col: str, layer: str, as_of: Column, max_l
     """The newest value of a time column, its lag behind as_of in whole minutes, and a stale flag.
     An empty table is stale."""
     newest = df.agg(F.max(ts_col).alias("newest"))
-    diff_us = F.unix_micros(as_of.cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp"))
+    diff_us = F.timestamp_diff("MICROSECOND", F.col("newest"), as_of)
     whole = F.lit(60_000_000)
     minutes = F.when(diff_us >= 0, F.floor(diff_us / whole)).otherwise(F.ceil(diff_us / whole)).cast("bigint")
     return newest.select(
@@ -165,7 +172,7 @@ def freshness_report(
     spark: SparkSession, folder: str, as_of: str = "2026-07-01 06:00:00", max_lag_hours: int = 26
 ) -> DataFrame:
     """Newest data in Staging (ingestion_ts) and Core (updated_at), lag and staleness."""
-    at = F.lit(dt.datetime.fromisoformat(as_of)).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     staged = freshness_check(read_table(spark, folder, "telemetry_raw"), "ingestion_ts", "staging", at, max_lag_hours * 60)
     core = freshness_check(_core(spark, folder), "updated_at", "core", at, max_lag_hours * 60)
     return staged.unionByName(core)

@@ -21,7 +21,8 @@ def _runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _seconds(start: str, end: str):
-    return F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
+    """Microseconds from start to end, on the zone-less values (no session time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
 
 
 def task_retry_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +80,7 @@ def sla_report(run_log: DataFrame, spark: SparkSession, start: str, end: str,
         F.year(F.date_add("logical_date", 1)), F.month(F.date_add("logical_date", 1)),
         F.dayofmonth(F.date_add("logical_date", 1)), F.lit(deadline_hour), F.lit(0), F.lit(0))
     out = days.join(done, "logical_date", "left").withColumn("deadline", deadline)
-    late_us = F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("deadline").cast("timestamp"))
+    late_us = F.timestamp_diff("MICROSECOND", F.col("deadline"), F.col("finished_at"))
     return out.where(F.col("finished_at").isNull() | (F.col("finished_at") > F.col("deadline"))).select(
         "logical_date", "deadline", "finished_at",
         F.floor(late_us / F.lit(60_000_000)).cast("bigint").alias("minutes_late"),
