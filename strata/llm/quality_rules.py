@@ -136,18 +136,23 @@ def robust_fits(rows: DataFrame) -> DataFrame:
     return written(pools.join(fits, "pool").select("lang", "source", "fit"), "quality-fits")
 
 
-def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """One row per document: doc_id, its statistics, base_failed, distance and kept."""
-    stats = written(docs.select(F.col(key).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"), text_statistics(text).alias("s")), "quality-stats")
-    vector = [v.alias(f"x{i}") for i, v in enumerate(_vector(F.col("s")))]
-    fits = robust_fits(stats.where(~breaks_limits(F.col("s"))).select("lang", "source", *vector))
-    joined = stats.join(fits, _same(stats, fits, ("lang", "source")), "left")
-    failed = breaks_limits(F.col("s"))
-    distance = F.when(~failed, _distance(_vector(F.col("s")), F.col("fit")))
-    return joined.select("doc_id", "s.*", failed.alias("base_failed"), distance.alias("distance")).withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST))
+def judge(measured: DataFrame, lang: str = "lang", source: str = "source", statistics: str = "statistics") -> DataFrame:
+    """All rows with a struct `quality`: base_failed, distance from the usual texts (null if base_failed) and kept.
+
+    `measured` has the struct from `text_statistics`. It is read twice, so write it first if that costs less than measuring again.
+    """
+    s, failed = F.col(f"`{statistics}`"), breaks_limits(F.col(f"`{statistics}`"))
+    vector = [v.alias(f"x{i}") for i, v in enumerate(_vector(s))]
+    rows = measured.where(~failed).select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"), *vector)
+    fits = robust_fits(written(rows, "quality-vectors")).select(F.struct("lang", "source", "fit").alias("_group"))
+    own = measured[lang].eqNullSafe(F.col("_group.lang")) & measured[source].eqNullSafe(F.col("_group.source"))
+    distance = F.when(~failed, _distance(_vector(s), F.col("_group.fit")))
+    return measured.join(fits, own, "left").select(*[measured[f"`{c}`"] for c in measured.columns], F.struct(
+        failed.alias("base_failed"), distance.alias("distance"), (~failed & (F.coalesce(distance, F.lit(0.0)) <= FARTHEST)).alias("kept")).alias("quality"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document."""
-    return judge(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    measured = written(docs.select("doc_id", "lang", "source", text_statistics("text").alias("statistics")), "quality-statistics")
+    return judge(measured).select("doc_id", "statistics.*", "quality.*")
