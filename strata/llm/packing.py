@@ -16,7 +16,9 @@ from __future__ import annotations
 import functools
 import heapq
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,36 +34,51 @@ END_ID = 0
 #: Pieces of a length are ranked in so many groups, so that a frequent length is spread over many tasks.
 GROUPS = 1024
 #: Distinct words whose ids a task keeps.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+#: Signs between a letter or digit and a space: the tokenizer splits there too.
+LAST_SIGNS = re.compile(r"(?<=[^\W_])([.,;:!?*%$#&|]+)(?=[ \n]|$)")
 
 
-@functools.cache
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def _words(text: str) -> list[str]:
+    """The text in parts that are tokenized on their own: A-Z in lower case, signs at a word's end taken off."""
+    if "<|" not in text:  # special tokens stay as they are
+        text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    return LAST_SIGNS.sub(r" \1", text).replace("\n", " ").split(" ")
 
 
 class WordIds:
-    """Token ids of texts by a tokenizer that never joins characters across a space or line end.
+    """Token ids of texts by a lower-case tokenizer that splits words from signs and drops white space.
 
-    Each distinct word is then tokenized once.
+    Each distinct word is then tokenized once. New words are tokenized together, with a space between,
+    and told apart by where their tokens stand.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = _tokenizer(path), {"": ()}
-
-    def __call__(self, text: str) -> list[int]:
-        words = text.replace("\n", " ").split(" ")
-        missing = list({w for w in words if w not in self.known})
-        if missing:
-            if len(self.known) > REMEMBERED:
-                self.known = {"": ()}
-                missing = list(set(words) - {""})
-            for word, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False), strict=True):
-                self.known[word] = found.ids
-        ids: list[int] = []
-        for found in map(self.known.__getitem__, words):
-            ids += found
-        return ids
+        self.tokenizer, self.known = Tokenizer.from_file(path), {"": ()}
+
+    def _add(self, words: list[str]) -> None:
+        for at in range(0, len(words), 2000):
+            part = words[at : at + 2000]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            starts = np.cumsum([len(w) + 1 for w in part])
+            of = np.searchsorted(starts, [start for start, _ in found.offsets], side="right")
+            ends, ids = np.searchsorted(of, np.arange(len(part)), side="right").tolist(), found.ids
+            self.known.update(zip(part, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+
+    def __call__(self, texts: list[str]) -> Iterator[list[int]]:
+        """The ids of each text in turn."""
+        split = [_words(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = {"": ()}
+        self._add(list(set().union(*split).difference(self.known)))
+        for words in split:
+            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+
+
+@functools.cache
+def _word_ids(path: str) -> WordIds:
+    """One table of words per worker process, kept from task to task."""
+    return WordIds(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -71,13 +88,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, turn = WordIds(tokenizer), 0
+        ids_of, turn = _word_ids(tokenizer), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows: list[tuple[int, int, int, int, bytes, int]] = []
-                for k, value in enumerate(part["text"].to_pylist()):
-                    ids = np.array([*ids_of(value or ""), END_ID], "<u4")
+                for k, found in enumerate(ids_of([text or "" for text in part["text"].to_pylist()])):
+                    ids = np.array([*found, END_ID], "<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start : start + capacity]
                         rows.append((k, start // capacity, start, len(piece), piece.tobytes(), turn % GROUPS))
