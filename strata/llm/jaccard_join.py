@@ -113,12 +113,13 @@ def _linked_in_block(percent: int):
             part[of[a:b], token[a:b] - start] = 1
             shared += part @ part.T
         alike = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
+        np.fill_diagonal(alike, True)
         label = np.arange(len(rows))
         while True:
             new = np.where(alike, label[None, :], len(rows)).min(axis=1)
             if (new == label).all():
                 break
-            label = np.minimum(label, new)[np.minimum(label, new)]
+            label = new[new]
         linked = label != np.arange(len(rows))
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
