@@ -89,7 +89,7 @@ def rare_postings(frequencies: dict[str, int], templates: tuple[Template, ...] =
     """The index: each rare word's templates and positions there."""
     index: dict[str, list[tuple[int, int]]] = {}
     for k, t in enumerate(templates):
-        rarest = sorted(set(t.words), key=lambda w: (frequencies[w], w))[:RAREST]
+        rarest = sorted(set(t.words), key=lambda w: (not frequencies[w], frequencies[w], w))[:RAREST]  # those that occur first
         for at, word in enumerate(t.words):
             if word in rarest:
                 index.setdefault(word, []).append((k, at))

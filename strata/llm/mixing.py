@@ -96,11 +96,11 @@ def _with(sizes: DataFrame, per_source: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, weigh, key: str = "doc_id", text: str = "text", source: str = "source", max_repeats: int = 3) -> DataFrame:
     """All rows with a struct `mix`: size, source_size, target and copies, how often the mix takes the row."""
     sizes = written(docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"), place(F.col(key)).alias("place")), "mix-sizes")
-    plan = thresholds(sizes, weigh, max_repeats).select(F.struct("*").alias("plan"))
-    copies = F.col("plan.repeats") + (place(F.col(key)) < F.col("plan.below")).cast("int")
-    joined = docs.join(plan, docs[source].eqNullSafe(F.col("plan.source")))
+    plan = thresholds(sizes, weigh, max_repeats).select(F.struct("*").alias("_mix_plan"))
+    copies = F.col("_mix_plan.repeats") + (place(F.col(key)) < F.col("_mix_plan.below")).cast("int")
+    joined = docs.join(plan, docs[source].eqNullSafe(F.col("_mix_plan.source")))
     return joined.select(*[docs[c] for c in docs.columns], F.struct(
-        word_count(docs[text]).alias("size"), F.col("plan.source_size"), F.col("plan.target"), copies.alias("copies")).alias("mix"))
+        word_count(docs[text]).alias("size"), F.col("_mix_plan.source_size"), F.col("_mix_plan.target"), copies.alias("copies")).alias("mix"))
 
 
 #: Weights that the sources get in turn.
