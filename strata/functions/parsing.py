@@ -37,10 +37,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # zone offset is matched but not captured (dropped).
 TIMESTAMP_SHAPE = (
     r"^ *(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?"
-    r"(?:Z|[+-]\d{2}(?::?\d{2})?)? *$"
+    r"(?:Z|[+-]\d{2}(?::?\d{2})?)? *\z"
 )
-DATE_SHAPE = r"^ *(\d{4}-\d{2}-\d{2}) *$"
-METRIC_SHAPE = r"^ *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *$"
+DATE_SHAPE = r"^ *(\d{4}-\d{2}-\d{2}) *\z"
+METRIC_SHAPE = r"^ *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -21,6 +21,11 @@ def _core(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "core_telemetry")
 
 
+def _mean(c: str) -> Column:
+    """The mean from an exact sum, so that it does not depend on row order; over doubles if the sum does not fit."""
+    return F.coalesce(F.try_divide(F.try_sum(c).cast("double"), F.count(c).cast("double")), F.avg(F.col(c).cast("double")))
+
+
 def curated_daily(core: DataFrame, master: DataFrame) -> DataFrame:
     """The daily mart: per event date, device and event type, readings and metric statistics,
     with the device name from the master (NULL for unknown devices)."""
@@ -28,12 +33,10 @@ def curated_daily(core: DataFrame, master: DataFrame) -> DataFrame:
     mart = core.groupBy("event_date", "device_id", "event_type").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(metric).alias("metric_count"),
-        F.sum(metric).cast("decimal(38,9)").alias("metric_sum"),
+        F.try_sum(metric).try_cast("decimal(38,9)").alias("metric_sum"),
         F.min(metric).alias("metric_min"),
         F.max(metric).alias("metric_max"),
-    ).withColumn(
-        "metric_avg",
-        F.when(F.col("metric_count") > 0, F.col("metric_sum").cast("double") / F.col("metric_count").cast("double")),
+        _mean("metric_value").alias("metric_avg"),
     )
     names = master.select(F.col("device_id").alias("_mid"), "device_name").dropDuplicates(["_mid"])
     return mart.join(names, F.col("device_id") == F.col("_mid"), "left").select(
@@ -63,7 +66,7 @@ def metric_daily_stats_by_type(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"),
         F.countDistinct("device_id").alias("devices"),
         F.count("metric_value").alias("metric_count"),
-        (F.sum("metric_value").cast("double") / F.count("metric_value").cast("double")).alias("metric_avg"),
+        _mean("metric_value").alias("metric_avg"),
         F.min(m).alias("metric_min"),
         F.max(m).alias("metric_max"),
         F.stddev_samp(m).alias("metric_stddev"),
@@ -84,7 +87,7 @@ def hourly_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("metric_value").alias("metric_count"),
-        (F.sum("metric_value").cast("double") / F.count("metric_value").cast("double")).alias("metric_avg"),
+        _mean("metric_value").alias("metric_avg"),
     )
 
 

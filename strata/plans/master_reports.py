@@ -31,7 +31,7 @@ def master_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.when(d.isNull(), F.lit("null_id"))
         .when(d == "", F.lit("empty_id"))
         .when(d != F.trim(d), F.lit("padded_id"))
-        .when(d.rlike("[a-z]"), F.lit("lowercase_id"))
+        .when(d.rlike(r"\p{Ll}"), F.lit("lowercase_id"))
     )
     # Identical copies share the first issue; with none, one copy is ok and the rest are repeats.
     rows = copies.select(

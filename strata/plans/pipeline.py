@@ -288,7 +288,7 @@ def stage_landing_files(
 def _seeded_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
     from strata.session import new_run_dir
     wh = Warehouse(spark, new_run_dir(spark, label))
-    wh.core_seed(read_table(spark, folder, "core_telemetry"))
+    wh.core_from(read_table(spark, folder, "core_telemetry"))
     return wh
 
 
@@ -338,7 +338,7 @@ def validate_staged_day(spark: SparkSession, folder: str, day: str = "2026-06-20
     from strata.session import new_run_dir
     wh = Warehouse(spark, new_run_dir(spark, "validate"))
     cfg = LoadConfig(max_null_ratio=threshold)
-    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row").where(F.col("logical_date") == _date_lit(day))
+    staged = read_table(spark, folder, "telemetry_raw").where(F.col("logical_date") == _date_lit(day))
     flagged = q.flag_rules(staged, read_table(spark, folder, "device_master"), cfg)
     records = q.reject_records(flagged)
     cols = [f.name for f in REJECTS_SCHEMA.fields if f.name not in ("reject_reason", "rejected_at")]
@@ -365,7 +365,7 @@ def upsert_core_day(spark: SparkSession, folder: str, day: str = "2026-06-03",
     """
     cfg = LoadConfig(on_invalid=on_invalid)
     wh = _seeded_warehouse(spark, folder, "upsert")
-    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row")
+    staged = read_table(spark, folder, "telemetry_raw")
     result = load_days(wh, staged, read_table(spark, folder, "device_master"), [day], now, cfg)
     row = result.summary.select("status").first()
     if row is None or row["status"] != STATUS_SUCCESS:
@@ -389,7 +389,7 @@ def run_logical_date(spark: SparkSession, folder: str, day: str = "2026-06-20",
     """The whole daily load of one date; returns its run-metrics row."""
     wh = _seeded_warehouse(spark, folder, "run")
     cfg = LoadConfig(max_null_ratio=threshold)
-    result = run_day(wh, read_table(spark, folder, "telemetry_raw", spread_on="source_row"), read_table(spark, folder, "device_master"),
+    result = run_day(wh, read_table(spark, folder, "telemetry_raw"), read_table(spark, folder, "device_master"),
                      day, now, cfg)
     return result.summary.select(
         "logical_date", F.col("total_rows").alias("staged_rows"), "null_rows", "null_ratio", "rejected_rows",
@@ -415,7 +415,7 @@ def rerun_logical_date(spark: SparkSession, folder: str, day: str = "2026-06-05"
     Compared with a single run from the same Core, ignoring audit times.
     """
     cfg = LoadConfig(on_invalid=on_invalid)
-    staged = read_table(spark, folder, "telemetry_raw", spread_on="source_row")
+    staged = read_table(spark, folder, "telemetry_raw")
     master = read_table(spark, folder, "device_master")
     single = _seeded_warehouse(spark, folder, "rerun-single")
     run_day(single, staged, master, day, now, cfg)
@@ -451,7 +451,7 @@ def backfill_date_range(spark: SparkSession, folder: str, start: str = "2026-06-
                         now: str | dt.datetime | None = None) -> DataFrame:
     """Backfills the range into Core seeded from the Core table; returns Core after."""
     wh = _seeded_warehouse(spark, folder, "backfill")
-    backfill(wh, read_table(spark, folder, "telemetry_raw", spread_on="source_row"), read_table(spark, folder, "device_master"),
+    backfill(wh, read_table(spark, folder, "telemetry_raw"), read_table(spark, folder, "device_master"),
              start, end, now)
     return wh.core()
 
@@ -475,7 +475,7 @@ def core_merge_counts(spark: SparkSession, folder: str, start: str = "2026-06-01
                       now: str | dt.datetime | None = None) -> DataFrame:
     """Core rows per logical date before and after the June backfill."""
     core = read_table(spark, folder, "core_telemetry")
-    after = backfill_core(core, read_table(spark, folder, "telemetry_raw", spread_on="source_row"), read_table(spark, folder, "device_master"),
+    after = backfill_core(core, read_table(spark, folder, "telemetry_raw"), read_table(spark, folder, "device_master"),
                           start, end, audit_timestamp(now))
     return core_ops.core_counts(core, after)
 
@@ -488,7 +488,7 @@ def record_run_metrics(spark: SparkSession, folder: str, now: str | dt.datetime
     """
     from strata.session import new_run_dir
     wh = Warehouse(spark, new_run_dir(spark, "metrics"))
-    cls = q.classify(read_table(spark, folder, "telemetry_raw", spread_on="source_row"), read_table(spark, folder, "device_master"))
+    cls = q.classify(read_table(spark, folder, "telemetry_raw"), read_table(spark, folder, "device_master"))
     m = q.day_metrics(cls)
     run_id = f"metrics-{uuid.uuid4().hex[:12]}"
     log = m.select(
@@ -516,9 +516,9 @@ def incremental_curated_refresh(spark: SparkSession, folder: str, start: str = "
     wh = Warehouse(spark, new_run_dir(spark, "curated-refresh"))
     before = read_table(spark, folder, "core_telemetry")
     master = read_table(spark, folder, "device_master")
-    wh.core_seed(before)
+    wh.core_from(before)
     wh.curated_write(curated_daily(wh.core(), master))
-    result = backfill(wh, read_table(spark, folder, "telemetry_raw", spread_on="source_row"), master, start, end, now, track_changes=True)
+    result = backfill(wh, read_table(spark, folder, "telemetry_raw"), master, start, end, now, track_changes=True)
     dates = list(result.changed_event_dates)
     if dates:
         touched_core = wh.core().where(F.col("event_date").isin([F.lit(d) for d in dates]))

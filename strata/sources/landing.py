@@ -82,6 +82,7 @@ def _split(content: bytes | None) -> tuple[list[str] | None, list[list[str]]]:
     if not content:
         return None, []
     text = bytes(content).decode("utf-8-sig", errors="replace")
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # a field can be as long as its file
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if not rows:
         return None, []
@@ -133,7 +134,7 @@ def bind_records(parsed: DataFrame, columns: list[str] | tuple[str, ...]) -> Dat
 def csv_headers(files: DataFrame) -> DataFrame:
     """Each file's header fields in order: (path, position, name). Files without a data
     record give none; refused files are listed, since spotting them is the point."""
-    verdicts = file_verdicts(parse_files(files)).where(F.col("status") != STATUS_EMPTY)
+    verdicts = file_verdicts(parse_files(files)).where((F.col("status") != STATUS_EMPTY) & (F.col("records") > 0))
     return verdicts.select("path", F.posexplode("header").alias("pos", "name")).select(
         "path", (F.col("pos") + 1).cast("int").alias("position"), "name")
 

@@ -25,7 +25,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,19 +92,14 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_on: str | None = None) -> DataFrame:
-    """An input table stored as `<folder>/<name>.parquet`.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table stored as `<folder>/<name>.parquet`, a file or a folder of files."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-    With spread_on, a scan that yields fewer splits than the cluster has
-    cores is hash-partitioned on that column over the cores, so per-row
-    parsing does not run in one task. A large input already has enough
-    splits and is left as it is.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread_on is None:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores, spread_on) if df.rdd.getNumPartitions() < cores else df
+
+def _on_days(days: list) -> Column:
+    """True for Core rows of the given event days."""
+    return F.coalesce(F.to_date("event_timestamp").isin([F.lit(d).cast("date") for d in days]), F.lit(False))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -122,6 +117,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given_core: DataFrame | None = None
 
     # paths ---------------------------------------------------------------
     @property
@@ -220,16 +216,42 @@ class Warehouse:
         _balanced(rows, "logical_date").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("logical_date").parquet(self.staging_path)
 
+    def staging_append(self, rows: DataFrame) -> None:
+        """Adds rows to the staged rows of their days."""
+        _balanced(rows, "logical_date").write.mode("append").partitionBy("logical_date").parquet(self.staging_path)
+
     # core -----------------------------------------------------------------
     def core(self) -> DataFrame:
-        """Core as readers see it, without the physical event_day column."""
-        df = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
-        return df.select(*CORE_COLUMNS)
+        """Core as readers see it, without the physical event_day column.
+
+        Event days that a load has written come from the warehouse, the rest from the given Core table.
+        """
+        stored = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
+        if self.given_core is None:
+            return stored.select(*CORE_COLUMNS)
+        written = self._written_days(stored)
+        return stored.select(*CORE_COLUMNS).unionByName(self.given_core.where(~_on_days(written)))
 
     def core_partitions(self, days: list) -> DataFrame:
         """Core rows of the given event days only (partition pruning)."""
-        df = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
-        return df.where(F.col("event_day").isin([F.lit(d).cast("date") for d in days])).select(*CORE_COLUMNS)
+        stored = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
+        chosen = stored.where(F.col("event_day").isin([F.lit(d).cast("date") for d in days])).select(*CORE_COLUMNS)
+        if self.given_core is None:
+            return chosen
+        written = set(self._written_days(stored))
+        untouched = [d for d in days if d not in written]
+        if not untouched:
+            return chosen
+        # The range reaches the Parquet scan; the exact days are checked after it.
+        known = [d for d in untouched if d is not None]
+        first, last = min(known, default=dt.date.max), max(known, default=dt.date.min)
+        near = self.given_core.where((F.col("event_timestamp") >= F.lit(first).cast("timestamp_ntz")) &
+                                     (F.col("event_timestamp") <= F.lit(dt.datetime.combine(last, dt.time.max))))
+        return chosen.unionByName(near.where(_on_days(known)))
+
+    def _written_days(self, stored: DataFrame) -> list:
+        """Event days that the warehouse itself holds, from the partition folders."""
+        return [r["event_day"] for r in stored.select("event_day").distinct().collect()]
 
     def core_write(self, rows: DataFrame) -> None:
         """Rewrites only the event-day partitions present in `rows`."""
@@ -237,10 +259,10 @@ class Warehouse:
         _balanced(out, "event_day").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(self.core_path)
 
-    def core_seed(self, rows: DataFrame) -> None:
-        """Imports an existing Core table into the warehouse layout, with its partition map."""
-        self.core_write(rows)
-        self.record_partitions(self.core())
+    def core_from(self, rows: DataFrame) -> None:
+        """Reads an existing Core table in place: loads write only the event days they touch."""
+        self.given_core = rows.select(*CORE_COLUMNS)
+        self.record_partitions(self.given_core)
 
     # partition map ------------------------------------------------------------
     def record_partitions(self, written: DataFrame) -> None:

@@ -12,8 +12,11 @@ from strata.streaming import jobs
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = read_table(spark, folder, name).schema
-    return jobs.file_stream(spark, folder, schema, pattern=f"{name}.parquet", max_files_per_trigger=1)
+    """A stream over one table, stored as a file or as a folder of files.
+
+    A stream reads a folder or a pattern, so the path ends in a pattern that only the table's name fits.
+    """
+    return jobs.file_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", read_table(spark, folder, name).schema)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,17 +40,17 @@ def catch_up_landing_stream(spark: SparkSession, folder: str, now: str | dt.date
     """Stages each arriving landing file once and loads its day; one row per file with its outcome."""
     run = new_run_dir(spark, "catch-up")
     wh = Warehouse(spark, f"{run}/warehouse")
-    wh.core_seed(read_table(spark, folder, "core_telemetry"))
+    wh.core_from(read_table(spark, folder, "core_telemetry"))
     jobs.catch_up(_table_stream(spark, folder, "landing_files"), wh, read_table(spark, folder, "device_master"),
                   f"{run}/checkpoint", now)
     return wh.file_log().select("path", "logical_date", "status", "staged_rows")
 
 
 def stream_core_upsert(spark: SparkSession, folder: str, now: str | dt.datetime | None = None) -> DataFrame:
-    """Core after merging every micro-batch of staged rows, later deliveries winning."""
+    """Core after merging every micro-batch of staged rows, later logical dates winning."""
     run = new_run_dir(spark, "core-stream")
     wh = Warehouse(spark, f"{run}/warehouse")
-    wh.core_seed(read_table(spark, folder, "core_telemetry"))
+    wh.core_from(read_table(spark, folder, "core_telemetry"))
     jobs.core_merge(_table_stream(spark, folder, "telemetry_raw"), wh, read_table(spark, folder, "device_master"),
                     f"{run}/checkpoint", now)
     return wh.core()
