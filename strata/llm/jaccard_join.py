@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -46,20 +46,15 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(found).view(np.int64)
 
 
-def _misses(n, percent: int):
-    """How many of n tokens a partner may lack."""
-    return n - (percent * n + 99) // 100
-
-
-def _seen(n: int) -> int:
-    """How many tokens of a set the first filter looks at."""
-    return min(n, max(48, n // 4))
+def _seen(n: int, percent: int) -> int:
+    """How many tokens of a set the first filter looks at: a little over twice as many as a partner may lack."""
+    return min(n, max(48, 9 * (100 - percent) * n // 400))
 
 
 def _needed(n: int, percent: int) -> int:
     """How many of those have to occur in another set, whatever the size of the partner."""
     sizes = (n, (percent * n + 99) // 100, 100 * n // percent)
-    return max(1, min(min(_seen(n), _seen(m)) - (100 - percent) * (n + m) // (100 + percent) for m in sizes) - 1)
+    return max(1, min(min(_seen(n, percent), _seen(m, percent)) - (100 - percent) * (n + m) // (100 + percent) for m in sizes) - 1)
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -68,7 +63,7 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([s.view(np.uint64)[np.argsort(s.view(np.uint64))[: _seen(len(s))]].view(np.int64) if len(s) else s for s in sets], pa.list_(pa.int64())),
+                pa.array([s.view(np.uint64)[np.argsort(s.view(np.uint64))[: _seen(len(s), percent)]].view(np.int64) if len(s) else s for s in sets], pa.list_(pa.int64())),
                 pa.array([_needed(len(s), percent) if len(s) else 0 for s in sets], pa.int64())], names=["id", "n", "same", "first", "needed"])
 
     return docs.mapInArrow(profile, "id long, n long, same binary, first array<long>, needed long")
@@ -178,8 +173,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     classes = written(profiles.where("n > 0 and id is not null").groupBy("same").agg(F.min("id").alias("class")), "join-classes")
     alone = profiles.join(classes, "same").where(F.col("id") == F.col("class")).dropDuplicates(["same"])
     first = alone.select("class", "needed", F.explode("first").alias("token"))
-    common = first.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
-    likely = written(first.join(common, "token").groupBy("class", "needed").agg(F.count("*").alias("found")).where("found >= needed").select(F.col("class").alias("id")), "join-likely")
+    common = first.withColumn("sets", F.count("*").over(Window.partitionBy("token"))).where("sets > 1")
+    likely = written(common.groupBy("class", "needed").agg(F.count("*").alias("found")).where("found >= needed").select(F.col("class").alias("id")), "join-likely")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
