@@ -17,8 +17,8 @@ import functools
 import heapq
 import os
 import re
+import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,46 +33,74 @@ CAPACITY = 2048
 END_ID = 0
 #: Pieces of a length are ranked in so many groups, so that a frequent length is spread over many tasks.
 GROUPS = 1024
-#: Distinct words whose ids a task keeps.
+#: Distinct words whose ids a worker keeps.
 REMEMBERED = 1_000_000
-#: Signs between a letter or digit and a space: the tokenizer splits there too.
-LAST_SIGNS = re.compile(r"(?<=[^\W_])([.,;:!?*%$#&|]+)(?=[ \n]|$)")
+#: Signs after a letter or digit at the end of a word: the tokenizer splits there too.
+LAST_SIGNS = re.compile(r"(?<=[^\W_])[.,;:!?*%$#&|]+$")
+#: Words that the tokenizer neither changes nor splits before it looks for tokens.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+#: The tokenizer writes the bytes from 0x80 to 0xA0, and 0xAD, as characters of its own.
+BYTE_SIGNS = {byte: 0x122 + n for n, byte in enumerate(range(0x80, 0xA1))} | {0xAD: 0x143}
+#: Stands between words that are tokenized together; always one token of its own.
+BETWEEN = "\0"
 
 
 def _words(text: str) -> list[str]:
-    """The text in parts that are tokenized on their own: A-Z in lower case, signs at a word's end taken off."""
+    """The text in parts that are tokenized on their own, A-Z in lower case."""
     if "<|" not in text:  # special tokens stay as they are
         text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-    return LAST_SIGNS.sub(r" \1", text).replace("\n", " ").split(" ")
+    return text.replace("\n", " ").split(" ")
 
 
 class WordIds:
     """Token ids of texts by a lower-case tokenizer that splits words from signs and drops white space.
 
-    Each distinct word is then tokenized once. New words are tokenized together, with a space between,
-    and told apart by where their tokens stand.
+    Each distinct word is tokenized once: plain ones by the tokenizer's model alone, which is
+    several times faster, the others together. Ids are little-endian 32-bit integers.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": ()}
-
-    def _add(self, words: list[str]) -> None:
-        for at in range(0, len(words), 2000):
-            part = words[at : at + 2000]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.cumsum([len(w) + 1 for w in part])
-            of = np.searchsorted(starts, [start for start, _ in found.offsets], side="right")
-            ends, ids = np.searchsorted(of, np.arange(len(part)), side="right").tolist(), found.ids
-            self.known.update(zip(part, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-
-    def __call__(self, texts: list[str]) -> Iterator[list[int]]:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.known = {"": b""}
+        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _plain_ids(self, word: str) -> bytes:
+        found = self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS))
+        return struct.pack(f"<{len(found)}I", *[token.id for token in found])
+
+    def _add(self, words: set[str]) -> None:
+        signed = {word: found.start() for word in words if not word[-1].isalnum() and (found := LAST_SIGNS.search(word))}
+        parts = {part for word, at in signed.items() for part in (word[:at], word[at:])}
+        others = []
+        for word in (words.difference(signed) | parts).difference(self.known):
+            if PLAIN.fullmatch(word):
+                self.known[word] = self._plain_ids(word)
+            else:
+                others.append(word)
+        for at in range(0, len(others), 2000):
+            some = others[at : at + 2000]
+            ids = self._ids(f" {BETWEEN} ".join(some))
+            ends = np.flatnonzero(ids == self.between)
+            if len(ends) == len(some) - 1:
+                data = ids.tobytes()
+                found = [data[a:b] for a, b in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(data)], strict=True)]
+            else:  # a word has that character itself
+                found = [self._ids(word).tobytes() for word in some]
+            self.known.update(zip(some, found, strict=True))
+        self.known.update({word: self.known[word[:at]] + self.known[word[at:]] for word, at in signed.items()})
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text in turn."""
         split = [_words(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {"": ()}
-        self._add(list(set().union(*split).difference(self.known)))
+            self.known = {"": b""}
+        self._add(set().union(*split).difference(self.known))
         for words in split:
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @functools.cache
@@ -94,10 +122,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
                 part = batch.slice(at, 500)
                 rows: list[tuple[int, int, int, int, bytes, int]] = []
                 for k, found in enumerate(ids_of([text or "" for text in part["text"].to_pylist()])):
-                    ids = np.array([*found, END_ID], "<u4")
-                    for start in range(0, len(ids), capacity):
-                        piece = ids[start : start + capacity]
-                        rows.append((k, start // capacity, start, len(piece), piece.tobytes(), turn % GROUPS))
+                    ids = found + END_ID.to_bytes(4, "little")
+                    for start in range(0, len(ids) // 4, capacity):
+                        piece = ids[4 * start : 4 * (start + capacity)]
+                        rows.append((k, start // capacity, start, len(piece) // 4, piece, turn % GROUPS))
                         turn += 1
                 if rows:
                     of, number, start, length, data, turns = zip(*rows, strict=True)
