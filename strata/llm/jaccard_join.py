@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from strata.llm.common import window_hashes, word_hashes, written
+from strata.llm.common import in_slices, window_hashes, word_hashes, written
 from strata.sources.tables import read_table
 
 ORDERS = 3
@@ -59,7 +59,7 @@ def _needed(n: int, percent: int) -> int:
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([
                 batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     likely = written(common.groupBy("class", "needed").agg(F.count("*").alias("found")).where("found >= needed").select(F.col("class").alias("id")), "join-likely")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["id", "n", "tokens"])
 

@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import in_fold
+from strata.llm.common import in_fold, in_slices
 from strata.sources.tables import read_table
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
 #: Characters handled at once when counting, which bounds a task's memory.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 @functools.cache
@@ -65,7 +65,7 @@ def ranked_grams(text: str, size: int = PROFILE_SIZE) -> np.ndarray:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 2500):
         rows = batch.to_pandas()
         for lang, texts in rows.groupby("lang")["text"]:
             codes, counts = _counted("\n".join(texts))

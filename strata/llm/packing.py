@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.common import written
+from strata.llm.common import in_slices, written
 from strata.sources.tables import read_table
 
 CAPACITY = 2048
@@ -34,7 +34,7 @@ END_ID = 0
 #: Pieces of a length are ranked in so many groups, so that a frequent length is spread over many tasks.
 GROUPS = 1024
 #: Distinct words whose ids a worker keeps.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 #: Signs after a letter or digit at the end of a word: the tokenizer splits there too.
 LAST_SIGNS = re.compile(r"(?<=[^\W_])[.,;:!?*%$#&|]+$")
 #: Words that the tokenizer neither changes nor splits before it looks for tokens.
@@ -117,21 +117,19 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, turn = _word_ids(tokenizer), 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows: list[tuple[int, int, int, int, bytes, int]] = []
-                for k, found in enumerate(ids_of([text or "" for text in part["text"].to_pylist()])):
-                    ids = found + END_ID.to_bytes(4, "little")
-                    for start in range(0, len(ids) // 4, capacity):
-                        piece = ids[4 * start : 4 * (start + capacity)]
-                        rows.append((k, start // capacity, start, len(piece) // 4, piece, turn % GROUPS))
-                        turn += 1
-                if rows:
-                    of, number, start, length, data, turns = zip(*rows, strict=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"].take(pa.array(of)), pa.array(number, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(data, pa.binary()), pa.array(turns, pa.int32())],
-                        names=["doc_id", "piece", "start", "length", "ids", "turn"])
+        for part in in_slices(batches, 500):
+            rows: list[tuple[int, int, int, int, bytes, int]] = []
+            for k, found in enumerate(ids_of([text or "" for text in part["text"].to_pylist()])):
+                ids = found + END_ID.to_bytes(4, "little")
+                for start in range(0, len(ids) // 4, capacity):
+                    piece = ids[4 * start : 4 * (start + capacity)]
+                    rows.append((k, start // capacity, start, len(piece) // 4, piece, turn % GROUPS))
+                    turn += 1
+            if rows:
+                of, number, start, length, data, turns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(of)), pa.array(number, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(data, pa.binary()), pa.array(turns, pa.int32())],
+                    names=["doc_id", "piece", "start", "length", "ids", "turn"])
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
