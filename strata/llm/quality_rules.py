@@ -62,7 +62,8 @@ def text_statistics(text: Column | str) -> Column:
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_statistics(t) for t in texts], columns=STATISTICS)
 
-    return measure(text)
+    # Otherwise a filter on the statistics would measure every text a second time.
+    return measure.asNondeterministic()(text)
 
 
 def breaks_limits(s: Column) -> Column:
