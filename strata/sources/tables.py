@@ -102,12 +102,19 @@ def _on_days(days: list) -> Column:
     return F.coalesce(F.to_date("event_timestamp").isin([F.lit(d).cast("date") for d in days]), F.lit(False))
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """True where Spark found no path or no files, as opposed to a table that it could not read."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when Spark can list data at `path`."""
     try:
         spark.read.format("binaryFile").load(path).limit(1)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return False
 
 
@@ -179,7 +186,9 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(path)
         try:
             return self.spark.read.option("mergeSchema", "true").parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     # staging --------------------------------------------------------------
