@@ -9,8 +9,8 @@ over every text; a group is never gathered in one place.
 
 Null and empty texts have all statistics 0 and fail the fixed limits. Groups
 with fewer than `MIN_GROUP` texts are judged with all texts of their language,
-and with all texts where the language has too few; a null language or source
-is a value of its own. Repeated rows count as often as they occur and get
+those of large groups included, and with all texts of the table where the
+language has too few; a null language or source is a value of its own. Repeated rows count as often as they occur and get
 equal verdicts.
 """
 
@@ -108,21 +108,24 @@ def _same(a: DataFrame, b: DataFrame, names: tuple[str, ...]) -> Column:
 
 
 def _pools(rows: DataFrame) -> DataFrame:
-    """For each language and source: the pool it is judged with, itself or a wider one if it is small."""
+    """For each language and source: the pool it is judged with, and all pools in use that its rows count in."""
     groups = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    langs = groups.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("in_lang"))
-    wide = F.when(F.col("n") >= MIN_GROUP, F.struct(F.lit(2).alias("level"), "lang", "source")).when(
-        F.col("in_lang") >= MIN_GROUP, F.struct(F.lit(1).alias("level"), "lang", F.lit(None).cast("string").alias("source"))).otherwise(
-        F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source")))
+    langs = written(groups.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("in_lang"), F.min("n").alias("smallest")), "quality-languages")
+    any_rare = F.lit(not langs.where(F.col("in_lang") < MIN_GROUP).isEmpty())
+    none = F.lit(None).cast("string")
+    own, wider, widest = (F.to_json(F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))) for level, lang, source in (
+        (2, F.col("lang"), F.col("source")), (1, F.col("lang"), none), (0, none, none)))
+    large, common = F.col("n") >= MIN_GROUP, F.col("in_lang") >= MIN_GROUP
     joined = groups.join(langs, groups["lang"].eqNullSafe(langs["of"]))
-    return written(joined.select("lang", "source", F.to_json(wide).alias("pool")), "quality-pools")
+    return written(joined.select("lang", "source", F.when(large, own).when(common, wider).otherwise(widest).alias("pool"), F.array_compact(F.array(
+        F.when(large, own), F.when(common & (F.col("smallest") < MIN_GROUP), wider), F.when(any_rare, widest))).alias("counts_in")), "quality-pools")
 
 
 def robust_fits(rows: DataFrame) -> DataFrame:
     """Centre and inverse covariance per language and source. `rows` has lang, source and the vector x0, x1, ..."""
     x = [c for c in rows.columns if c not in ("lang", "source")]
     pools = _pools(rows)
-    pooled = rows.join(pools, _same(rows, pools, ("lang", "source"))).select("pool", *x)
+    pooled = rows.join(pools.drop("pool"), _same(rows, pools, ("lang", "source"))).select(F.explode("counts_in").alias("pool"), *x)
     middle = [F.percentile_approx(c, 0.5, 1000) for c in x]
     start = pooled.groupBy("pool").agg(F.array(*middle).alias("m"), F.array(*[F.var_pop(c) for c in x]).alias("v"))
     # The first distances use medians and plain variances, without covariances.

@@ -168,6 +168,17 @@ def test_quality_outliers(spark):
     assert found[None].n_words == found[1].n_words == 0 and found[4].n_repeat_words == 120_000 and found[3].n_symbols == 6
 
 
+def test_quality_of_small_groups(spark):
+    """A rare source is judged by its whole language, a rare language by all texts. The texts are made up."""
+    draw = random.Random(9)
+    usual = lambda: " ".join(f"{w}{draw.random()}" for w in draw.choices(["word", "other", "text", "longer", "tree", "sea"], k=80))
+    signs = " ".join(f"{draw.random()}***" for _ in range(80))
+    rows = [*[(i, usual(), "en", "a", None) for i in range(10, 310)], (1, signs, "en", "rare", None), (2, usual(), "en", "rarer", None), (3, signs, None, "a", None), (4, usual(), "fr", None, None)]
+    docs = _docs(spark, rows).select("*", quality_rules.text_statistics("text").alias("statistics"))
+    found = {r.doc_id: r.kept for r in quality_rules.judge(docs).select("doc_id", "quality.kept").collect()}
+    assert sorted(i for i, kept in found.items() if not kept) == [1, 3] and len(found) == len(rows)
+
+
 def test_urls(spark):
     urls = ["HTTP://A.Example.NET/en/x?q=1", "http://b.net", "http://b.net/x", "http://notexample.com/de/1", "no url", None, "http://x.example.com/de/#t"]
     host, path = url_filter.host_and_path(F.col("url"))
