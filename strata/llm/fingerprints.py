@@ -1,7 +1,9 @@
 """Document fingerprints by context-triggered piecewise hashing.
 
 A rolling hash over the last eight bytes decides where a text is cut, so an edit
-moves only the cuts near it. Each chunk gives one character of a signature. A
+moves only the cuts near it. The hash also takes in how often the same eight bytes
+occurred before; otherwise a repetitive text would be cut at every repeat or not at
+all. Each chunk gives one character of a signature. A
 fingerprint holds the block size, the signature at it and the one at twice the
 size. The block size is the smallest power of two that cuts a text at most
 `MOST_CUTS` times.
@@ -35,21 +37,37 @@ def _signature(data: memoryview, cuts: np.ndarray) -> str:
     return "".join([CODES[crc32(data[a:b]) & 63] for a, b in zip(ends, ends[1:])])
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = x * np.uint64(0x9E3779B97F4A7C15)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return x
+
+
+def _rolling(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each place, of the last eight bytes and how often they occurred before; and the places, in another order."""
+    low = np.uint64((1 << 32) - 1)
+    places = np.arange(len(data), dtype=np.uint64)
+    found = np.sort(_mixed(np.ndarray(len(data), "<u8", b"\0" * 7 + data, strides=(1,))) & ~low | places)
+    windows = found >> np.uint64(32)
+    first = np.append(True, windows[1:] != windows[:-1])[: len(data)]
+    before = places - np.maximum.accumulate(np.where(first, places, np.uint64(0)))
+    return _mixed(windows << np.uint64(32) | before), found & low
+
+
 def fingerprint_of(text: str | None) -> str:
     """The fingerprint as block size bits, signature and coarser signature, with colons between."""
     data = (text or "").encode("utf-8", "replace")
-    rolling = np.ndarray(len(data), "<u8", b"\0" * 7 + data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
-    rolling ^= rolling >> np.uint64(32)
-    rolling *= np.uint64(0xD6E8FEB86659FD93)
+    rolling, places = _rolling(data)
     bits = LEAST_BITS
-    cuts = np.flatnonzero(rolling < np.uint64(1 << 64 - bits))
-    rolling = rolling[cuts]
+    keep = rolling < np.uint64(1 << 64 - bits)
+    rolling, cuts = rolling[keep], places[keep].astype(np.int64)
     while len(cuts) > MOST_CUTS:
         bits += 1
         keep = rolling < np.uint64(1 << 64 - bits)
         cuts, rolling = cuts[keep], rolling[keep]
     view = memoryview(data)
-    return f"{bits}:{_signature(view, cuts)}:{_signature(view, cuts[rolling < np.uint64(1 << 63 - bits)])}"
+    return f"{bits}:{_signature(view, np.sort(cuts))}:{_signature(view, np.sort(cuts[rolling < np.uint64(1 << 63 - bits)]))}"
 
 
 def fingerprint(text: Column | str) -> Column:

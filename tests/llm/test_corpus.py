@@ -90,6 +90,17 @@ def test_fingerprints(spark, texts):
     assert near[1] == near[4] == 1 and 0.8 < near[2] < 1 and near[3] == 0
 
 
+def test_fingerprints_of_repetitive_texts(spark, texts):
+    """Half the text counts although few of its windows differ, and other repetitive texts stay unlike."""
+    lines = [f"{t[:40]}\n" * 100 for t in texts if len(t) > 40]
+    rows = [(a, a[: len(a) // 2] + b[: len(b) // 2], b) for a, b in zip(lines, lines[1:])]
+    a, edited, other = (fingerprints.fingerprint(c) for c in ("a", "edited", "other"))
+    found = spark.createDataFrame(rows, "a string, edited string, other string").select(a.alias("a"), edited.alias("e"), other.alias("o")).select(
+        "a", fingerprints.likeness(F.col("a"), F.col("e")).alias("near"), fingerprints.likeness(F.col("a"), F.col("o")).alias("far")).collect()
+    assert len({r.a for r in found}) == len(rows) and all(len(r.a.split(":")[1]) > 16 for r in found)
+    assert all(r.far == 0 for r in found) and all(r.near > 0.25 for r in found)
+
+
 def test_ordinal_regression_orders_grades(spark):
     draw = random.Random(5)
     rows = [(i, " ".join([*draw.choices(["one", "two", "six", "ten"], k=5), ["vile", "dull", "fine"][i % 3]]), i % 3) for i in range(300)]
