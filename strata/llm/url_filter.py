@@ -8,7 +8,9 @@ the labelled URLs of its host's last parts were blocked.
 
 Null URLs and URLs without `://` have an empty host and path and fit no rule.
 Repeated rows get equal verdicts. Where the labelled URLs are missing or all
-alike, the trees are replaced by the share of blocked ones, 0 if there are none.
+alike, the trees are replaced by the share of blocked ones, 0 if there are none;
+where only those that the trees would learn from are alike, by the share of the
+host's last two parts.
 """
 
 from __future__ import annotations
@@ -83,30 +85,35 @@ class UrlModel:
     trees: Transformer | None
 
     def features(self, urls: DataFrame) -> DataFrame:
-        """Adds all features. The table of suffixes has at most two rows for each of MAX_LABELLED URLs, so it is broadcast."""
+        """Adds all features."""
         for n, name in ((1, "last_blocked"), (2, "last_two_blocked")):
             known = self.suffixes.where(F.col("parts") == n).select(F.col("suffix").alias("_suffix"), F.col("blocked").alias(name))
-            urls = urls.join(F.broadcast(known), _last_parts(F.col("host"), n) == F.col("_suffix"), "left").drop("_suffix").fillna(self.overall, [name])
+            urls = urls.join(known, _last_parts(F.col("host"), n) == F.col("_suffix"), "left").drop("_suffix").fillna(self.overall, [name])
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_lexical(urls))
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Adds `blocked`, the probability that a URL is to be blocked. `urls` has url, host and path."""
-        if self.trees is None:
+        if self.suffixes is None:
             return urls.withColumn("blocked", F.lit(self.overall))
+        if self.trees is None:
+            return self.features(urls).select(*urls.columns, F.col("last_two_blocked").alias("blocked"))
         judged = self.trees.transform(self.features(urls))
         return judged.select(*urls.columns, vector_to_array("probability")[1].alias("blocked"))
 
 
 def learn(labelled: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = 20, depth: int = 4) -> UrlModel:
-    """Learns from rows with url, host, path and label, 1 for blocked and 0 for allowed."""
-    bounded = written(labelled.select("url", "host", "path", F.col("label").cast("double").alias("label")).orderBy(F.xxhash64("url"), "url").limit(max_labelled), "url-labelled")
-    overall = bounded.agg(F.avg("label")).first()[0]
+    """Learns from rows with url, host, path and label, 1 for blocked and 0 for allowed: shares from all of them, trees from a bounded number."""
+    labelled = labelled.select("url", "host", "path", F.col("label").cast("double").alias("label"))
+    suffix = F.explode(F.array(*[F.struct(F.lit(n).alias("parts"), _last_parts(F.col("host"), n).alias("suffix")) for n in (1, 2)]))
+    counts = written(labelled.select(suffix.alias("s"), "label").groupBy("s.parts", "s.suffix").agg(F.sum("label").alias("n_blocked"), F.count("label").alias("n")), "url-suffix-counts")
+    overall = counts.where("parts = 1").agg(F.try_divide(F.sum("n_blocked"), F.sum("n"))).first()[0]
     if overall in (None, 0.0, 1.0):
         return UrlModel(overall or 0.0, None, None)
-    suffix = F.explode(F.array(*[F.struct(F.lit(n).alias("parts"), _last_parts(F.col("host"), n).alias("suffix")) for n in (1, 2)]))
-    blocked = (F.sum("label") + PRIOR * overall) / (F.count("*") + PRIOR)
-    suffixes = written(bounded.select(suffix.alias("s"), "label").groupBy("s.parts", "s.suffix").agg(blocked.alias("blocked")), "url-suffixes")
+    suffixes = counts.select("parts", "suffix", ((F.col("n_blocked") + PRIOR * overall) / (F.col("n") + PRIOR)).alias("blocked"))
     model = UrlModel(overall, suffixes, None)
+    bounded = written(labelled.orderBy(F.xxhash64("url"), "url").limit(max_labelled), "url-labelled")
+    if bounded.select("label").distinct().count() < 2:
+        return model
     ready = written(model.features(bounded).select("features", "label"), "url-features")
     return UrlModel(overall, suffixes, GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7).fit(ready))
 

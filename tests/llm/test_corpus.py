@@ -199,3 +199,13 @@ def test_urls(spark):
     train = rows.unionAll(rows).withColumn("label", F.col("host").contains("example").cast("int"))
     assert url_filter.learn(train, trees=2).score(rows).where("blocked between 0 and 1").count() == len(urls)
     assert url_filter.learn(train.limit(0)).score(rows).where("blocked = 0").count() == len(urls)
+
+
+def test_every_labelled_url_counts_for_its_domain(spark):
+    """The shares of domains cover URLs that the trees do not learn from."""
+    rows = [(f"http://d{i}.org/{k}", f"d{i}.org", f"/{k}", i % 2) for i in range(60) for k in range(20)]
+    urls = spark.createDataFrame(rows, "url string, host string, path string, label int")
+    shares = {r.host: r.last_two_blocked for r in url_filter.learn(urls, max_labelled=20, trees=2).features(urls).collect()}
+    assert shares == {f"d{i}.org": pytest.approx((20 * (i % 2) + 2.5) / 25) for i in range(60)}
+    few = url_filter.learn(urls, max_labelled=1)
+    assert few.trees is None and few.score(urls).where("(blocked > 0.5) = (label = 1)").count() == len(rows)
