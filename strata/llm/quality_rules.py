@@ -32,9 +32,12 @@ MIN_GROUP = 200
 #: Share of a group's texts that its centre and spread are taken from.
 CORE_SHARE = 0.75
 STEPS = 3
-#: Added to each statistic's standard deviation, in the order of `_vector`: most texts repeat nothing, yet one
-#: repeated line in a short text is usual.
-LEAST_SPREAD = (0.05, 0.05, 0.2, 0.2)
+#: Added to the standard deviations of word length and symbols.
+LEAST_SPREAD = 0.05
+#: The same for repeated lines and repeated runs in long texts: most texts repeat nothing, but half of a long text is too much.
+REPEAT_SPREAD = 0.13
+#: Words that one repeated run of three brings.
+RUN_WORDS = 6
 #: Squared distance beyond which a text is an outlier: five standard deviations.
 FARTHEST = 25.0
 
@@ -81,23 +84,34 @@ def _vector(s: Column) -> list[Column]:
     ]
 
 
-def _inverted(centre: Column | str, products: Column | str) -> Column:
-    """From means and mean products: a struct of the centre and the inverse covariance."""
+def _repeat_variances(s: Column) -> list[Column]:
+    """What is added to the variances of repeated lines and runs. The root of a share of n things varies by 1 / 4n by chance, so one repeat is usual in a short text."""
+    return [REPEAT_SPREAD**2 + F.coalesce(F.try_divide(F.lit(k / 4), s[n]), F.lit(0.0)) for k, n in ((1, "n_lines"), (RUN_WORDS, "n_words"))]
 
-    @F.pandas_udf("centre array<double>, inverse array<double>")
-    def invert(centres: pd.Series, products: pd.Series) -> pd.DataFrame:
+
+def _fitted(centre: Column | str, products: Column | str) -> Column:
+    """From means and mean products: the centre, the inverse covariance of the first two statistics, and how the two on repeats depend on them and vary besides."""
+
+    @F.pandas_udf("centre array<double>, inverse array<double>, slopes array<double>, rest array<double>")
+    def fit(centres: pd.Series, products: pd.Series) -> pd.DataFrame:
         rows = []
         for m, p in zip(centres, products, strict=True):
             spread = np.asarray(p, float).reshape(len(m), len(m)) - np.outer(m, m)
-            rows.append((m, np.linalg.inv(spread + np.diag(np.square(LEAST_SPREAD))).ravel()))
-        return pd.DataFrame(rows, columns=["centre", "inverse"])
+            inverse = np.linalg.inv(spread[:2, :2] + np.eye(2) * LEAST_SPREAD**2)
+            slopes = spread[2:, :2] @ inverse
+            rows.append((m, inverse.ravel(), slopes.ravel(), (spread[2:, 2:] - slopes @ spread[:2, 2:]).ravel()))
+        return pd.DataFrame(rows, columns=["centre", "inverse", "slopes", "rest"])
 
-    return invert(centre, products)
+    return fit(centre, products)
 
 
-def _distance(x: list[Column], fit: Column) -> Column:
-    off = [v - fit["centre"][i] for i, v in enumerate(x)]
-    return sum((fit["inverse"][i * len(x) + j] * a * b for i, a in enumerate(off) for j, b in enumerate(off)), F.lit(0.0))
+def _distance(x: list[Column], added: list[Column], fit: Column) -> Column:
+    """The squared Mahalanobis distance, with each text's own `added` variances of repeats."""
+    a, b, *repeats = [v - fit["centre"][i] for i, v in enumerate(x)]
+    inverse, slopes, rest = fit["inverse"], fit["slopes"], fit["rest"]
+    c, d = (v - slopes[2 * i] * a - slopes[2 * i + 1] * b for i, v in enumerate(repeats))
+    of_c, both, of_d = rest[0] + added[0], rest[1], rest[3] + added[1]
+    return inverse[0] * a * a + 2 * inverse[1] * a * b + inverse[3] * b * b + (of_d * c * c - 2 * both * c * d + of_c * d * d) / (of_c * of_d - both * both)
 
 
 def _same(a: DataFrame, b: DataFrame, names: tuple[str, ...]) -> Column:
@@ -122,21 +136,21 @@ def _pools(rows: DataFrame) -> DataFrame:
 
 
 def robust_fits(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance per language and source. `rows` has lang, source and the vector x0, x1, ..."""
-    x = [c for c in rows.columns if c not in ("lang", "source")]
+    """Centre and inverse covariance per language and source. `rows` has lang, source, the vector x0 to x3 and the added variances v0 and v1."""
+    x, added = ["x0", "x1", "x2", "x3"], ["v0", "v1"]
     pools = _pools(rows)
-    pooled = rows.join(pools.drop("pool"), _same(rows, pools, ("lang", "source"))).select(F.explode("counts_in").alias("pool"), *x)
+    pooled = rows.join(pools.drop("pool"), _same(rows, pools, ("lang", "source"))).select(F.explode("counts_in").alias("pool"), *x, *added)
     middle = [F.percentile_approx(c, 0.5, 1000) for c in x]
     start = pooled.groupBy("pool").agg(F.array(*middle).alias("m"), F.array(*[F.var_pop(c) for c in x]).alias("v"))
     # The first distances use medians and plain variances, without covariances.
     flat = [F.col("m")[i] * F.col("m")[j] + (F.col("v")[i] if i == j else F.lit(0.0)) for i in range(len(x)) for j in range(len(x))]
-    fits = written(start.select("pool", _inverted("m", F.array(*flat)).alias("fit")), "quality-fit")
+    fits = written(start.select("pool", _fitted("m", F.array(*flat)).alias("fit")), "quality-fit")
     for _ in range(STEPS):
-        near = pooled.join(fits, "pool").withColumn("d", _distance([F.col(c) for c in x], F.col("fit"))).drop("fit")
+        near = pooled.join(fits, "pool").withColumn("d", _distance([F.col(c) for c in x], [F.col(c) for c in added], F.col("fit"))).drop("fit")
         edge = written(near.groupBy("pool").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("edge")), "quality-edge")
         core = near.join(edge, "pool").where(F.col("d") <= F.col("edge")).groupBy("pool").agg(
             F.array(*[F.avg(c) for c in x]).alias("m"), F.array(*[F.avg(F.col(a) * F.col(b)) for a in x for b in x]).alias("p"))
-        fits = written(core.select("pool", _inverted("m", "p").alias("fit")), "quality-fit")
+        fits = written(core.select("pool", _fitted("m", "p").alias("fit")), "quality-fit")
     return written(pools.join(fits, "pool").select("lang", "source", "fit"), "quality-fits")
 
 
@@ -146,11 +160,11 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source", stati
     `measured` has the struct from `text_statistics`. It is read twice, so write it first if that costs less than measuring again.
     """
     s, failed = F.col(f"`{statistics}`"), breaks_limits(F.col(f"`{statistics}`"))
-    vector = [v.alias(f"x{i}") for i, v in enumerate(_vector(s))]
+    vector = [v.alias(f"{name}{i}") for name, values in (("x", _vector(s)), ("v", _repeat_variances(s))) for i, v in enumerate(values)]
     rows = measured.where(~failed).select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"), *vector)
     fits = robust_fits(written(rows, "quality-vectors")).select(F.struct("lang", "source", "fit").alias("_group"))
     own = measured[lang].eqNullSafe(F.col("_group.lang")) & measured[source].eqNullSafe(F.col("_group.source"))
-    distance = F.when(~failed, _distance(_vector(s), F.col("_group.fit")))
+    distance = F.when(~failed, _distance(_vector(s), _repeat_variances(s), F.col("_group.fit")))
     return measured.join(fits, own, "left").select(*[measured[f"`{c}`"] for c in measured.columns], F.struct(
         failed.alias("base_failed"), distance.alias("distance"), (~failed & (F.coalesce(distance, F.lit(0.0)) <= FARTHEST)).alias("kept")).alias("quality"))
 

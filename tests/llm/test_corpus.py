@@ -190,6 +190,17 @@ def test_quality_of_small_groups(spark):
     assert sorted(i for i, kept in found.items() if not kept) == [1, 3] and len(found) == len(rows)
 
 
+def test_quality_of_repeated_lines(spark):
+    """One repeated line is usual in a short text, half of a long one is not. The texts are made up."""
+    draw = random.Random(11)
+    line = lambda: " ".join(f"{w}{draw.random()}" for w in draw.choices(["word", "other", "text", "longer", "tree", "sea"], k=10))
+    page = lambda fresh, repeats: "\n".join([*(line() for _ in range(fresh)), *[line()] * repeats])
+    rows = [*[(i, page(20, 1), "en", "a", None) for i in range(10, 310)], (1, page(220, 180), "en", "a", None), (2, page(6, 2), "en", "a", None)]
+    docs = _docs(spark, rows).select("*", quality_rules.text_statistics("text").alias("statistics"))
+    found = {r.doc_id: r for r in quality_rules.judge(docs).select("doc_id", "quality.*").collect()}
+    assert [i for i, r in found.items() if not r.kept] == [1] and not found[1].base_failed
+
+
 def test_urls(spark):
     urls = ["HTTP://A.Example.NET/en/x?q=1", "http://b.net", "http://b.net/x", "http://notexample.com/de/1", "no url", None, "http://x.example.com/de/#t"]
     host, path = url_filter.host_and_path(F.col("url"))
