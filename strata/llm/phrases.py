@@ -16,6 +16,7 @@ An empty table has no phrases.
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -102,8 +103,10 @@ def _slot(words: list, slots: int):
 def _counted(pages: DataFrame, since: np.ndarray, step: int, shards: int) -> DataFrame:
     """Counts the phrases of some pages whose parts reached the threshold within the last circle."""
 
+    slots, packed = len(since), zlib.compress(since.tobytes(), 1)  # most slots are empty
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = len(since)
+        since = np.frombuffer(zlib.decompress(packed), np.uint8)
         for batch in batches:
             for data, known in zip(batch["ids"], batch["w"]):
                 ids = np.frombuffer(data.as_buffer(), "<i4").astype(np.int64)
