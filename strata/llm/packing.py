@@ -13,6 +13,7 @@ as often as they occur. An empty table gives no sequences.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import re
@@ -32,10 +33,10 @@ CAPACITY = 2048
 END_ID = 0
 #: Pieces of a length are ranked in so many groups, so that a frequent length is spread over many tasks.
 GROUPS = 1024
-#: Distinct words whose ids a task keeps.
-REMEMBERED = 200_000
-#: Signs after a letter or digit at the end of a word: the tokenizer splits there too.
-LAST_SIGNS = re.compile(r"(?<=[^\W_])[.,;:!?*%$#&|]+$")
+#: Words whose ids a worker keeps; when there are more, it goes on with those used since the last time.
+REMEMBERED = 400_000
+#: Signs at the end of a word, after a letter that stays one in lower case or a digit: the tokenizer splits there too.
+LAST_SIGNS = re.compile(r"(?<=[0-9a-zA-ZÀ-ÖØ-öø-ÿ])[.,;:!?*%$#&|]+$")
 #: Words that the tokenizer neither changes nor splits before it looks for tokens.
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 #: The tokenizer writes the bytes from 0x80 to 0xA0, and 0xAD, as characters of its own.
@@ -61,7 +62,7 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known = {"": b""}
+        self.known, self.earlier = {"": b""}, {}
         (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
 
     def _ids(self, text: str) -> np.ndarray:
@@ -72,6 +73,9 @@ class WordIds:
         return struct.pack(f"<{len(found)}I", *[token.id for token in found])
 
     def _add(self, words: set[str]) -> None:
+        again = words.intersection(self.earlier)
+        self.known.update((word, self.earlier[word]) for word in again)
+        words -= again
         signed = {word: found.start() for word in words if not word[-1].isalnum() and (found := LAST_SIGNS.search(word))}
         parts = {part for word, at in signed.items() for part in (word[:at], word[at:])}
         others = []
@@ -96,12 +100,18 @@ class WordIds:
         """The ids of each text in turn."""
         split = [_words(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
+            self.known, self.earlier = {"": b""}, self.known
         self._add(set().union(*split).difference(self.known))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@functools.lru_cache(1)
+def _word_ids(path: str) -> WordIds:
+    """One for all tasks of a worker."""
+    return WordIds(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: doc_id, piece, start in its document, length, and ids as little-endian 32-bit integers.
 
@@ -109,7 +119,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, turn = WordIds(tokenizer), 0
+        ids_of, turn = _word_ids(tokenizer), 0
         for part in in_slices(batches, 500):
             rows: list[tuple[int, int, int, int, bytes, int]] = []
             for k, found in enumerate(ids_of([text or "" for text in part["text"].to_pylist()])):

@@ -65,6 +65,17 @@ def test_packing_round_trip(spark, texts):
     assert used <= math.ceil(total / 256) + 1
 
 
+def test_word_ids_are_the_tokenizers_own(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "REMEMBERED", 500)
+    tokenizer, ids_of, draw = Tokenizer.from_file(path), packing.WordIds(path), random.Random(8)
+    signs = "İIıßẞÉéÑǅΣςσ\u0307\u0301\u00a0\u00ad½²٣漢😀_-'.,;:!?*%$#&|<>0aAzZ  \n\t\0"
+    texts = ["TARİHİ, YENİ! İ, i̇.", *["".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(3000)]]
+    for at in range(0, len(texts), 100):
+        some = texts[at : at + 100]
+        assert list(ids_of(some)) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in some]
+
+
 def test_packing_plan_fills_without_overlap():
     draw = random.Random(1)
     counts = {n: draw.randint(1, 50) for n in draw.sample(range(1, 101), 60)}
