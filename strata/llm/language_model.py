@@ -15,8 +15,10 @@ token is unknown and all scores are those of a uniform guess.
 from __future__ import annotations
 
 import functools
+import itertools
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +27,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from strata.llm.common import in_fold, word_hashes, written
+from strata.llm.common import in_fold, written
 from strata.session import new_run_dir
 from strata.sources.tables import read_table
 
@@ -34,11 +37,31 @@ from strata.sources.tables import read_table
 END = np.int64(-1)
 START_ID = np.int64((1 << 31) - 1)
 #: Texts looked up together.
-TOGETHER = 200
+TOGETHER = 500
+#: Keys in one file, which is what a task holds while it stores them.
+STORED = 1 << 22
 
 
-def tokens(text: bytes | None) -> np.ndarray:
-    return np.append(word_hashes((text or b"").lower()).view(np.int64), END)
+@dataclass
+class Tokens:
+    """The tokens of some texts, as places in `distinct`, the hashes of the words that occur; the end of a text is the first."""
+
+    places: np.ndarray
+    sizes: np.ndarray
+    distinct: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+
+def tokens(texts: list[bytes | None]) -> Tokens:
+    known: defaultdict[bytes, int] = defaultdict(itertools.count(1).__next__)
+    split = [(text or b"").lower().split() for text in texts]
+    sizes = np.array([len(words) + 1 for words in split])
+    places = itertools.chain.from_iterable(itertools.chain(map(known.__getitem__, words), (0,)) for words in split)
+    places = np.fromiter(places, np.int64, sizes.sum())
+    return Tokens(places, sizes, np.append(END, np.fromiter(map(xxh3_64_intdigest, known), np.uint64, len(known)).view(np.int64)))
 
 
 @dataclass(frozen=True)
@@ -67,6 +90,17 @@ class SortedArrays:
         return at[back], values[back]
 
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at positions among all keys, 0 for those below 0."""
+        asked, back = np.unique(places, return_inverse=True)
+        values = np.zeros((len(asked), self.columns))
+        cuts = np.searchsorted(asked, self._starts)
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                values[a:b] = _mapped(self.files[k][2], self.files[k][1], self.columns)[1][asked[a:b] - self._starts[k]]
+        return values[back]
+
+
 @functools.lru_cache(4096)
 def _mapped(path: str, n: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """Maps a file into memory; from a store that cannot be mapped, reads it."""
@@ -82,18 +116,27 @@ def store_sorted(table: DataFrame, label: str) -> SortedArrays:
     folder = new_run_dir(table.sparkSession, label)
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
+    def store(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = pa.Table.from_batches(rows)
+        keys = found[key].to_numpy()
+        files, name = fs.FileSystem.from_uri(folder)
+        files.create_dir(name, recursive=True)
+        name = f"{name}/{uuid.uuid4().hex}"
+        with files.open_output_stream(name) as out:
+            out.write(keys.astype(np.int64).tobytes())
+            out.write(np.column_stack([found[v].to_numpy() for v in values]).astype(np.float32).tobytes())
+        return pa.RecordBatch.from_pydict({"first": [int(keys[0])], "n": [len(keys)], "path": [f"{folder}/{name.rpartition('/')[2]}"]})
+
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [b for b in batches if b.num_rows]
-        if found:
-            rows = pa.Table.from_batches(found)
-            keys = rows[key].to_numpy()
-            store, name = fs.FileSystem.from_uri(folder)
-            store.create_dir(name, recursive=True)
-            name = f"{name}/{uuid.uuid4().hex}"
-            with store.open_output_stream(name) as out:
-                out.write(keys.astype(np.int64).tobytes())
-                out.write(np.column_stack([rows[v].to_numpy() for v in values]).astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_pydict({"first": [int(keys[0])], "n": [len(keys)], "path": [f"{folder}/{name.rpartition('/')[2]}"]})
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+            if sum(b.num_rows for b in held) >= STORED:
+                yield store(held)
+                held = []
+        if held:
+            yield store(held)
 
     parts = table.repartitionByRange(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).sortWithinPartitions(key)
     return SortedArrays(tuple(sorted(tuple(r) for r in parts.mapInArrow(save, "first long, n long, path string").collect())), len(values))
@@ -111,10 +154,10 @@ def _discounts(table: DataFrame, count: str) -> list[float]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    words: SortedArrays  # hash: count
+    words: SortedArrays  # hash: count; a word's id is its place here
+    contexts: SortedArrays  # id: what follows it, with repeats; probability left for pairs not seen; probability by the number of words it follows
     pairs: SortedArrays  # id of the word before << 32 | id: count
-    before: SortedArrays  # id: what follows it, with repeats; probability left for pairs not seen
-    after: SortedArrays  # id: probability by the number of words it follows
+    start: tuple[float, float]  # what the start of a text has in place of the first two of `contexts`
     pair_discounts: list[float]
     unseen: float
     n_tokens: int
@@ -122,32 +165,38 @@ class LanguageModel:
 
     def score(self, texts: list[bytes | None]) -> list[tuple[int, int, float, float]]:
         """For each text: tokens, known tokens, and the log10 probability by single words and by the model."""
-        rows = [tokens(t) for t in texts]
-        sizes = np.array([len(r) for r in rows])
-        starts = np.cumsum(sizes) - sizes
-        ids, counts = self.words.find(np.concatenate(rows))
-        previous = np.roll(ids, 1)
-        previous[starts] = START_ID
-        both = (ids >= 0) & (previous >= 0)
-        _, pair = self.pairs.find(np.where(both, (previous << 32) | ids, -1))
-        _, context = self.before.find(previous)
-        _, alone = self.after.find(ids)
-        alone = np.where(ids >= 0, alone[:, 0], 0) + self.unseen
-        n, seen = pair[:, 0], context[:, 0] > 0
-        kept = np.maximum(n - np.asarray(self.pair_discounts)[np.minimum(n, 3).astype(int)], 0) / np.maximum(context[:, 0], 1)
-        model = np.log10(np.where(seen, kept + context[:, 1] * alone, alone))
-        base = np.log10((counts[:, 0] + 1) / (self.n_tokens + self.n_words + 1))
-        known = np.add.reduceat((counts[:, 0] > 0).astype(np.int64), starts)
-        return list(zip(sizes.tolist(), known.tolist(), np.add.reduceat(base, starts).tolist(), np.add.reduceat(model, starts).tolist(), strict=True))
-
-
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
+        if not texts:
+            return []
+        found = tokens(texts)
+        ids, counts = self.words.find(found.distinct)
+        context, counts = self.contexts.at(ids), counts[:, 0]
+        alone = (context[:, 2] + self.unseen)[found.places]
+        followed, left = (_before(context[:, k][found.places], found.starts, self.start[k]) for k in (0, 1))
+        words = ids[found.places]
+        previous = _before(words, found.starts, START_ID)
+        _, pair = self.pairs.find(np.where((words >= 0) & (previous >= 0), (previous << 32) | words, -1))
+        n = pair[:, 0]
+        kept = np.maximum(n - np.asarray(self.pair_discounts)[np.minimum(n, 3).astype(int)], 0) / np.maximum(followed, 1)
+        model = np.log10(np.where(followed > 0, kept + left * alone, alone))
+        base = np.log10((counts + 1) / (self.n_tokens + self.n_words + 1))[found.places]
+        known = np.add.reduceat((counts > 0).astype(np.int64)[found.places], found.starts)
+        return list(zip(found.sizes.tolist(), known.tolist(), np.add.reduceat(base, found.starts).tolist(), np.add.reduceat(model, found.starts).tolist(), strict=True))
+
+
+def _before(values: np.ndarray, starts: np.ndarray, at_start: float) -> np.ndarray:
+    """Each token's value of the token before it."""
+    values = np.roll(values, 1)
+    values[starts] = at_start
+    return values
+
+
+def _counted(texts: DataFrame, keys_of: Callable[[Tokens], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Sums how often each key occurs; each batch is summed before it is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys, n = np.unique(keys_of([tokens(t) for t in batch["text"].to_pylist()]), return_counts=True)
+                keys, n = keys_of(tokens(batch["text"].to_pylist()))
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
 
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -156,27 +205,31 @@ def _counted(texts: DataFrame, keys_of) -> DataFrame:
 def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Counts all texts of `docs`."""
     texts = docs.select(F.col(text).cast("binary").alias("text"))
-    counted = written(_counted(texts, np.concatenate), "lm-words")
+    counted = written(_counted(texts, lambda found: (found.distinct, np.bincount(found.places, minlength=len(found.distinct)))), "lm-words")
     n_tokens, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    if n_words >= START_ID:
+        raise ValueError(f"{n_words} distinct words are too many to number in 31 bits")
     words = store_sorted(counted, "lm-word-arrays")
 
-    def neighbours(rows: list[np.ndarray]) -> np.ndarray:
-        ids, _ = words.find(np.concatenate(rows))
-        previous = np.roll(ids, 1)
-        previous[np.cumsum([0, *map(len, rows[:-1])])] = START_ID
-        return (previous << 32) | ids
+    def neighbours(found: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        ids = words.find(found.distinct)[0][found.places]
+        return np.unique((_before(ids, found.starts, START_ID) << 32) | ids, return_counts=True)
 
     pairs = written(_counted(texts, neighbours), "lm-pairs")
     off = _discounts(pairs, "n")
     taken = F.element_at(F.array(*map(F.lit, off)), F.least("n", F.lit(3)).cast("int") + 1)
-    before = pairs.groupBy(F.shiftright("key", 32).alias("id")).agg(F.sum("n").alias("total"), F.sum(taken).alias("off"))
+    before = pairs.groupBy(F.shiftright("key", 32).alias("id")).agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left"))
+    before = written(before, "lm-before")
     after = written(pairs.groupBy(F.col("key").bitwiseAND((1 << 32) - 1).alias("id")).agg(F.count("*").alias("n")), "lm-after")
     less = _discounts(after, "n")
     taken_after = F.element_at(F.array(*map(F.lit, less)), F.least("n", F.lit(3)).cast("int") + 1)
     kinds, left = after.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(taken_after), F.lit(0.0))).first()
+    # Every token follows another or the start, so `after` has all ids; nothing follows the end.
+    contexts = after.join(before, "id", "left").select(
+        "id", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("left", F.lit(0.0)).alias("left"), ((F.col("n") - taken_after) / F.lit(max(kinds, 1))).alias("p"))
+    start = before.where(F.col("id") == int(START_ID)).select("total", "left").first()
     return LanguageModel(
-        words, store_sorted(pairs, "lm-pair-arrays"), store_sorted(before.select("id", "total", (F.col("off") / F.col("total")).alias("left")), "lm-before-arrays"),
-        store_sorted(after.select("id", ((F.col("n") - taken_after) / F.lit(max(kinds, 1))).alias("p")), "lm-after-arrays"),
+        words, store_sorted(contexts, "lm-context-arrays"), store_sorted(pairs, "lm-pair-arrays"), tuple(start or (0.0, 0.0)),
         off, (left / kinds if kinds else 1.0) / (n_words + 1), n_tokens, n_words)
 
 

@@ -139,23 +139,43 @@ def test_language_model_probabilities(spark, texts):
     (tokens, known, base, _), *_ = model.score([f"{texts[0]} unheard".encode()])
     assert (tokens, known) == (len(texts[0].split()) + 2, len(texts[0].split()) + 1)
     assert base == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in [*texts[0].encode().split(), b"unheard", None]))
-    # After a known word, all known words, the end and the unknown have about probability 1 together.
-    word = texts[0].split()[0].encode()
-    alone = model.score([word])[0][3]
-    total = sum(10 ** (model.score([word + b" " + w])[0][3] - _end(model, w)) for w in counts if w) + 10**alone
-    start = 10 ** (alone - _end(model, word))
-    assert total / start == pytest.approx(1, abs=0.02)
+    plain = _pair_model([*(r[1] for r in ODD), *texts])
+    asked = [*texts[:20], "", "unheard", texts[3] + " Unheard " + texts[4].upper()]
+    for text, (_, _, _, score) in zip(asked, model.score([t.encode() for t in asked]), strict=True):
+        words = [START, *text.lower().split(), None]
+        assert score == pytest.approx(sum(math.log10(plain(a, b)) for a, b in zip(words, words[1:])), rel=1e-5)
+    # After a known word, all known words, the end and the unknown have probability 1 together.
+    assert sum(plain(texts[0].split()[0], w) for w in [*(w.decode() if w else None for w in counts), "unheard"]) == pytest.approx(1)
     assert language_model.train(_docs(spark, [])).score([None])[0][:2] == (1, 0)
 
 
-def _end(model, word):
-    """log10 probability that a text ends after a known word."""
-    ids, _ = model.words.find(np.append(language_model.word_hashes(word).view(np.int64), language_model.END))
-    _, pair = model.pairs.find(np.array([(ids[0] << 32) | ids[1]]))
-    _, context = model.before.find(ids[:1])
-    _, after = model.after.find(ids[1:])
-    n = pair[0, 0]
-    return math.log10(max(n - model.pair_discounts[min(int(n), 3)], 0) / context[0, 0] + context[0, 1] * (after[0, 0] + model.unseen))
+START = object()
+
+
+def _pair_model(texts):
+    """The probability of a word after another, by interpolated modified Kneser-Ney smoothing, from plain counts."""
+    pairs = Counter(pair for t in texts for words in [[START, *(t or "").lower().split(), None]] for pair in zip(words, words[1:]))
+    follows = Counter(b for _, b in pairs)
+
+    def discounts(counts):
+        n = Counter(counts.values())
+        if not all(n[k] for k in (1, 2, 3, 4)):
+            return [0, 0.5, 0.75, 0.9]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), k - 0.05) for k in (1, 2, 3))]
+
+    off, less, kinds = discounts(pairs), discounts(follows), sum(follows.values())
+    unseen = sum(less[min(n, 3)] for n in follows.values()) / kinds / (len(follows) + 1)
+    total, left = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+        left[a] += off[min(n, 3)]
+
+    def probability(a, b):
+        alone = (follows[b] - less[min(follows[b], 3)]) / kinds + unseen
+        return (pairs[a, b] - off[min(pairs[a, b], 3)] + left[a] * alone) / total[a] if total[a] else alone
+
+    return probability
 
 
 @pytest.mark.parametrize("copies", [3, 90])
