@@ -28,7 +28,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.config import CORE_REQUIRED, DEFAULT, REASON_INVALID, LoadConfig
+from strata.config import (
+    BASE_STAGING_COLUMNS, CORE_REQUIRED, DEFAULT, LINEAGE_COLUMNS, REASON_INVALID, STANDARD_FIELDS, LoadConfig)
 from strata.functions.audit import audit_timestamp, run_instant
 from strata.operators import core as core_ops
 from strata.operators import quality as q
@@ -42,6 +43,7 @@ STATUS_SUCCESS = "SUCCESS"
 STATUS_FAILED_GATE = "FAILED_GATE"
 STATUS_FAILED_INVALID = "FAILED_INVALID"
 STATUS_FAILED_DUPLICATE = "FAILED_DUPLICATE"
+STATUS_FAILED_NO_FILE = "FAILED_NO_FILE"
 STATUS_NO_ROWS = "NO_ROWS"
 
 
@@ -77,6 +79,10 @@ def _day(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def _days_between(start, end) -> list[dt.date]:
+    return [_day(start) + dt.timedelta(days=i) for i in range((_day(end) - _day(start)).days + 1)]
+
+
 def _date_lit(d) -> Column:
     return F.lit(_day(d))
 
@@ -113,12 +119,14 @@ def load_days(
     cfg: LoadConfig = DEFAULT,
     run_id: str | None = None,
     track_changes: bool = False,
+    missing: list | tuple = (),
 ) -> RunResult:
     """Validates and merges the given logical dates of `staged` into the warehouse's Core.
 
     Writes each day's Rejects, applies the gate per day, merges the passing
     days' winners into Core, and appends one run-log row per day (zeros for a
-    day without rows). Returns this run's run-log rows; with track_changes
+    day without rows). Days in `missing` had no input at all and are logged as
+    failed. Returns this run's run-log rows; with track_changes
     also the event dates of every Core row inserted or replaced.
     """
     spark = wh.spark
@@ -127,7 +135,7 @@ def load_days(
     now_col = audit_timestamp(instant)
     days = sorted({_day(d) for d in days})
     in_days = F.col("logical_date").isin([F.lit(d) for d in days])
-    staged = staged.where(in_days)
+    staged = staged.where(in_days).select(*BASE_STAGING_COLUMNS)  # added columns stay in Staging
 
     # The classified rows feed the metrics, the rejects and the winners; keep them
     # for this run instead of classifying three times. Lost blocks are recomputed.
@@ -158,7 +166,7 @@ def load_days(
         for d in days:
             m = per_day.get(d)
             if m is None:
-                status[d] = STATUS_NO_ROWS
+                status[d] = STATUS_FAILED_NO_FILE if d in missing else STATUS_NO_ROWS
             elif m["null_ratio"] > cfg.max_null_ratio:
                 status[d] = STATUS_FAILED_GATE
             elif cfg.on_invalid == "fail" and m["invalid_rows"] > 0:
@@ -246,32 +254,46 @@ def stage_landing_files(
 ) -> DataFrame:
     """Parses landing files and stages every accepted file into its logical date.
 
-    Values bind by header name; new header names become nullable text
-    columns. Returns one row per file: path, logical_date, status, staged_rows.
+    Values bind by header name. Each new header, compared exactly, becomes a
+    nullable text column; the warehouse records which column holds which
+    header. Returns one row per file: path, logical_date, status, staged_rows.
     With keep_other_files, rows already staged for those dates from other
     files are kept (a stream delivers a day's files in several batches).
     """
-    parsed = landing.parse_files(files).checkpoint()
-    verdicts = landing.file_verdicts(parsed).withColumn("logical_date", landing.logical_date_of(F.col("path")))
-    names = sorted(r["name"] for r in landing.header_names(parsed).collect())
-    known = [f.name for f in STAGING_SCHEMA.fields]
-    existing = wh.staging().columns
-    # Staging only grows: its evolved columns, then header names it has not seen yet.
-    evolved = [c for c in existing if c not in known]
-    evolved += schema.new_columns([*known, *evolved], names)
-    columns = [*cfg.standard_fields, *evolved]
-    bound = landing.bind_records(parsed, columns)
+    return stage_parsed_files(wh, landing.parse_files(files).checkpoint(), now, cfg, keep_other_files)
+
+
+def stage_parsed_files(wh: Warehouse, parsed: DataFrame, now: dt.datetime | str | None = None,
+                       cfg: LoadConfig = DEFAULT, keep_other_files: bool = False) -> DataFrame:
+    """The same for files that `landing.parse_files` has read; `parsed` is used several times."""
+    day = landing.logical_date_of(F.col("path"))
+    staged_but_undated = (F.col("status") == landing.STATUS_STAGED) & F.col("logical_date").isNull()
+    verdicts = landing.file_verdicts(parsed).withColumn("logical_date", day).withColumn(
+        "status", F.when(staged_but_undated, F.lit(landing.STATUS_UNDATED)).otherwise(F.col("status")))
+    dated = parsed.where(day.isNotNull())
+
+    # Staging only grows: the columns it has, then those of headers it has not seen yet.
+    headers = wh.staging_headers()
+    added = {landing.staging_column(r["name"]): r["name"] for r in landing.header_names(dated).collect()
+             if r["name"] not in cfg.standard_fields}
+    unseen = {column: added[column] for column in sorted(added) if column not in headers}
+    if unseen:
+        wh.staging_headers_add(unseen)
+    base = [f.name for f in STAGING_SCHEMA.fields]
+    evolved = [c for c in wh.staging().columns if c not in base]
+    columns = [*cfg.standard_fields, *evolved, *schema.new_columns(evolved, [*headers, *unseen])]
+    bound = landing.bind_records(dated, columns, headers | unseen)
     staged = bound.withColumns({
-        "logical_date": landing.logical_date_of(F.col("path")),
+        "logical_date": day,
         "ingestion_ts": audit_timestamp(now),
         "source_file": F.col("path"),
         "source_row": F.col("record"),
     }).select(*columns, "logical_date", "ingestion_ts", "source_file", "source_row")
     days = [r["logical_date"] for r in verdicts.where(F.col("status") == landing.STATUS_STAGED)
-            .select("logical_date").distinct().collect() if r["logical_date"] is not None]
+            .select("logical_date").distinct().collect()]
     if days:
         if keep_other_files:
-            paths = files.select(F.col("path").alias("_p"))
+            paths = landing.file_verdicts(parsed).select(F.col("path").alias("_p"))
             earlier = wh.staging().where(F.col("logical_date").isin([F.lit(d) for d in days]))
             earlier = earlier.join(paths, F.col("source_file") == F.col("_p"), "left_anti")
             staged = earlier.unionByName(staged, allowMissingColumns=True).checkpoint()
@@ -283,6 +305,35 @@ def stage_landing_files(
     )
 
 
+def load_files(wh: Warehouse, files: DataFrame, master: DataFrame, start, end, now: dt.datetime | str | None = None,
+               cfg: LoadConfig = DEFAULT, track_changes: bool = False) -> RunResult:
+    """Loads every date in [start, end] from its landing files into Core, oldest first.
+
+    A date without any file fails and leaves Core as it is, without blocking later dates; when it
+    is the only date asked for, the failure is raised after it is logged. A date whose files hold
+    no rows succeeds. Loading the range again replaces Staging and Rejects and changes only the
+    audit times in Core.
+    """
+    wh.layer_init()
+    instant = run_instant(now)
+    days = _days_between(start, end)
+    run_id = f"files-{uuid.uuid4().hex[:12]}"
+    on_day = landing.logical_date_of(F.col("path")).between(_date_lit(start), _date_lit(end))
+    outcomes = stage_landing_files(wh, files.where(on_day), instant, cfg).checkpoint()
+    wh.file_log_append(outcomes.withColumns({"run_id": F.lit(run_id), "finished_at": audit_timestamp(None)}))
+    rows = {r["logical_date"]: r["n"] for r in outcomes.groupBy("logical_date").agg(F.sum("staged_rows").alias("n")).collect()}
+    for d in days:
+        if not rows.get(d):  # rows of an earlier run must not be loaded again
+            wh.stage_write(wh.spark.createDataFrame([], STAGING_SCHEMA), d)
+    missing = [d for d in days if d not in rows]
+    for d in missing:
+        log.error("no landing file for logical date %s", d)
+    result = load_days(wh, wh.staging(), master, days, instant, cfg, run_id, track_changes, missing)
+    if missing == days and len(days) == 1:
+        raise MissingSourceError(f"no landing file for logical date {days[0]}")
+    return result
+
+
 # -- jobs over a folder of tables ------------------------------------------------------
 
 def _seeded_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
@@ -292,32 +343,33 @@ def _seeded_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse
     return wh
 
 
-def stage_daily_file(spark: SparkSession, folder: str, day: str = "2026-06-16",
+def latest_day_with_rows(files: DataFrame) -> dt.date | None:
+    """The latest logical date whose landing files give rows; dates are tried from the newest on."""
+    dates = files.select(landing.logical_date_of(F.col("path")).alias("d")).where("d is not null").distinct()
+    for d in sorted((r["d"] for r in dates.collect()), reverse=True):
+        found = landing.file_verdicts(landing.parse_files(landing.dated_source(files, d)))
+        if not found.where((F.col("status") == landing.STATUS_STAGED) & (F.col("records") > 0)).isEmpty():
+            return d
+    return None
+
+
+def stage_daily_file(spark: SparkSession, folder: str, day: str | None = None,
                      now: str | dt.datetime | None = None) -> DataFrame:
     """Stages one logical date's landing files into a fresh warehouse; returns the staged rows.
 
-    A day without any landing file is a failed run: it is logged as an error
-    and recorded in the file log with status 'missing', and the day's staging
-    stays empty. `require_day_files` raises instead, for callers that stop.
+    Without a day, the latest date that gives rows is staged. A day without any landing file is
+    an error.
     """
     from strata.session import new_run_dir
     wh = Warehouse(spark, new_run_dir(spark, "stage"))
-    files = landing.dated_source(read_table(spark, folder, "landing_files"), day)
-    if files.isEmpty():
-        log.error("no landing file for logical date %s", day)
-        missing = spark.createDataFrame([(None, _day(day), "missing", 0)],
-                                        "path string, logical_date date, status string, staged_rows bigint")
-        wh.file_log_append(missing.withColumns({"run_id": F.lit(f"stage-{day}"), "finished_at": audit_timestamp(None)}))
-    else:
-        per_file = stage_landing_files(wh, files, now).checkpoint()
-        wh.file_log_append(per_file.withColumns({"run_id": F.lit(f"stage-{day}"), "finished_at": audit_timestamp(None)}))
-        for r in per_file.collect():
-            log.info("staged %s: %s, %d rows", r["path"], r["status"], r["staged_rows"])
-    out = wh.partition_scan(wh.staging(), day)
-    if "firmware" not in out.columns:
-        out = out.withColumn("firmware", F.lit(None).cast("string"))
-    return out.select("device_id", "event_timestamp", "event_date", "event_type", "metric_value", "firmware",
-                      "logical_date", "ingestion_ts", "source_file", "source_row")
+    files = read_table(spark, folder, "landing_files")
+    day = day or latest_day_with_rows(files)
+    per_file = stage_landing_files(wh, require_day_files(files, day), now).checkpoint()
+    wh.file_log_append(per_file.withColumns({"run_id": F.lit(f"stage-{day}"), "finished_at": audit_timestamp(None)}))
+    for r in per_file.collect():
+        log.info("staged %s: %s, %d rows", r["path"], r["status"], r["staged_rows"])
+    out = schema.align_by_name(wh.partition_scan(wh.staging(), day), [*STANDARD_FIELDS, "firmware"] + list(LINEAGE_COLUMNS))
+    return out
 
 
 def require_day_files(files: DataFrame, day) -> DataFrame:
@@ -328,6 +380,41 @@ def require_day_files(files: DataFrame, day) -> DataFrame:
     return chosen
 
 
+def load_files_to_core(spark: SparkSession, folder: str, start: str = "2026-06-01", end: str = "2026-06-30",
+                       now: str | dt.datetime | None = None) -> DataFrame:
+    """The daily load straight from the landing files, for every date of a range; returns Core after."""
+    wh = _seeded_warehouse(spark, folder, "load-files")
+    load_files(wh, read_table(spark, folder, "landing_files"), read_table(spark, folder, "device_master"), start, end, now)
+    return wh.core()
+
+
+def stage_evolving_inbox(spark: SparkSession, folder: str, now: str | dt.datetime | None = None) -> DataFrame:
+    """Stages the whole inbox and returns each added value under the exact header it came with.
+
+    One row per data record and added header of its file: '' for an empty field, NULL for one
+    missing at the end of a short record.
+    """
+    from strata.session import new_run_dir
+    wh = Warehouse(spark, new_run_dir(spark, "evolving"))
+    parsed = landing.parse_files(read_table(spark, folder, "landing_files")).checkpoint()
+    stage_parsed_files(wh, parsed, now)
+    return added_values(wh, parsed)
+
+
+def added_values(wh: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Values of added staging columns, for the headers that each staged file has: path, record, header, value."""
+    headers = wh.staging_headers()
+    names = wh.spark.createDataFrame(sorted(headers.items()), "column_name string, header string")
+    in_file = landing.file_verdicts(parsed).where(F.col("status") == landing.STATUS_STAGED).select(
+        "path", F.explode("header").alias("header")).join(names, "header")
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in headers])
+    staged = wh.staging().select("source_file", "source_row", F.explode(values).alias("v")) if headers else None
+    if staged is None:
+        return wh.spark.createDataFrame([], "path string, record bigint, header string, value string")
+    found = staged.join(in_file, (F.col("source_file") == F.col("path")) & (F.col("v.column_name") == F.col("column_name")))
+    return found.select("path", F.col("source_row").alias("record"), "header", "v.value")
+
+
 def validate_staged_day(spark: SparkSession, folder: str, day: str = "2026-06-20", threshold: float = 0.05,
                         now: str | dt.datetime | None = None) -> DataFrame:
     """Validates one staged day: writes its reject records, logs metrics and the gate decision.
@@ -440,7 +527,7 @@ def backfill(wh: Warehouse, staged: DataFrame, master: DataFrame, start, end, no
     Staging and Rejects are written for every day, failed ones too; a failed
     day does not block later days; each day gets a run-log row.
     """
-    days = [_day(start) + dt.timedelta(days=i) for i in range((_day(end) - _day(start)).days + 1)]
+    days = _days_between(start, end)
     rows = staged.where(F.col("logical_date").between(_date_lit(start), _date_lit(end)))
     stage_rows(wh, rows, days)
     in_range = wh.staging().where(F.col("logical_date").between(_date_lit(start), _date_lit(end)))

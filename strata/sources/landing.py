@@ -24,7 +24,9 @@ from __future__ import annotations
 import sys
 
 import csv
+import hashlib
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,6 +44,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATUS_STAGED = "staged"
 STATUS_EMPTY = "empty"
 STATUS_REFUSED = "refused"
+# A file whose name holds no date belongs to no day, so it is never staged.
+STATUS_UNDATED = "undated"
+
+# Names that an added column may not have: Staging's own, and those of a parsed record.
+TAKEN = (*STANDARD_FIELDS, *LINEAGE_COLUMNS, "path", "record")
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -125,10 +132,25 @@ def field_by_name(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
-def bind_records(parsed: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
-    """Data records of staged files with the given columns bound by header name."""
+def bind_records(parsed: DataFrame, columns: list[str] | tuple[str, ...], headers: dict[str, str] | None = None) -> DataFrame:
+    """Data records of staged files with the given columns bound by header name.
+
+    `headers` names the header of each column that is not called like its header.
+    """
     recs = parsed.where((F.col("record") > 0) & (F.col("status") == STATUS_STAGED))
-    return recs.select("path", "record", *[field_by_name(c).alias(c) for c in columns])
+    return recs.select("path", "record", *[field_by_name((headers or {}).get(c, c)).alias(c) for c in columns])
+
+
+def staging_column(header: str) -> str:
+    """The staging column that holds an added header; every header has a column of its own.
+
+    Tables ignore case and reserve some signs, files do neither. Plain lower-case names stay as
+    they are; all others get a readable form of the name and a part of its hash.
+    """
+    if re.fullmatch(r"[a-z][a-z0-9_]*", header) and header not in TAKEN and not re.search(r"_[0-9a-f]{12}$", header):
+        return header
+    readable = re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")[:40]
+    return f"{readable or 'column'}_{hashlib.sha256(header.encode('utf-8', 'replace')).hexdigest()[:12]}"
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
@@ -150,7 +172,7 @@ def csv_scan(files: DataFrame, extra: tuple[str, ...] = ("firmware",)) -> DataFr
     return bind_records(parse_files(files), [*STANDARD_FIELDS, *extra])
 
 
-def logical_date_of(path: Column, pattern: str = r"telemetry_(\d{4}-\d{2}-\d{2})\.csv$") -> Column:
+def logical_date_of(path: Column, pattern: str = r"telemetry_(\d{4}-\d{2}-\d{2})\.csv\z") -> Column:
     """The date in a daily file's name."""
     return F.regexp_extract(path, pattern, 1).try_cast("date")
 

@@ -9,7 +9,10 @@ Layout under a warehouse root, all Parquet:
   audit/run_log/                          one row per run, appended
   audit/file_log/                         one row per staged landing file
   audit/core_partition_map/               (logical_date, event_day) pairs written to Core
+  audit/staging_headers/                  which staging column holds which added file header
   curated/daily/event_date=E/             reporting mart
+  curated/device_history/                 periods of unchanged name and status per device
+  curated/reading_facts/event_date=E/     readings with their device's state at that time
 
 Core is partitioned by the date of its timestamp because that derives from
 the business key: a key never changes partition, so a merge only reads and
@@ -21,7 +24,6 @@ partition's folder directly, which also clears it when the new set is empty.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.config import BASE_STAGING_COLUMNS, CORE_COLUMNS
+from strata.config import CORE_COLUMNS
 
 STAGING_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
@@ -166,6 +168,7 @@ class Warehouse:
             (self.staging_path, STAGING_SCHEMA, "logical_date"),
             (self.rejects_path, REJECTS_SCHEMA, "logical_date"),
             (self.core_path, CORE_STORED_SCHEMA, "event_day"),
+            (self.master_root, MASTER_VERSIONS_SCHEMA, "v"),
             (self.run_log_path, RUN_LOG_SCHEMA, "run_id"),
         )
         for path, schema, part in tables:
@@ -206,6 +209,18 @@ class Warehouse:
         data = rows.drop("logical_date")
         data.write.mode("overwrite" if mode == "replace" else "append").parquet(target)
 
+    def staging_headers(self) -> dict[str, str]:
+        """Which file header each added staging column holds."""
+        path = f"{self.root}/audit/staging_headers"
+        if not _exists(self.spark, path):
+            return {}
+        rows = self.spark.read.schema("column_name string, header string").parquet(path).distinct().collect()
+        return {r["column_name"]: r["header"] for r in rows}
+
+    def staging_headers_add(self, headers: dict[str, str]) -> None:
+        rows = self.spark.createDataFrame(sorted(headers.items()), "column_name string, header string")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/audit/staging_headers")
+
     # rejects --------------------------------------------------------------
     def rejects(self) -> DataFrame:
         return self._read_or_empty(self.rejects_path, REJECTS_SCHEMA)
@@ -271,7 +286,6 @@ class Warehouse:
     def core_from(self, rows: DataFrame) -> None:
         """Reads an existing Core table in place: loads write only the event days they touch."""
         self.given_core = rows.select(*CORE_COLUMNS)
-        self.record_partitions(self.given_core)
 
     # partition map ------------------------------------------------------------
     def record_partitions(self, written: DataFrame) -> None:
@@ -294,14 +308,19 @@ class Warehouse:
         return sorted(r["event_day"] for r in found)
 
     def core_rows_carrying(self, days: list) -> dict:
-        """Core rows per logical date, for the given dates, reading only the partitions that
-        can hold them."""
+        """Core rows per logical date, for the given dates.
+
+        Of the partitions that loads have written, only those that can hold such rows are read; in
+        a Core table that was given, the dates are filtered by the scan itself.
+        """
+        carries = F.col("logical_date").isin([F.lit(d) for d in days])
         parts = self.partitions_of(days)
-        core = self.core() if parts is None else self.core_partitions(parts) if parts else None
-        if core is None:
-            return {}
-        rows = core.where(F.col("logical_date").isin([F.lit(d) for d in days])).groupBy("logical_date").count().collect()
-        return {r["logical_date"]: r["count"] for r in rows}
+        stored = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
+        rows = stored if parts is None else stored.where(F.col("event_day").isin([F.lit(d) for d in parts]))
+        rows = rows.where(carries).select("logical_date")
+        if self.given_core is not None:
+            rows = rows.unionByName(self.given_core.where(carries & ~_on_days(self._written_days(stored))).select("logical_date"))
+        return {r["logical_date"]: r["count"] for r in rows.groupBy("logical_date").count().collect()}
 
     # master -----------------------------------------------------------------
     def master(self) -> DataFrame:
@@ -361,6 +380,20 @@ class Warehouse:
     def curated(self) -> DataFrame:
         return self.spark.read.parquet(self.curated_path)
 
+    def device_history(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/curated/device_history")
+
+    def device_history_write(self, periods: DataFrame) -> None:
+        periods.write.mode("overwrite").parquet(f"{self.root}/curated/device_history")
+
+    def facts(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/curated/reading_facts")
+
+    def facts_write(self, facts: DataFrame) -> None:
+        """Rewrites the event-date partitions present in `facts`."""
+        _balanced(facts, "event_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(f"{self.root}/curated/reading_facts")
+
     def curated_clear(self, event_date) -> None:
         """Empties one event-date partition of the mart."""
         mart = self.curated()
@@ -382,14 +415,3 @@ def _balanced(df: DataFrame, column: str) -> DataFrame:
     whole day of a large table and small days do not become many tiny files.
     """
     return df.hint("rebalance", column)
-
-
-def staging_columns(df: DataFrame) -> list[str]:
-    """The staged columns of a frame: the base ones, then any evolved ones in their order."""
-    extra = [c for c in df.columns if c not in BASE_STAGING_COLUMNS]
-    return [*BASE_STAGING_COLUMNS, *extra]
-
-
-def local_path(path: str) -> str:
-    """The local file-system path of a `file:` URI (for messages only)."""
-    return path[len("file:"):] if path.startswith("file:") else os.fspath(path)

@@ -104,7 +104,8 @@ def catch_up(files: DataFrame, wh: Warehouse, master: DataFrame, checkpoint: str
     `spark.readStream.format("binaryFile")` over an inbox). One run uses one
     audit instant for every row it writes. Per-file outcomes go to the
     warehouse's file log under the batch's run id, so a replayed batch
-    replaces its own record instead of adding a second one.
+    replaces its own record instead of adding a second one. A file without a
+    date in its name is logged as undated and belongs to no day.
     """
     from strata.plans.pipeline import load_days, stage_landing_files
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from strata.plans import core_reports, landing_reports, master_reports, pipeline, scheduler_reports, staging_reports
+from strata.plans import core_reports, device_history, landing_reports, master_reports, pipeline, scheduler_reports, staging_reports
 from strata.streaming import queries as streaming
 
-MODULES = (staging_reports, core_reports, scheduler_reports, master_reports, landing_reports, pipeline, streaming)
+MODULES = (device_history, staging_reports, core_reports, scheduler_reports, master_reports, landing_reports, pipeline, streaming)
 
 
 def job(name: str):

@@ -105,3 +105,24 @@ def test_reading_an_inbox_folder(spark, tmp_path):
     rows = landing.csv_scan(files).collect()
     assert len(rows) == 7
     assert {r["path"].rsplit("/", 2)[-2] for r in rows} == {"gw0001", "gw0002", "gw0003"}
+
+
+def test_odd_headers_and_undated_files(spark, warehouse):
+    """Made-up headers that a table cannot hold as they are: each keeps its own values, in any order of arrival."""
+    from strata.plans.pipeline import added_values, stage_parsed_files
+    names = ["firmware", "Firmware", "fw.version", "fw`x`", "", "é", "é", "path", "logical date"]
+    files = {f"inbox/gw{i:04}/telemetry_2026-06-{15 + i % 2}.csv": f'device_id,"{n}",rssi\nD{i},{i},\nD{i}\n'.encode() for i, n in enumerate(names)}
+    files |= {"inbox/gw1/telemetry_latest.csv": b"device_id,other\nA,1\n", "inbox/gw1/telemetry_2026-02-30.csv": b"device_id\nA\n"}
+    got = set()
+    for some in (dict(list(files.items())[:3]), dict(list(files.items())[3:])):
+        parsed = landing.parse_files(files_df(spark, some)).checkpoint()
+        outcomes = {r["path"]: (r["status"], r["staged_rows"]) for r in stage_parsed_files(warehouse, parsed, T0, keep_other_files=True).collect()}
+        got |= {tuple(r) for r in added_values(warehouse, parsed).collect()}
+    assert outcomes["inbox/gw1/telemetry_latest.csv"] == outcomes["inbox/gw1/telemetry_2026-02-30.csv"] == ("undated", 0)
+    want = set()
+    for i, n in enumerate(names):
+        path = f"inbox/gw{i:04}/telemetry_2026-06-{15 + i % 2}.csv"
+        want |= {(path, 1, n, str(i)), (path, 2, n, None), (path, 1, "rssi", ""), (path, 2, "rssi", None)}
+    assert got == want
+    assert warehouse.staging().count() == 2 * len(names)
+    assert {h for h in warehouse.staging_headers().values()} == {*names, "rssi"}

@@ -11,7 +11,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from compare import diff, duck, duck_rows, spark_rows
 from jobs import job
+from strata.plans.reference_sql import AUDIT_COLUMNS, reference_sql
 
 LINEAGE = {"logical_date", "ingestion_ts", "source_file", "source_row"}
 FIELDS = ("device_id", "event_timestamp", "event_date", "event_type", "metric_value", "firmware")
@@ -96,3 +98,61 @@ def test_dated_source_lookup(spark, data_dir, scale):
             want.add((c, day, path, status))
     got = {(r["collector"], r["logical_date"], r["path"], r["status"]) for r in job("dated_source_lookup")(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_stage_evolving_inbox(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    want = {(path, i, h, values[k] if k < len(values) else None)
+            for path, (status, header, data) in expected(folder).items() if status == "staged"
+            for i, values in enumerate(data, start=1) for k, h in enumerate(header) if h not in FIELDS[:5]}
+    got = [tuple(r) for r in job("stage_evolving_inbox")(spark, folder).select("path", "record", "header", "value").collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
+def _rows_of(folder, day):
+    for path, (status, header, data) in expected(folder).items():
+        if status == "staged" and path.endswith(f"telemetry_{day}.csv"):
+            for i, values in enumerate(data, start=1):
+                bound = {h: (values[k] if k < len(values) else None) for k, h in enumerate(header)}
+                yield (*[bound.get(f) for f in FIELDS], dt.date.fromisoformat(str(day)), path, i)
+
+
+def test_stage_daily_file(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    columns = [*FIELDS, "logical_date", "source_file", "source_row"]
+    days = sorted({re.search(r"(\d{4}-\d{2}-\d{2})\.csv$", p).group(1) for p, (s, _, d) in expected(folder).items() if s == "staged" and d})
+    for day in (None, days[0]):
+        got = [tuple(r) for r in job("stage_daily_file")(spark, folder, day).select(*columns).collect()]
+        assert sorted(map(str, got)) == sorted(map(str, _rows_of(folder, day or days[-1]))) and got
+    with pytest.raises(FileNotFoundError):
+        job("stage_daily_file")(spark, folder, "2020-01-01")
+
+
+def test_load_files_to_core(spark, data_dir, warehouse):
+    """Core after the load equals the backfill's reference SQL over the same files read with Python."""
+    from strata.plans.pipeline import load_files
+    from strata.sources.tables import read_table
+    folder = os.path.join(data_dir, "sf0.01")
+    days = [dt.date(2026, 6, 1) + dt.timedelta(days=k) for k in range(30)]
+    rows = [r for d in days for r in _rows_of(folder, d)]
+    con = duck(folder)
+    con.execute("DROP VIEW telemetry_raw")
+    con.execute("CREATE TABLE telemetry_raw (device_id text, event_timestamp text, event_date text, event_type text, metric_value text, "
+                "firmware text, logical_date date, source_file text, source_row bigint, ingestion_ts timestamp)")
+    con.executemany("INSERT INTO telemetry_raw VALUES (?, ?, ?, ?, ?, ?, ?, ?, ?, NULL)", rows)
+    con.execute("UPDATE telemetry_raw SET ingestion_ts = TIMESTAMP '2026-07-01 00:00:00'")
+    tables = {t: read_table(spark, folder, t) for t in ("core_telemetry", "landing_files", "device_master")}
+    warehouse.core_from(tables["core_telemetry"])
+    for _ in range(2):  # loading again changes nothing
+        result = load_files(warehouse, tables["landing_files"], tables["device_master"], days[0], days[-1])
+        cols, got = spark_rows(warehouse.core(), AUDIT_COLUMNS)
+        want = duck_rows(con, reference_sql()["backfill_date_range"], cols)
+        assert got == want, diff(got, want)
+    status = {r["logical_date"]: r["status"] for r in result.summary.collect()}
+    with_files = {p[-14:-4] for p in expected(folder)}
+    assert {d for d, s in status.items() if s == "FAILED_NO_FILE"} == {d for d in days if str(d) not in with_files} and len(status) == 30
+    with pytest.raises(FileNotFoundError):
+        load_files(warehouse, tables["landing_files"], tables["device_master"], "2020-01-01", "2020-01-01")
+    assert warehouse.run_log().where("logical_date = date'2020-01-01'").select("status").collect() == [("FAILED_NO_FILE",)]
+    assert warehouse.layer_init().master().count() == 0
