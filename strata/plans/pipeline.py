@@ -87,7 +87,7 @@ def _date_lit(d) -> Column:
     return F.lit(_day(d))
 
 
-def _rule_and_invalid_rejects(typed: DataFrame, now: Column, cfg: LoadConfig) -> DataFrame:
+def reject_rows(typed: DataFrame, now: Column, cfg: LoadConfig) -> DataFrame:
     """Reject records of the days in `typed`: broken rules, plus unparseable loadable rows
     when the config routes them to Rejects."""
     recs = q.reject_records(typed)
@@ -100,7 +100,7 @@ def _rule_and_invalid_rejects(typed: DataFrame, now: Column, cfg: LoadConfig) ->
     return out
 
 
-def _write_rejects(wh: Warehouse, records: DataFrame, days: list[dt.date], days_with_records: set) -> None:
+def write_rejects(wh: Warehouse, records: DataFrame, days: list[dt.date], days_with_records: set) -> None:
     wh.rejects_write_days(records)
     # Dynamic overwrite leaves a partition alone when the new set has no rows
     # for it, and stale rejects would then block corrected rows: clear them.
@@ -110,6 +110,35 @@ def _write_rejects(wh: Warehouse, records: DataFrame, days: list[dt.date], days_
             wh.reject_write(empty, d)
 
 
+def merge_winners(wh: Warehouse, winners: DataFrame, cfg: LoadConfig = DEFAULT, track_changes: bool = False) -> list:
+    """Merges one row per key into Core, rewriting only the event days they touch.
+
+    `winners` is read several times, so pass it persisted or stored. With track_changes, returns
+    the event dates of every Core row inserted or replaced.
+    """
+    # One pass over the winners: NULLs in required columns, touched Core partitions,
+    # and the event dates they carry (both sets are bounded by the calendar).
+    probe = winners.agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_REQUIRED],
+        F.collect_set(F.to_date("event_timestamp")).alias("_days"),
+        F.collect_set("event_date").alias("_dates"),
+    ).first()
+    nulls = [c for c in CORE_REQUIRED if probe[c]]
+    if nulls:
+        raise LoadFailed(f"Core would receive NULL in {nulls}")
+    touched, changed = sorted(probe["_days"]), []
+    if touched:
+        old = wh.core_partitions(touched)
+        if track_changes:
+            replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
+            changed = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
+        # Record the partitions first: if the write then fails, the map lists a
+        # partition too many, which only widens a later count's scan.
+        wh.record_partitions(winners)
+        wh.core_write(core_ops.upsert(old, winners, cfg.core_key))
+    return changed
+
+
 def load_days(
     wh: Warehouse,
     staged: DataFrame,
@@ -149,10 +178,10 @@ def load_days(
         steps.done("metrics")
 
         # Rejects are written for every day, failing ones included.
-        records = _rule_and_invalid_rejects(typed, now_col, cfg)
+        records = reject_rows(typed, now_col, cfg)
         with_records = {d for d, m in per_day.items() if m["rejected_rows"] > 0
                         or (cfg.on_invalid == "reject" and m["invalid_rows"] > 0)}
-        _write_rejects(wh, records, days, with_records)
+        write_rejects(wh, records, days, with_records)
         steps.done("rejects")
 
         valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
@@ -181,7 +210,6 @@ def load_days(
         steps.done("duplicate check and before counts")
         loaded: dict[dt.date, int] = {}
         changed_dates: list = []
-        touched: list = []
         if passing:
             chosen = valid.where(F.col("logical_date").isin([F.lit(d) for d in passing]))
             loaded = {r["logical_date"]: r["count"] for r in chosen.select(
@@ -189,28 +217,7 @@ def load_days(
             steps.done("loaded keys")
             winners = core_ops.core_projection(core_ops.dedup_latest(chosen, cfg), now_col).persist(
                 StorageLevel.MEMORY_AND_DISK)
-            # One pass over the winners: NULLs in required columns, touched Core partitions,
-            # and the event dates they carry (both sets are bounded by the calendar).
-            probe = winners.agg(
-                *[F.count_if(F.col(c).isNull()).alias(c) for c in CORE_REQUIRED],
-                F.collect_set(F.to_date("event_timestamp")).alias("_days"),
-                F.collect_set("event_date").alias("_dates"),
-            ).first()
-            nulls = [c for c in CORE_REQUIRED if probe[c]]
-            if nulls:
-                raise LoadFailed(f"Core would receive NULL in {nulls}")
-            touched = sorted(probe["_days"])
-            steps.done("winners and checks")
-        if passing and touched:
-            old = wh.core_partitions(touched)
-            if track_changes:
-                replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
-                changed_dates = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
-            # Record the partitions first: if the write then fails, the map lists a
-            # partition too many, which only widens a later count's scan.
-            wh.record_partitions(winners)
-            merged = core_ops.upsert(old, winners, cfg.core_key)
-            wh.core_write(merged)
+            changed_dates = merge_winners(wh, winners, cfg, track_changes)
             steps.done("core write")
         after_counts = wh.core_rows_carrying(days)
 
@@ -551,11 +558,12 @@ def backfill_core(core: DataFrame, staged: DataFrame, master: DataFrame, start,
     delivery per typed key wins, a conflict moves the row to the new date.
     """
     rows = staged.where(F.col("logical_date").between(_date_lit(start), _date_lit(end)))
+    # The gate needs only blank fields, so it does not wait for the joins with the master and the rejected keys.
+    blank = rows.groupBy("logical_date").agg(F.count_if(q.critical_null(cfg)).alias("null_rows"), F.count(F.lit(1)).alias("rows"))
+    gate = blank.where(q.gate_passed(q.null_ratio(F.col("null_rows"), F.col("rows")), cfg.max_null_ratio)).select("logical_date")
     typed = core_ops.add_typed(q.classify(rows, master, cfg), cfg)
-    gate = q.day_metrics(typed).where(q.gate_passed(F.col("null_ratio"), cfg.max_null_ratio)).select("logical_date")
     valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid")).join(F.broadcast(gate), "logical_date", "left_semi")
-    winners = core_ops.core_projection(core_ops.dedup_latest(valid, cfg), now)
-    return core_ops.upsert(core, winners, cfg.core_key)
+    return core_ops.upsert(core, core_ops.core_projection(core_ops.dedup_latest(valid, cfg), now), cfg.core_key)
 
 
 def core_merge_counts(spark: SparkSession, folder: str, start: str = "2026-06-01", end: str = "2026-06-30",
