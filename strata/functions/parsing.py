@@ -62,6 +62,16 @@ def parse_metric(c: str | Column, type_name: str = "decimal(38,9)") -> Column:
     return F.regexp_extract(_col(c), METRIC_SHAPE, 1).try_cast(type_name)
 
 
+def parse_added(c: str | Column, type_name: str) -> Column:
+    """An added column as Core takes it: text as it is, whole numbers from digits with an optional sign.
+
+    Other text and numbers out of range become NULL, which never keeps a reading out of Core.
+    """
+    if type_name == "string":
+        return _col(c)
+    return F.regexp_extract(_col(c), r"^ *([+-]?[0-9]+) *\z", 1).try_cast(type_name)
+
+
 def metric_is_empty(c: str | Column) -> Column:
     """NULL, '' or only spaces: a reading without a value."""
     c = _col(c)

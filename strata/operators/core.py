@@ -12,11 +12,13 @@ cold one; no window sort is needed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.config import CORE_COLUMNS, CORE_REQUIRED, DEFAULT, LoadConfig
-from strata.functions.parsing import metric_is_empty, parse_date, parse_metric, parse_timestamp
+from strata.config import CORE_REQUIRED, DEFAULT, LoadConfig
+from strata.functions.parsing import metric_is_empty, parse_added, parse_date, parse_metric, parse_timestamp
 from strata.operators.quality import classify
 
 TYPED = {"event_timestamp": "ts_typed", "event_date": "date_typed", "metric_value": "metric_typed"}
@@ -57,9 +59,11 @@ def _order_struct(extra: tuple[str, ...] = ()) -> Column:
     return F.struct(*[F.col(c) for c in DELIVERY_ORDER], *[F.col(c) for c in extra])
 
 
-def dedup_latest(typed: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
+def dedup_latest(typed: DataFrame, cfg: LoadConfig = DEFAULT, added: dict[str, str] | None = None) -> DataFrame:
     """One row per typed key: the latest delivery wins.
 
+    `added` names further staged columns that the winner keeps, with their types.
+
     Output columns: the key (device_id, event_timestamp as timestamp_ntz,
     event_type), typed event_date and metric_value, and the winner's
     logical_date, ingestion_ts, source_file and source_row. Fully identical
@@ -74,6 +78,7 @@ def dedup_latest(typed: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
             _order_struct(tie_breaks).alias("o"),
             F.col("date_typed").alias("event_date"),
             F.col("metric_typed").alias("metric_value"),
+            *[parse_added(c, kind).alias(c) for c, kind in (added or {}).items()],
         ).alias("_d"),
     )
     best = keyed.groupBy("device_id", "_ts", "event_type").agg(F.max("_d").alias("w"))
@@ -87,16 +92,18 @@ def dedup_latest(typed: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
         F.col("w.o.ingestion_ts").alias("ingestion_ts"),
         F.col("w.o.source_file").alias("source_file"),
         F.col("w.o.source_row").alias("source_row"),
+        *[F.col(f"w.{c}").alias(c) for c in added or {}],
     )
 
 
-def core_projection(winners: DataFrame, now: Column, logical_date: Column | None = None) -> DataFrame:
+def core_projection(winners: DataFrame, now: Column, added: Iterable[str] = ()) -> DataFrame:
     """Core's columns from deduplicated rows: typed values, load date, updated_at = now."""
     return winners.select(
         "device_id", "event_timestamp", "event_date", "event_type",
         F.col("metric_value"),
-        (logical_date if logical_date is not None else F.col("logical_date")).alias("logical_date"),
+        "logical_date",
         now.alias("updated_at"),
+        *added,
     )
 
 
@@ -105,7 +112,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: tuple[str, ...] = ("device_
     nothing is deleted. Every non-key column is replaced, NULL included.
     """
     kept = target.join(batch.select(*key), list(key), "left_anti")
-    return kept.select(*CORE_COLUMNS).unionByName(batch.select(*CORE_COLUMNS))
+    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
 
 
 def core_winners(staged: DataFrame, master: DataFrame, now: Column, cfg: LoadConfig = DEFAULT) -> DataFrame:

@@ -39,6 +39,11 @@ from strata.sources.tables import REJECTS_SCHEMA, RUN_LOG_SCHEMA, STAGING_SCHEMA
 
 log = logging.getLogger(__name__)
 
+# The scheduler's task that reads a date's landing files.
+TASK_STAGES_FILES = "extract_csv_to_stage"
+# Added staging columns that Core may take over, with their types there.
+PROMOTED = {"firmware": "string", "rssi": "bigint"}
+
 STATUS_SUCCESS = "SUCCESS"
 STATUS_FAILED_GATE = "FAILED_GATE"
 STATUS_FAILED_INVALID = "FAILED_INVALID"
@@ -164,7 +169,8 @@ def load_days(
     now_col = audit_timestamp(instant)
     days = sorted({_day(d) for d in days})
     in_days = F.col("logical_date").isin([F.lit(d) for d in days])
-    staged = staged.where(in_days).select(*BASE_STAGING_COLUMNS)  # added columns stay in Staging
+    # Other added columns stay in Staging.
+    staged = schema.align_by_name(staged.where(in_days), [*BASE_STAGING_COLUMNS, *wh.promoted])
 
     # The classified rows feed the metrics, the rejects and the winners; keep them
     # for this run instead of classifying three times. Lost blocks are recomputed.
@@ -215,7 +221,7 @@ def load_days(
             loaded = {r["logical_date"]: r["count"] for r in chosen.select(
                 "logical_date", "device_id", "ts_typed", "event_type").distinct().groupBy("logical_date").count().collect()}
             steps.done("loaded keys")
-            winners = core_ops.core_projection(core_ops.dedup_latest(chosen, cfg), now_col).persist(
+            winners = core_ops.core_projection(core_ops.dedup_latest(chosen, cfg, wh.promoted), now_col, wh.promoted).persist(
                 StorageLevel.MEMORY_AND_DISK)
             changed_dates = merge_winners(wh, winners, cfg, track_changes)
             steps.done("core write")
@@ -312,21 +318,21 @@ def stage_parsed_files(wh: Warehouse, parsed: DataFrame, now: dt.datetime | str
     )
 
 
-def load_files(wh: Warehouse, files: DataFrame, master: DataFrame, start, end, now: dt.datetime | str | None = None,
+def load_files(wh: Warehouse, files: DataFrame, master: DataFrame, days: list, now: dt.datetime | str | None = None,
                cfg: LoadConfig = DEFAULT, track_changes: bool = False) -> RunResult:
-    """Loads every date in [start, end] from its landing files into Core, oldest first.
+    """Loads the given dates from their landing files into Core, oldest first.
 
     A date without any file fails and leaves Core as it is, without blocking later dates; when it
     is the only date asked for, the failure is raised after it is logged. A date whose files hold
-    no rows succeeds. Loading the range again replaces Staging and Rejects and changes only the
-    audit times in Core.
+    no rows succeeds. Loading a date again replaces its Staging and Rejects, and changes only the
+    audit times in Core unless its files have changed.
     """
     wh.layer_init()
     instant = run_instant(now)
-    days = _days_between(start, end)
+    days = sorted({_day(d) for d in days})
     run_id = f"files-{uuid.uuid4().hex[:12]}"
-    on_day = landing.logical_date_of(F.col("path")).between(_date_lit(start), _date_lit(end))
-    outcomes = stage_landing_files(wh, files.where(on_day), instant, cfg).checkpoint()
+    asked = landing.logical_date_of(F.col("path")).isin([F.lit(d) for d in days])
+    outcomes = stage_landing_files(wh, files.where(asked), instant, cfg).checkpoint()
     wh.file_log_append(outcomes.withColumns({"run_id": F.lit(run_id), "finished_at": audit_timestamp(None)}))
     rows = {r["logical_date"]: r["n"] for r in outcomes.groupBy("logical_date").agg(F.sum("staged_rows").alias("n")).collect()}
     for d in days:
@@ -341,6 +347,32 @@ def load_files(wh: Warehouse, files: DataFrame, master: DataFrame, start, end, n
     return result
 
 
+def missed_files(files: DataFrame, task_runs: DataFrame, start, end) -> DataFrame:
+    """Landing files of [start, end] that no run picked up: path, logical_date, modificationTime, last_read_at.
+
+    A file is missed when it arrived after the last successful staging of its date began, or when
+    there was none.
+    """
+    reads = task_runs.where((F.col("task_id") == TASK_STAGES_FILES) & (F.col("state") == "success")).groupBy(
+        "logical_date").agg(F.max("started_at").alias("last_read_at"))
+    dated = files.select("path", landing.logical_date_of(F.col("path")).alias("logical_date"), "modificationTime")
+    found = dated.where(F.col("logical_date").between(_date_lit(start), _date_lit(end))).join(reads, "logical_date", "left")
+    return found.where(F.col("last_read_at").isNull() | (F.col("modificationTime") > F.col("last_read_at")))
+
+
+def load_missed(wh: Warehouse, files: DataFrame, missed: DataFrame, master: DataFrame,
+                now: dt.datetime | str | None = None, cfg: LoadConfig = DEFAULT) -> None:
+    """Runs every date with a missed file again, oldest first, with all its files; the last run wins."""
+    found = missed.groupBy("logical_date").agg(F.count(F.lit(1)).alias("files")).collect()
+    for r in found:
+        log.info("logical date %s missed %d files", r["logical_date"], r["files"])
+    if found:
+        try:
+            load_files(wh, files, master, [r["logical_date"] for r in found], now, cfg)
+        except MissingSourceError:  # its files left the inbox since; the run is logged as failed
+            pass
+
+
 # -- jobs over a folder of tables ------------------------------------------------------
 
 def _seeded_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
@@ -391,7 +423,28 @@ def load_files_to_core(spark: SparkSession, folder: str, start: str = "2026-06-0
                        now: str | dt.datetime | None = None) -> DataFrame:
     """The daily load straight from the landing files, for every date of a range; returns Core after."""
     wh = _seeded_warehouse(spark, folder, "load-files")
-    load_files(wh, read_table(spark, folder, "landing_files"), read_table(spark, folder, "device_master"), start, end, now)
+    load_files(wh, read_table(spark, folder, "landing_files"), read_table(spark, folder, "device_master"), _days_between(start, end), now)
+    return wh.core()
+
+
+def load_missed_files(spark: SparkSession, folder: str, start: str = "2026-06-01", end: str = "2026-06-30",
+                      now: str | dt.datetime | None = None) -> DataFrame:
+    """Loads the files that arrived in time, then runs the dates with missed files again; returns Core after."""
+    wh = _seeded_warehouse(spark, folder, "missed-files")
+    files, master = read_table(spark, folder, "landing_files"), read_table(spark, folder, "device_master")
+    missed = missed_files(files, read_table(spark, folder, "task_runs"), start, end).select("path", "logical_date").checkpoint()
+    load_files(wh, files.join(missed, "path", "left_anti"), master, _days_between(start, end), now)
+    load_missed(wh, files, missed, master, now)
+    return wh.core()
+
+
+def promote_evolved_columns(spark: SparkSession, folder: str, start: str = "2026-06-01", end: str = "2026-06-30",
+                            now: str | dt.datetime | None = None) -> DataFrame:
+    """Takes firmware and rssi into Core as typed columns, filled for all readings of the range; returns Core after."""
+    from strata.session import new_run_dir
+    wh = Warehouse(spark, new_run_dir(spark, "promote"), PROMOTED)
+    wh.core_from(read_table(spark, folder, "core_telemetry"))
+    backfill(wh, read_table(spark, folder, "telemetry_raw"), read_table(spark, folder, "device_master"), start, end, now)
     return wh.core()
 
 
@@ -422,31 +475,36 @@ def added_values(wh: Warehouse, parsed: DataFrame) -> DataFrame:
     return found.select("path", F.col("source_row").alias("record"), "header", "v.value")
 
 
-def validate_staged_day(spark: SparkSession, folder: str, day: str = "2026-06-20", threshold: float = 0.05,
-                        now: str | dt.datetime | None = None) -> DataFrame:
-    """Validates one staged day: writes its reject records, logs metrics and the gate decision.
+def validate_day(wh: Warehouse, staged: DataFrame, master: DataFrame, day, threshold: float = 0.05,
+                 now: str | dt.datetime | None = None) -> None:
+    """Writes one staged day's reject records, then logs its metrics and the gate decision.
 
-    Returns the day's reject records as written. A failing day is logged as
-    FAILED_GATE after its rejects are written; nothing reaches Core.
+    A failing day is logged as FAILED_GATE after its rejects are written; nothing reaches Core.
     """
-    from strata.session import new_run_dir
-    wh = Warehouse(spark, new_run_dir(spark, "validate"))
-    cfg = LoadConfig(max_null_ratio=threshold)
-    staged = read_table(spark, folder, "telemetry_raw").where(F.col("logical_date") == _date_lit(day))
-    flagged = q.flag_rules(staged, read_table(spark, folder, "device_master"), cfg)
+    spark, cfg = wh.spark, LoadConfig(max_null_ratio=threshold)
+    flagged = q.flag_rules(staged.where(F.col("logical_date") == _date_lit(day)), master, cfg)
     records = q.reject_records(flagged)
     cols = [f.name for f in REJECTS_SCHEMA.fields if f.name not in ("reject_reason", "rejected_at")]
     now_col = audit_timestamp(now)
     wh.reject_write(records.select(*cols, "reject_reason", now_col.alias("rejected_at")), _day(day))
-    m = q.quality_gate(q.day_metrics(q.flag_suppressed(flagged, cfg)), threshold)
-    log = m.select(
-        F.lit(f"validate-{day}").alias("run_id"), F.lit(_day(day)).alias("logical_date"), "source_files",
-        F.col("total_rows").alias("staged_rows"), "total_rows", "null_rows", "null_ratio", "rejected_rows",
-        "suppressed_rows", "passed",
+    counts = ("source_files", "total_rows", "null_rows", "null_ratio", "rejected_rows", "suppressed_rows")
+    one_day = spark.createDataFrame([(_day(day),)], "logical_date date")  # logged with zeros when it has no rows
+    metrics = one_day.join(q.day_metrics(q.flag_suppressed(flagged, cfg)), "logical_date", "left").na.fill(0, list(counts))
+    m = q.quality_gate(metrics, threshold)
+    wh.run_log_append(m.select(
+        F.lit(f"validate-{day}").alias("run_id"), "logical_date", *counts, F.col("total_rows").alias("staged_rows"), "passed",
         F.when(F.col("passed"), F.lit(STATUS_SUCCESS)).otherwise(F.lit(STATUS_FAILED_GATE)).alias("status"),
-        audit_timestamp(None).alias("finished_at"))
-    wh.run_log_append(log)
-    return wh.partition_scan(wh.rejects(), day).select(*[f.name for f in REJECTS_SCHEMA.fields])
+        audit_timestamp(None).alias("finished_at")))
+
+
+def validate_staged_day(spark: SparkSession, folder: str, day: str = "2026-06-20", threshold: float = 0.05,
+                        now: str | dt.datetime | None = None) -> DataFrame:
+    """Validates one staged day; returns its reject records as written."""
+    from strata.session import new_run_dir
+    wh = Warehouse(spark, new_run_dir(spark, "validate"))
+    staged = read_table(spark, folder, "telemetry_raw")
+    validate_day(wh, staged, read_table(spark, folder, "device_master"), day, threshold, now)
+    return wh.partition_scan(wh.rejects(), day).select(*[f.name for f in REJECTS_SCHEMA.fields if f.name != "source_row"])
 
 
 def upsert_core_day(spark: SparkSession, folder: str, day: str = "2026-06-03",

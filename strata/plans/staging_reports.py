@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from strata.config import DEFAULT, EVOLVED_COLUMNS, REASON_INVALID, LoadConfig
+from strata.functions.audit import audit_timestamp
 from strata.functions.parsing import canonical_event_type, parse_date, parse_timestamp
 from strata.functions.predicates import is_blank, is_present
 from strata.operators import core as core_ops
 from strata.operators import quality as q
-from strata.sources.tables import read_table
+from strata.session import new_run_dir
+from strata.sources.tables import REJECTS_SCHEMA, Warehouse, read_table
 
 DELIVERY_COLUMNS = ("logical_date", "ingestion_ts", "source_row", "source_file")
 
@@ -294,10 +296,14 @@ def _loadable(spark: SparkSession, folder: str, cfg: LoadConfig = DEFAULT) -> Da
 
 
 def validity_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Loadable rows that cannot be typed, as INVALID_VALUE records instead of a failed load."""
-    return _loadable(spark, folder).where(F.col("is_invalid")).select(
+    """Loadable rows that cannot be typed, written to Rejects as INVALID_VALUE instead of failing the load."""
+    wh = Warehouse(spark, new_run_dir(spark, "validity"))
+    bad = _loadable(spark, folder).where(F.col("is_invalid")).withColumns({
+        "reject_reason": F.lit(REASON_INVALID), "rejected_at": audit_timestamp(None)})
+    wh.rejects_write_days(bad.select(*[f.name for f in REJECTS_SCHEMA.fields]))
+    return wh.rejects().select(
         "device_id", "event_timestamp", "event_date", "event_type", "metric_value",
-        "logical_date", "source_file", "source_row", F.lit(REASON_INVALID).alias("reject_reason"))
+        "logical_date", "source_file", "source_row", "reject_reason")
 
 
 def parse_failure_profile(spark: SparkSession, folder: str) -> DataFrame:

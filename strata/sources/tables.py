@@ -3,6 +3,7 @@
 Layout under a warehouse root, all Parquet:
 
   staging/telemetry_raw/logical_date=D/   raw text plus lineage, open schema
+  staging/arrivals/batch=B/logical_date=D/  rows of a stream, by micro-batch
   staging/rejects/logical_date=D/         one record per broken rule
   core/telemetry/event_day=E/             typed facts; E = date of event_timestamp
   core/device_master/v=<run>/             each refresh is a new version folder
@@ -53,6 +54,7 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("logical_date", T.DateType()),
     T.StructField("ingestion_ts", T.TimestampNTZType()),
     T.StructField("source_file", T.StringType()),
+    T.StructField("source_row", T.LongType()),
     T.StructField("reject_reason", T.StringType()),
     T.StructField("rejected_at", T.TimestampNTZType()),
 ])
@@ -65,8 +67,6 @@ CORE_SCHEMA = T.StructType([
     T.StructField("logical_date", T.DateType()),
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
-# Core as stored: its columns plus the event_day partition column.
-CORE_STORED_SCHEMA = T.StructType([*CORE_SCHEMA.fields, T.StructField("event_day", T.DateType())])
 MASTER_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("device_name", T.StringType()),
@@ -123,8 +123,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class Warehouse:
     """The layered tables of one load, under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, promoted: dict[str, str] | None = None):
+        """`promoted` names added staging columns that Core holds too, with their types; rows written before read NULL."""
         self.spark = spark
+        self.promoted = promoted or {}
+        added = [T.StructField(name, T.StructType.fromDDL(f"c {kind}")["c"].dataType) for name, kind in self.promoted.items()]
+        self.core_columns = (*CORE_COLUMNS, *self.promoted)
+        self.core_stored_schema = T.StructType([*CORE_SCHEMA.fields, *added, T.StructField("event_day", T.DateType())])
         self.root = root.rstrip("/")
         self.given_core: DataFrame | None = None
 
@@ -167,7 +172,7 @@ class Warehouse:
         tables = (
             (self.staging_path, STAGING_SCHEMA, "logical_date"),
             (self.rejects_path, REJECTS_SCHEMA, "logical_date"),
-            (self.core_path, CORE_STORED_SCHEMA, "event_day"),
+            (self.core_path, self.core_stored_schema, "event_day"),
             (self.master_root, MASTER_VERSIONS_SCHEMA, "v"),
             (self.run_log_path, RUN_LOG_SCHEMA, "run_id"),
         )
@@ -240,9 +245,14 @@ class Warehouse:
         _balanced(rows, "logical_date").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("logical_date").parquet(self.staging_path)
 
-    def staging_append(self, rows: DataFrame) -> None:
-        """Adds rows to the staged rows of their days."""
-        _balanced(rows, "logical_date").write.mode("append").partitionBy("logical_date").parquet(self.staging_path)
+    def arrivals(self) -> DataFrame:
+        """Staged rows as a stream delivered them."""
+        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/staging/arrivals").drop("batch")
+
+    def arrivals_write(self, rows: DataFrame, batch_id: int) -> None:
+        """Keeps a micro-batch's rows under its id; a batch that is delivered again replaces itself."""
+        _balanced(rows.withColumn("batch", F.lit(batch_id)), "logical_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch", "logical_date").parquet(f"{self.root}/staging/arrivals")
 
     # core -----------------------------------------------------------------
     def core(self) -> DataFrame:
@@ -250,16 +260,16 @@ class Warehouse:
 
         Event days that a load has written come from the warehouse, the rest from the given Core table.
         """
-        stored = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
+        stored = self._read_or_empty(self.core_path, self.core_stored_schema)
         if self.given_core is None:
-            return stored.select(*CORE_COLUMNS)
+            return stored.select(*self.core_columns)
         written = self._written_days(stored)
-        return stored.select(*CORE_COLUMNS).unionByName(self.given_core.where(~_on_days(written)))
+        return stored.select(*self.core_columns).unionByName(self.given_core.where(~_on_days(written)))
 
     def core_partitions(self, days: list) -> DataFrame:
         """Core rows of the given event days only (partition pruning)."""
-        stored = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
-        chosen = stored.where(F.col("event_day").isin([F.lit(d).cast("date") for d in days])).select(*CORE_COLUMNS)
+        stored = self._read_or_empty(self.core_path, self.core_stored_schema)
+        chosen = stored.where(F.col("event_day").isin([F.lit(d).cast("date") for d in days])).select(*self.core_columns)
         if self.given_core is None:
             return chosen
         written = set(self._written_days(stored))
@@ -279,13 +289,14 @@ class Warehouse:
 
     def core_write(self, rows: DataFrame) -> None:
         """Rewrites only the event-day partitions present in `rows`."""
-        out = rows.select(*CORE_COLUMNS).withColumn("event_day", F.to_date("event_timestamp"))
+        out = rows.select(*self.core_columns).withColumn("event_day", F.to_date("event_timestamp"))
         _balanced(out, "event_day").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(self.core_path)
 
     def core_from(self, rows: DataFrame) -> None:
         """Reads an existing Core table in place: loads write only the event days they touch."""
-        self.given_core = rows.select(*CORE_COLUMNS)
+        missing = {c: F.lit(None).cast(kind) for c, kind in self.promoted.items() if c not in rows.columns}
+        self.given_core = rows.withColumns(missing).select(*self.core_columns)
 
     # partition map ------------------------------------------------------------
     def record_partitions(self, written: DataFrame) -> None:
@@ -315,7 +326,7 @@ class Warehouse:
         """
         carries = F.col("logical_date").isin([F.lit(d) for d in days])
         parts = self.partitions_of(days)
-        stored = self._read_or_empty(self.core_path, CORE_STORED_SCHEMA)
+        stored = self._read_or_empty(self.core_path, self.core_stored_schema)
         rows = stored if parts is None else stored.where(F.col("event_day").isin([F.lit(d) for d in parts]))
         rows = rows.where(carries).select("logical_date")
         if self.given_core is not None:

@@ -130,38 +130,47 @@ def catch_up(files: DataFrame, wh: Warehouse, master: DataFrame, checkpoint: str
 
 # -- continuous Core merge --------------------------------------------------------------
 
+def merge_arrivals(wh: Warehouse, batch: DataFrame, batch_id: int, master: DataFrame,
+                   now: dt.datetime | str | None = None, cfg: LoadConfig = DEFAULT) -> None:
+    """Merges one micro-batch of staged rows into Core; merging it again changes nothing.
+
+    The rules tie together only rows of one device and day, so of the rows that arrived earlier
+    only those of the batch's devices and days are judged again.
+    """
+    from strata.operators import core as core_ops
+
+    wh.arrivals_write(batch, batch_id)
+    key = cfg.device_column
+    touched = batch.select("logical_date", F.col(key).alias("_device")).distinct().checkpoint()
+    days = [r["logical_date"] for r in touched.select("logical_date").distinct().collect()]
+    if not days:
+        return
+    arrived = wh.arrivals().where(F.col("logical_date").isin([F.lit(d) for d in days]))
+    arrived = arrived.join(touched.select("_device").distinct(), F.col(key).eqNullSafe(F.col("_device")), "left_semi")
+    typed = core_ops.add_typed(q.classify(arrived, master, cfg), cfg)
+    valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
+    winners = core_ops.core_projection(core_ops.dedup_latest(valid, cfg), audit_timestamp(now)).checkpoint()
+    event_days = [r["d"] for r in winners.select(F.to_date("event_timestamp").alias("d")).distinct().collect()]
+    if event_days:
+        old = wh.core_partitions(event_days)
+        newer = old.select(*cfg.core_key, F.col("logical_date").alias("_since"))
+        winners = winners.join(newer, list(cfg.core_key), "left").where("_since is null or _since <= logical_date").select(*winners.columns)
+        wh.core_write(core_ops.upsert(old, winners, cfg.core_key))
+        wh.record_partitions(winners)
+
+
 def core_merge(stream: DataFrame, wh: Warehouse, master: DataFrame, checkpoint: str,
                now: dt.datetime | str | None = None, cfg: LoadConfig = DEFAULT) -> None:
     """Merges staged rows into Core as they arrive; a later logical date wins.
 
-    Arrived rows are kept in Staging, and the rules apply to all rows of a
-    touched day that have arrived so far, so the result does not depend on how
+    Arrived rows are kept, and the rules apply to all rows of a touched day
+    that have arrived so far, so the result does not depend on how
     the rows are dealt over files and micro-batches. Only a row that was merged
     before its rejected twin arrived stays, since merges delete nothing. A
     stream never holds a finished day, so there is no gate here; gate whole
     days with the batch load instead.
     """
-    from strata.operators import core as core_ops
-
     instant = run_instant(now)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        wh.staging_append(batch)
-        days = [r["logical_date"] for r in batch.select("logical_date").distinct().collect()]
-        if not days:
-            return
-        arrived = wh.staging().where(F.col("logical_date").isin([F.lit(d) for d in days]))
-        typed = core_ops.add_typed(q.classify(arrived, master, cfg), cfg)
-        valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
-        winners = core_ops.core_projection(core_ops.dedup_latest(valid, cfg), audit_timestamp(instant)).checkpoint()
-        touched = [r["d"] for r in winners.select(F.to_date("event_timestamp").alias("d")).distinct().collect()]
-        if touched:
-            old = wh.core_partitions(touched)
-            newer = old.select(*cfg.core_key, F.col("logical_date").alias("_since"))
-            winners = winners.join(newer, list(cfg.core_key), "left").where("_since is null or _since <= logical_date").select(*winners.columns)
-            wh.core_write(core_ops.upsert(old, winners, cfg.core_key))
-            wh.record_partitions(winners)
-
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(lambda batch, batch_id: merge_arrivals(wh, batch, batch_id, master, instant, cfg))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)

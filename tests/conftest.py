@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from strata.session import build_session
 from strata.sources.tables import STAGING_SCHEMA, Warehouse
@@ -47,7 +48,7 @@ def staged_rows(spark, rows, extra_columns: tuple[str, ...] = ()):
         day = dt.date.fromisoformat(day)
         out.append((dev, ts, d, et, mv, day, dt.datetime.combine(day + dt.timedelta(days=1), dt.time(4)),
                     f"landing/gw0001/telemetry_{day}.csv", row, *extras))
-    schema = STAGING_SCHEMA
+    schema = StructType(list(STAGING_SCHEMA.fields))  # add() changes a schema in place
     for c in extra_columns:
         schema = schema.add(c, "string")
     return spark.createDataFrame(out, schema)

@@ -100,7 +100,7 @@ def test_dated_source_lookup(spark, data_dir, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.1"])
 def test_stage_evolving_inbox(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     want = {(path, i, h, values[k] if k < len(values) else None)
@@ -119,7 +119,7 @@ def _rows_of(folder, day):
 
 
 def test_stage_daily_file(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+    folder = os.path.join(data_dir, "sf0.1")
     columns = [*FIELDS, "logical_date", "source_file", "source_row"]
     days = sorted({re.search(r"(\d{4}-\d{2}-\d{2})\.csv$", p).group(1) for p, (s, _, d) in expected(folder).items() if s == "staged" and d})
     for day in (None, days[0]):
@@ -133,7 +133,7 @@ def test_load_files_to_core(spark, data_dir, warehouse):
     """Core after the load equals the backfill's reference SQL over the same files read with Python."""
     from strata.plans.pipeline import load_files
     from strata.sources.tables import read_table
-    folder = os.path.join(data_dir, "sf0.01")
+    folder = os.path.join(data_dir, "sf0.1")
     days = [dt.date(2026, 6, 1) + dt.timedelta(days=k) for k in range(30)]
     rows = [r for d in days for r in _rows_of(folder, d)]
     con = duck(folder)
@@ -145,7 +145,7 @@ def test_load_files_to_core(spark, data_dir, warehouse):
     tables = {t: read_table(spark, folder, t) for t in ("core_telemetry", "landing_files", "device_master")}
     warehouse.core_from(tables["core_telemetry"])
     for _ in range(2):  # loading again changes nothing
-        result = load_files(warehouse, tables["landing_files"], tables["device_master"], days[0], days[-1])
+        result = load_files(warehouse, tables["landing_files"], tables["device_master"], days)
         cols, got = spark_rows(warehouse.core(), AUDIT_COLUMNS)
         want = duck_rows(con, reference_sql()["backfill_date_range"], cols)
         assert got == want, diff(got, want)
@@ -153,6 +153,6 @@ def test_load_files_to_core(spark, data_dir, warehouse):
     with_files = {p[-14:-4] for p in expected(folder)}
     assert {d for d, s in status.items() if s == "FAILED_NO_FILE"} == {d for d in days if str(d) not in with_files} and len(status) == 30
     with pytest.raises(FileNotFoundError):
-        load_files(warehouse, tables["landing_files"], tables["device_master"], "2020-01-01", "2020-01-01")
+        load_files(warehouse, tables["landing_files"], tables["device_master"], ["2020-01-01"])
     assert warehouse.run_log().where("logical_date = date'2020-01-01'").select("status").collect() == [("FAILED_NO_FILE",)]
     assert warehouse.layer_init().master().count() == 0

@@ -104,3 +104,24 @@ def test_stream_core_upsert_equals_the_batch_merge(spark, data_dir):
     want = core_ops.upsert(core, winners)
     cols = [f.name for f in CORE_SCHEMA.fields if f.name != "updated_at"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_a_batch_delivered_again_changes_nothing(spark, warehouse):
+    from strata.streaming.jobs import merge_arrivals
+
+    master = master_rows(spark, ["A", "B"])
+    row = lambda device, hour, value, day, n: (device, f"2026-06-01 0{hour}:00:00", "2026-06-01", "TEMP", value, day, n)
+    first = staged_rows(spark, [row("A", 1, "1", "2026-06-01", 1), row("B", 1, "2", "2026-06-01", 2), row(None, 1, "2", "2026-06-01", 3)])
+    second = staged_rows(spark, [row("A", 1, "3", "2026-06-02", 1), row("A", 2, "4", "2026-06-01", 4)])
+    for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
+        merge_arrivals(warehouse, batch, batch_id, master, NOW)
+    assert warehouse.arrivals().count() == 5
+    assert sorted((r["device_id"], r["event_timestamp"].hour, int(r["metric_value"])) for r in warehouse.core().collect()) == [("A", 1, 3), ("A", 2, 4), ("B", 1, 2)]
+
+
+def test_empty_day_is_logged_with_zeros(spark, warehouse):
+    from strata.plans.pipeline import validate_day
+
+    validate_day(warehouse, staged_rows(spark, []), master_rows(spark, ["A"]), "2026-06-01", now=NOW)
+    (row,) = warehouse.run_log().collect()
+    assert (row["total_rows"], row["null_ratio"], row["rejected_rows"], row["passed"]) == (0, 0.0, 0, True)
