@@ -138,6 +138,7 @@ def merge_arrivals(wh: Warehouse, batch: DataFrame, batch_id: int, master: DataF
     only those of the batch's devices and days are judged again.
     """
     from strata.operators import core as core_ops
+    from strata.plans.pipeline import merge_winners
 
     wh.arrivals_write(batch, batch_id)
     key = cfg.device_column
@@ -151,12 +152,10 @@ def merge_arrivals(wh: Warehouse, batch: DataFrame, batch_id: int, master: DataF
     valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
     winners = core_ops.core_projection(core_ops.dedup_latest(valid, cfg), audit_timestamp(now)).checkpoint()
     event_days = [r["d"] for r in winners.select(F.to_date("event_timestamp").alias("d")).distinct().collect()]
-    if event_days:
-        old = wh.core_partitions(event_days)
-        newer = old.select(*cfg.core_key, F.col("logical_date").alias("_since"))
-        winners = winners.join(newer, list(cfg.core_key), "left").where("_since is null or _since <= logical_date").select(*winners.columns)
-        wh.core_write(core_ops.upsert(old, winners, cfg.core_key))
-        wh.record_partitions(winners)
+    newer = wh.core_partitions(event_days).select(*cfg.core_key, F.col("logical_date").alias("_since"))
+    kept = winners.join(newer, list(cfg.core_key), "left").where("_since is null or _since <= logical_date")
+    # Stored, because the merge overwrites the partitions that this join reads.
+    merge_winners(wh, kept.select(*winners.columns).checkpoint(), cfg)
 
 
 def core_merge(stream: DataFrame, wh: Warehouse, master: DataFrame, checkpoint: str,
