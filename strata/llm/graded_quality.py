@@ -6,8 +6,8 @@ expected grade and the probability of a grade or better, by which texts are sele
 
 The model learns from a bounded sample of rated texts and judges whole texts.
 Null and empty texts have no words and get the thresholds' own probabilities.
-Repeated rows get equal results. Without ratings, or with a single grade, there
-is nothing to learn and a ValueError says so.
+Repeated rows get equal results. With a single grade every text has that one, and
+without ratings every text has grade 0. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ class OrdinalModel:
 def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 200, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
     """Maximum likelihood with a small penalty on the weights, by Adam over all rows at once."""
     top = int(grades.max(initial=0))
-    if not len(grades) or grades.min() == top:
-        raise ValueError("ratings of at least two grades are needed")
+    if not len(grades) or grades.min() == top:  # nothing to tell apart: every text has that grade, or 0
+        return OrdinalModel(np.zeros(1 << BITS, np.float32), np.full(top, -30.0))
     sizes = np.array([len(r) for r in rows])
     of, column = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows)
     common = np.bincount(column, minlength=1 << BITS)[column] >= LEAST_TEXTS
@@ -107,7 +107,7 @@ def grade_of(text: Column | str, model: OrdinalModel, select_from: int) -> Colum
     @F.pandas_udf("expected_grade double, tail_probability double")
     def judge(texts: pd.Series) -> pd.DataFrame:
         tails = [shared.value.at_least(features(t)) for t in texts]
-        return pd.DataFrame([(float(t.sum()), float(t[select_from - 1])) for t in tails], columns=["expected_grade", "tail_probability"])
+        return pd.DataFrame([(float(t.sum()), float(t[select_from - 1]) if len(t) >= select_from else 0.0) for t in tails], columns=["expected_grade", "tail_probability"])
 
     return judge(text)
 
@@ -118,7 +118,7 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     The grades come from the table of labels: 0 toxic, 1 poor, 2 good. `kept` selects by the probability of grade 2.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality")).alias("grade"))
+    labels = read_table(spark, folder, "labels").select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality")).alias("grade"))
     # Only the labels that can be in the sample are joined, so few texts are moved.
     chosen = labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_RATED)
     model = learn(docs.join(F.broadcast(chosen), "doc_id"))

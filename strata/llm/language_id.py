@@ -35,25 +35,22 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def _grams(text: str) -> np.ndarray:
-    """Codes of all n-grams of one to three letters; words are padded with a gap on both sides."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    points = np.concatenate(([1], np.where(_letters()[points], points, 1), [1])).astype(np.uint64)
-    gap = points == 1
-    points = points[~(gap & np.roll(gap, 1)) | (np.arange(len(points)) == 0)]
-    if points[-1] != 1:
-        points = np.append(points, np.uint64(1))
+def _grams(text: str, start: int, stop: int) -> np.ndarray:
+    """Codes of the n-grams of one to three letters around each letter of a part of a lower-case text; all that is no letter is a gap."""
+    points = np.frombuffer(text[max(start - 1, 0) : stop + 1].encode("utf-32-le", "replace"), np.uint32)
+    ends = [1] * (start == 0), [1] * (stop >= len(text))
+    points = np.concatenate((ends[0], np.where(_letters()[points], points, 1), ends[1])).astype(np.uint64)
     letter = points != 1
-    pairs = (points[:-1] << np.uint64(21)) | points[1:]
-    triples = (points[:-2] << np.uint64(42)) | pairs[1:]
-    return np.concatenate((points[letter], pairs[letter[:-1] & letter[1:]], triples[letter[1:-1]]))
+    here, pairs = letter[1:-1], (points[1:-1] << np.uint64(21)) | points[2:]
+    return np.concatenate((points[1:-1][here], pairs[here & letter[2:]], ((points[:-2] << np.uint64(42)) | pairs)[here]))
 
 
-def _counted(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-gram codes of a text and their counts, a slice at a time."""
-    if len(text) <= SLICE:
-        return np.unique(_grams(text), return_counts=True)
-    parts = [np.unique(_grams(text[i : i + SLICE]), return_counts=True) for i in range(0, len(text), SLICE)]
+def _counted(text: str, part: int = SLICE) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-gram codes of a text and their counts, a part at a time. Parts see the letters beside them, so the cuts change no count."""
+    text = text.lower()
+    parts = [np.unique(_grams(text, i, min(i + part, len(text))), return_counts=True) for i in range(0, max(len(text), 1), part)]
+    if len(parts) == 1:
+        return parts[0]
     codes, where = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
     return codes, np.bincount(where, np.concatenate([n for _, n in parts])).astype(np.int64)
 

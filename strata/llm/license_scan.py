@@ -120,13 +120,14 @@ def notices(words: Column, index: dict[str, list[tuple[int, int]]], templates: t
         F.size(F.filter(known[s["template"]]["words"], lambda w, i: F.get(words, s["start"] + i) == w)) / F.size(known[s["template"]]["words"])).alias("share")))
 
 
-def scan(docs: DataFrame, text: str = "text", templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
-    """All rows with a struct `scan`: n_words and the array `notices`."""
-    index = rare_postings(document_frequencies(docs.select(words_of(F.col(text)).alias("words")), templates), templates)
-    words = F.col("_words")
+def scan(docs: DataFrame, text: str = "text", templates: tuple[Template, ...] = TEMPLATES, into: str = "scan") -> DataFrame:
+    """All rows with a struct `scan`, or another name, which replaces a column of that name: n_words and the array `notices`."""
+    index = rare_postings(document_frequencies(docs.select(words_of(F.col(f"`{text}`")).alias("words")), templates), templates)
+    words = F.col("_scanned.words")
     found = F.when(F.arrays_overlap(words, F.array(*map(F.lit, sorted(index)))), notices(words, index, templates))
-    return docs.select("*", words_of(F.col(text)).alias("_words")).select(*[F.col(f"`{c}`") for c in docs.columns], F.struct(
-        F.size(words).cast("long").alias("n_words"), F.coalesce(found, F.expr("cast(array() as array<struct<template:int,start:int,share:double>>)")).alias("notices")).alias("scan"))
+    rows = docs.select(F.struct("*").alias("_row"), F.struct(words_of(F.col(f"`{text}`")).alias("words")).alias("_scanned"))
+    return rows.select(*[F.col(f"_row.`{c}`") for c in docs.columns if c != into], F.struct(
+        F.size(words).cast("long").alias("n_words"), F.coalesce(found, F.expr("cast(array() as array<struct<template:int,start:int,share:double>>)")).alias("notices")).alias(into))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

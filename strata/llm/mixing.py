@@ -93,14 +93,14 @@ def _with(sizes: DataFrame, per_source: DataFrame) -> DataFrame:
     return sizes.join(per_source, sizes["source"].eqNullSafe(per_source["of"])).drop("of")
 
 
-def mix(docs: DataFrame, weigh, key: str = "doc_id", text: str = "text", source: str = "source", max_repeats: int = 3) -> DataFrame:
-    """All rows with a struct `mix`: size, source_size, target and copies, how often the mix takes the row."""
-    sizes = written(docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"), place(F.col(key)).alias("place")), "mix-sizes")
+def mix(docs: DataFrame, weigh, key: str = "doc_id", text: str = "text", source: str = "source", max_repeats: int = 3, into: str = "mix") -> DataFrame:
+    """All rows with a struct `mix`, or another name, which replaces a column of that name: size, source_size, target and copies, how often the mix takes the row."""
+    sizes = written(docs.select(F.col(f"`{source}`").alias("source"), word_count(F.col(f"`{text}`")).alias("size"), place(F.col(f"`{key}`")).alias("place")), "mix-sizes")
     plan = thresholds(sizes, weigh, max_repeats).select(F.struct("*").alias("_mix_plan"))
-    copies = F.col("_mix_plan.repeats") + (place(F.col(key)) < F.col("_mix_plan.below")).cast("int")
-    joined = docs.join(plan, docs[source].eqNullSafe(F.col("_mix_plan.source")))
-    return joined.select(*[docs[c] for c in docs.columns], F.struct(
-        word_count(docs[text]).alias("size"), F.col("_mix_plan.source_size"), F.col("_mix_plan.target"), copies.alias("copies")).alias("mix"))
+    copies = F.col("_mix_plan.repeats") + (place(docs[f"`{key}`"]) < F.col("_mix_plan.below")).cast("int")
+    joined = docs.join(plan, docs[f"`{source}`"].eqNullSafe(F.col("_mix_plan.source")))
+    return joined.select(*[docs[f"`{c}`"] for c in docs.columns if c != into], F.struct(
+        word_count(docs[f"`{text}`"]).alias("size"), F.col("_mix_plan.source_size"), F.col("_mix_plan.target"), copies.alias("copies")).alias(into))
 
 
 #: Weights that the sources get in turn.

@@ -154,8 +154,8 @@ def robust_fits(rows: DataFrame) -> DataFrame:
     return written(pools.join(fits, "pool").select("lang", "source", "fit"), "quality-fits")
 
 
-def judge(measured: DataFrame, lang: str = "lang", source: str = "source", statistics: str = "statistics") -> DataFrame:
-    """All rows with a struct `quality`: base_failed, distance from the usual texts (null if base_failed) and kept.
+def judge(measured: DataFrame, lang: str = "lang", source: str = "source", statistics: str = "statistics", into: str = "quality") -> DataFrame:
+    """All rows with a struct `quality`, or another name, which replaces a column of that name: base_failed, distance from the usual texts (null if base_failed) and kept.
 
     `measured` has the struct from `text_statistics`. It is read twice, so write it first if that costs less than measuring again.
     """
@@ -163,10 +163,10 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source", stati
     vector = [v.alias(f"{name}{i}") for name, values in (("x", _vector(s)), ("v", _repeat_variances(s))) for i, v in enumerate(values)]
     rows = measured.where(~failed).select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"), *vector)
     fits = robust_fits(written(rows, "quality-vectors")).select(F.struct("lang", "source", "fit").alias("_group"))
-    own = measured[lang].eqNullSafe(F.col("_group.lang")) & measured[source].eqNullSafe(F.col("_group.source"))
+    own = measured[f"`{lang}`"].eqNullSafe(F.col("_group.lang")) & measured[f"`{source}`"].eqNullSafe(F.col("_group.source"))
     distance = F.when(~failed, _distance(_vector(s), _repeat_variances(s), F.col("_group.fit")))
-    return measured.join(fits, own, "left").select(*[measured[f"`{c}`"] for c in measured.columns], F.struct(
-        failed.alias("base_failed"), distance.alias("distance"), (~failed & (F.coalesce(distance, F.lit(0.0)) <= FARTHEST)).alias("kept")).alias("quality"))
+    return measured.join(fits, own, "left").select(*[measured[f"`{c}`"] for c in measured.columns if c != into], F.struct(
+        failed.alias("base_failed"), distance.alias("distance"), (~failed & (F.coalesce(distance, F.lit(0.0)) <= FARTHEST)).alias("kept")).alias(into))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,8 +119,7 @@ def test_ordinal_regression_orders_grades(spark):
     found = _docs(spark, [(1, "two vile", None, None, None), (2, "two dull", None, None, None), (3, "two fine", None, None, None), *ODD]).select("text", graded_quality.grade_of("text", model, 2).alias("f")).collect()
     vile, dull, fine = (r.f for r in found[:3])
     assert vile.expected_grade < dull.expected_grade < fine.expected_grade and fine.tail_probability > 0.5 > dull.tail_probability
-    with pytest.raises(ValueError):
-        graded_quality.learn(spark.createDataFrame([], "doc_id long, text string, grade int"))
+    assert not graded_quality.learn(spark.createDataFrame([], "doc_id long, text string, grade int")).at_least(graded_quality.features("fine")).size
 
 
 def test_license_notices(spark):
