@@ -16,6 +16,11 @@ from strata.llm import jaccard_join, language_id, mixing, packing, quality_rules
 from strata.llm.common import written
 
 
+def _columns(docs: DataFrame) -> list:
+    """A table's own columns, whatever their names."""
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents with a language; those without text or letters go."""
     found = language_id.language_of(F.col("text"), language_id.learn_profiles(docs))
@@ -24,8 +29,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents within the fixed limits and near the usual texts of their language and source."""
-    judged = quality_rules.judge(docs.select("*", quality_rules.text_statistics("text").alias("statistics")))
-    return judged.where("quality.kept").select(*docs.columns)
+    measured = docs.select("*", quality_rules.text_statistics("text").alias("_statistics"))
+    judged = quality_rules.judge(measured, statistics="_statistics", into="_quality")
+    return judged.where("_quality.kept").select(*_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes each document as often as its source's share asks for: not at all, once, or up to three times."""
-    mixed = mixing.mix(docs, lambda sources: mixing.cyclic_weights(sources, mixing.TURNS))
-    return mixed.where("mix.copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "mix.copies"))).select(*docs.columns)
+    mixed = mixing.mix(docs, lambda sources: mixing.cyclic_weights(sources, mixing.TURNS), into="_mix")
+    return mixed.where("_mix.copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_mix.copies"))).select(*_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
