@@ -34,15 +34,13 @@ END_ID = 0
 #: Pieces of a length are ranked in so many groups, so that a frequent length is spread over many tasks.
 GROUPS = 1024
 #: Words whose ids a worker keeps; when there are more, it goes on with those used since the last time.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 #: Signs at the end of a word, after a letter that stays one in lower case or a digit: the tokenizer splits there too.
 LAST_SIGNS = re.compile(r"(?<=[0-9a-zA-ZÀ-ÖØ-öø-ÿ])[.,;:!?*%$#&|]+$")
 #: Words that the tokenizer neither changes nor splits before it looks for tokens.
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 #: The tokenizer writes the bytes from 0x80 to 0xA0, and 0xAD, as characters of its own.
 BYTE_SIGNS = {byte: 0x122 + n for n, byte in enumerate(range(0x80, 0xA1))} | {0xAD: 0x143}
-#: Stands between words that are tokenized together; always one token of its own.
-BETWEEN = "\0"
 
 
 def _words(text: str) -> list[str]:
@@ -52,58 +50,40 @@ def _words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-class WordIds:
+class WordIds(dict):
     """Token ids of texts by a lower-case tokenizer that splits words from signs and drops white space.
 
-    Each distinct word is tokenized once: plain ones by the tokenizer's model alone, which is
-    several times faster, the others together. Ids are little-endian 32-bit integers.
+    Maps each word to its ids, as little-endian 32-bit integers, and finds them when it is first
+    asked: plain words by the tokenizer's model alone, which is several times faster.
     """
 
     def __init__(self, path: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known, self.earlier = {"": b""}, {}
-        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _plain_ids(self, word: str) -> bytes:
-        found = self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS))
-        return struct.pack(f"<{len(found)}I", *[token.id for token in found])
-
-    def _add(self, words: set[str]) -> None:
-        again = words.intersection(self.earlier)
-        self.known.update((word, self.earlier[word]) for word in again)
-        words -= again
-        signed = {word: found.start() for word in words if not word[-1].isalnum() and (found := LAST_SIGNS.search(word))}
-        parts = {part for word, at in signed.items() for part in (word[:at], word[at:])}
-        others = []
-        for word in (words.difference(signed) | parts).difference(self.known):
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.earlier.get(word)
+        if found is None:
             if PLAIN.fullmatch(word):
-                self.known[word] = self._plain_ids(word)
+                tokens = self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS))
+                found = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            elif not word[-1].isalnum() and (signs := LAST_SIGNS.search(word)):
+                found = self[word[: signs.start()]] + self[word[signs.start() :]]
             else:
-                others.append(word)
-        for at in range(0, len(others), 2000):
-            some = others[at : at + 2000]
-            ids = self._ids(f" {BETWEEN} ".join(some))
-            ends = np.flatnonzero(ids == self.between)
-            if len(ends) == len(some) - 1:
-                data = ids.tobytes()
-                found = [data[a:b] for a, b in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(data)], strict=True)]
-            else:  # a word has that character itself
-                found = [self._ids(word).tobytes() for word in some]
-            self.known.update(zip(some, found, strict=True))
-        self.known.update({word: self.known[word[:at]] + self.known[word[at:]] for word, at in signed.items()})
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+                found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
+        return found
+
+    def of(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text in turn."""
-        split = [_words(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known, self.earlier = {"": b""}, self.known
-        self._add(set().union(*split).difference(self.known))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        for text in texts:
+            if len(self) > REMEMBERED:
+                self.earlier = dict(self)
+                self.clear()
+                self[""] = b""
+            yield b"".join(map(self.__getitem__, _words(text)))
 
 
 @functools.lru_cache(1)
@@ -122,7 +102,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
         ids_of, turn = _word_ids(tokenizer), 0
         for part in in_slices(batches, 500):
             rows: list[tuple[int, int, int, int, bytes, int]] = []
-            for k, found in enumerate(ids_of([text or "" for text in part["text"].to_pylist()])):
+            for k, found in enumerate(ids_of.of([text or "" for text in part["text"].to_pylist()])):
                 ids = found + END_ID.to_bytes(4, "little")
                 for start in range(0, len(ids) // 4, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]

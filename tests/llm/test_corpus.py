@@ -73,7 +73,7 @@ def test_word_ids_are_the_tokenizers_own(monkeypatch):
     texts = ["TARİHİ, YENİ! İ, i̇.", *["".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(3000)]]
     for at in range(0, len(texts), 100):
         some = texts[at : at + 100]
-        assert list(ids_of(some)) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in some]
+        assert list(ids_of.of(some)) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in some]
 
 
 def test_packing_plan_fills_without_overlap():
