@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT, REASON_CRITICAL_NULL, REASON_ORPHAN, LoadConfig
-from strata.functions.predicates import any_blank, is_blank, is_present
+from strata.functions.predicates import any_blank, is_present
 
 FLAG_CRITICAL = "is_critical_null"
 FLAG_ORPHAN = "is_orphan"
@@ -32,11 +32,6 @@ def critical_null(cfg: LoadConfig = DEFAULT) -> Column:
     return any_blank(cfg.critical_columns)
 
 
-def critical_null_filter(staged: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
-    """Rows with at least one blank critical field."""
-    return staged.where(critical_null(cfg))
-
-
 def present_key_filter(staged: DataFrame, key: str = "device_id") -> DataFrame:
     """Rows whose key is neither NULL nor ''; a blank device is never an orphan."""
     return staged.where(is_present(key))
@@ -121,15 +116,6 @@ def reject_payload(records: DataFrame, run_id: str, fields: list[str]) -> DataFr
     return records.withColumns({"run_id": F.lit(run_id), "payload": payload})
 
 
-def tag_rejects(df: DataFrame, reason: str, now: Column, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The reject record layout: raw fields and lineage as staged, the rule, the time."""
-    cols = [
-        "device_id", "event_timestamp", "event_date", "event_type", "metric_value",
-        "logical_date", "ingestion_ts", "source_file", *extra,
-    ]
-    return df.select(*cols, F.lit(reason).alias("reject_reason"), now.alias("rejected_at"))
-
-
 def reject_records(flagged: DataFrame) -> DataFrame:
     """One record per broken rule: CRITICAL_NULL and ORPHAN_DEVICE rows, as one UNION ALL.
 
@@ -146,16 +132,6 @@ def reject_records(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col(FLAG_REJECTED)).withColumn("reject_reason", F.explode(reasons))
 
 
-def reject_union(staged: DataFrame, master: DataFrame, now: Column, cfg: LoadConfig = DEFAULT) -> DataFrame:
-    """The day's reject records, in the Rejects table layout."""
-    recs = reject_records(flag_rules(staged, master, cfg))
-    cols = [
-        "device_id", "event_timestamp", "event_date", "event_type", "metric_value",
-        "logical_date", "ingestion_ts", "source_file",
-    ]
-    return recs.select(*cols, "reject_reason", now.alias("rejected_at"))
-
-
 def day_metrics(flagged: DataFrame) -> DataFrame:
     """Per logical date: source_files, total_rows, null_rows, orphan_rows, rejected_rows,
     suppressed_rows, invalid_rows (loadable rows that do not type) and null_ratio.
@@ -219,8 +195,3 @@ def not_null_check(df: DataFrame, cols: tuple[str, ...], group: str | None = Non
 def unique_key_check(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Keys held by more than one row, with their count n."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-
-
-def blank_flags(cfg: LoadConfig = DEFAULT) -> dict[str, Column]:
-    """One boolean per critical field, for breakdowns of critical nulls."""
-    return {c: is_blank(c) for c in cfg.critical_columns}
