@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import os
 import re
 import struct
@@ -34,7 +35,9 @@ END_ID = 0
 #: Pieces of a length are ranked in so many groups, so that a frequent length is spread over many tasks.
 GROUPS = 1024
 #: Words whose ids a worker keeps; when there are more, it goes on with those used since the last time.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
+#: Words that it keeps between tasks: those it met first, which are the most frequent ones.
+KEPT = 100_000
 #: Signs at the end of a word, after a letter that stays one in lower case or a digit: the tokenizer splits there too.
 LAST_SIGNS = re.compile(r"(?<=[0-9a-zA-ZÀ-ÖØ-öø-ÿ])[.,;:!?*%$#&|]+$")
 #: Words that the tokenizer neither changes nor splits before it looks for tokens.
@@ -85,6 +88,14 @@ class WordIds(dict):
                 self[""] = b""
             yield b"".join(map(self.__getitem__, _words(text)))
 
+    def rest(self) -> None:
+        """Frees the memory of rarer words, for whatever the worker does next."""
+        kept = dict(itertools.islice(itertools.chain(self.earlier.items(), self.items()), KEPT))
+        self.clear()
+        self.update(kept)
+        self[""] = b""
+        self.earlier = {}
+
 
 @functools.lru_cache(1)
 def _word_ids(path: str) -> WordIds:
@@ -113,6 +124,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(of)), pa.array(number, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(data, pa.binary()), pa.array(turns, pa.int32())],
                     names=["doc_id", "piece", "start", "length", "ids", "turn"])
+        ids_of.rest()
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
