@@ -11,9 +11,13 @@ each of several orders.
 3. For the rest, the orders go from rare to frequent tokens, each breaking ties
    in its own way. Sets that share prefix tokens under all of them are compared.
 4. Tokens in more than `FREQUENT` prefixes come from large groups of near copies.
-   Their sets are compared in blocks inside one task each, and a block gives only
+   The members of groups beyond one block are first compared with one head each.
+   The share that two sets lack is a metric, so the distances to the head tell
+   which members can have no link that the head doesn't give already. They leave,
+   and a group of near copies costs no more than its size.
+5. The rest is compared in blocks inside one task each, and a block gives only
    enough links to connect what belongs together.
-5. Linked texts form components.
+6. Linked texts form components.
 
 Texts with fewer words than a shingle are one shingle; null texts and texts
 without words have no shingles and link with nothing. Repeated rows and repeated
@@ -22,6 +26,7 @@ ids are one node. The empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +42,8 @@ from strata.sources.tables import read_table
 ORDERS = 3
 FREQUENT = 32
 BLOCK = 256
+#: How often large groups are compared with new heads before the rest goes by blocks.
+HEAD_ROUNDS = 4
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -122,16 +129,52 @@ def _linked_in_block(percent: int):
     return link
 
 
+def _compared_with_heads(sets: DataFrame, members: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Compares the members of each group, columns head and id, with one of them.
+
+    Gives the links found and the members that may have others. If x is linked with the group's head and y is not, x and y
+    can only link where y is at most one link's distance further from the head than x. So x stays only if such a y exists.
+    """
+    picked = members.groupBy("head").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("pick"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    picked = written(picked, "join-heads")
+    theirs = picked.join(sets, picked["pick"] == sets["id"]).select("head", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("n").alias("head_n"), F.col("tokens").alias("head_tokens"))
+    dealt = members.join(picked, "head").where("id != pick").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    shared = dealt.join(sets, "id").join(theirs, ["head", "part"]).withColumn("shared", F.size(F.array_intersect("tokens", "head_tokens")))
+    measured = written(shared.select("head", "pick", "id", _alike(percent, F.col("shared"), F.col("n"), F.col("head_n")).alias("linked"),
+                                     (1 - F.col("shared") / (F.col("n") + F.col("head_n") - F.col("shared"))).alias("distance")), "join-measured")
+    nearest = measured.where("not linked").groupBy("head").agg(F.min("distance").alias("nearest"))
+    reach = 1 - percent / 100 + 1e-9  # the last part covers rounding
+    left = measured.join(nearest, "head").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach)).select("head", "id")
+    return measured.where("linked").select(F.col("id").alias("a"), F.col("pick").alias("b")), written(left, "join-left")
+
+
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """Adds to rows of id and component the number of blocks of the component."""
+    return groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "component")
+
+
 def _links_in_groups(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that share frequent prefix tokens. Their groups are compared block by block."""
+    """Links between sets that share frequent prefix tokens: by heads in large groups, then block by block."""
     frequent = prefixes.where((F.col("order") == 0) & (F.col("df") > FREQUENT))
-    heads = frequent.groupBy("token").agg(F.min("id").alias("b"))
-    groups = written(components(frequent.join(heads, "token").select(F.col("id").alias("a"), "b")), "join-groups")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    heads = frequent.groupBy("token").agg(F.min("id").alias("head"))
+    members = written(frequent.join(heads, "token").select("head", "id").distinct(), "join-members")
+    groups = written(_in_blocks(components(members.select(F.col("id").alias("a"), F.col("head").alias("b")))), "join-groups")
+    small, links = groups.where("blocks = 1"), []
+    left = members.join(groups.where("blocks > 1").select("id"), "id").select("head", "id")
+    for turn in range(HEAD_ROUNDS):
+        if left.isEmpty():
+            break
+        found, left = _compared_with_heads(sets, left, percent, turn)
+        links.append(found)
+    if links and not left.isEmpty():
+        tops = left.groupBy("head").agg(F.min("id").alias("b"))
+        small = small.unionByName(_in_blocks(components(left.join(tops, "head").select(F.col("id").alias("a"), "b"))))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j")))
-    dealt = groups.join(blocks, "component").withColumn("own", own).withColumn("pair", F.explode(pairs))
-    return dealt.join(sets, "id").select("component", "pair", "id", "n", "tokens").groupBy("component", "pair").applyInPandas(_linked_in_block(percent), "a long, b long")
+    dealt = small.withColumn("own", own).withColumn("pair", F.explode(pairs))
+    rows = dealt.join(sets, "id").select("component", "pair", "id", "n", "tokens")
+    links.append(rows.groupBy("component", "pair").applyInPandas(_linked_in_block(percent), "a long, b long"))
+    return functools.reduce(DataFrame.union, links)
 
 
 def _ranked_prefixes(sets: DataFrame, percent: int) -> DataFrame:
