@@ -11,8 +11,8 @@ each of several orders.
 3. For the rest, the orders go from rare to frequent tokens, each breaking ties
    in its own way. Sets that share prefix tokens under all of them are compared.
 4. Tokens in more than `FREQUENT` prefixes come from large groups of near copies.
-   The members of groups beyond one block are first compared with one head each.
-   The share that two sets lack is a metric, so the distances to the head tell
+   The members of groups beyond one block are first compared with a few heads.
+   The share that two sets lack is a metric, so the distances to a head tell
    which members can have no link that the head doesn't give already. They leave,
    and a group of near copies costs no more than its size.
 5. The rest is compared in blocks inside one task each, and a block gives only
@@ -42,8 +42,9 @@ from strata.sources.tables import read_table
 ORDERS = 3
 FREQUENT = 32
 BLOCK = 256
-#: How often large groups are compared with new heads before the rest goes by blocks.
-HEAD_ROUNDS = 4
+#: Heads of a large group, and how often the group is compared with new ones before the rest goes by blocks.
+HEADS = 8
+HEAD_ROUNDS = 3
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -130,22 +131,27 @@ def _linked_in_block(percent: int):
 
 
 def _compared_with_heads(sets: DataFrame, members: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Compares the members of each group, columns head and id, with one of them.
+    """Compares the members of each group, columns component and id, with a few of them.
 
-    Gives the links found and the members that may have others. If x is linked with the group's head and y is not, x and y
-    can only link where y is at most one link's distance further from the head than x. So x stays only if such a y exists.
+    Gives the links found and the members that may have others. If x is linked with a head and y is not, x and y can only
+    link where y is at most one link's distance further from the head than x. So x leaves if some head has no such y.
     """
-    picked = members.groupBy("head").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("pick"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    picked = written(picked, "join-heads")
-    theirs = picked.join(sets, picked["pick"] == sets["id"]).select("head", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("n").alias("head_n"), F.col("tokens").alias("head_tokens"))
-    dealt = members.join(picked, "head").where("id != pick").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    shared = dealt.join(sets, "id").join(theirs, ["head", "part"]).withColumn("shared", F.size(F.array_intersect("tokens", "head_tokens")))
-    measured = written(shared.select("head", "pick", "id", _alike(percent, F.col("shared"), F.col("n"), F.col("head_n")).alias("linked"),
-                                     (1 - F.col("shared") / (F.col("n") + F.col("head_n") - F.col("shared"))).alias("distance")), "join-measured")
-    nearest = measured.where("not linked").groupBy("head").agg(F.min("distance").alias("nearest"))
+    mixed = F.xxhash64("id", F.lit(turn))
+    picked = members.groupBy("component", F.pmod(mixed, F.lit(HEADS))).agg(F.min_by("id", mixed).alias("id"))
+    heads = written(picked.join(sets, "id").groupBy("component").agg(F.collect_list(F.struct("id", "n", "tokens")).alias("heads")), "join-heads")  # at most HEADS
+
+    def compared(head: Column) -> Column:
+        shared = F.size(F.array_intersect("tokens", head["tokens"]))
+        return F.struct(head["id"].alias("head"), _alike(percent, shared, F.col("n"), head["n"]).alias("linked"), (1 - shared / (F.col("n") + head["n"] - shared)).alias("distance"))
+
+    measured = written(members.join(sets, "id").join(heads, "component").select("component", "id", F.transform("heads", compared).alias("heads")), "join-measured")
+    each = measured.select("id", F.explode("heads").alias("h")).select("id", "h.*")
+    nearest = each.where("not linked").groupBy("head").agg(F.min("distance").alias("nearest"))
     reach = 1 - percent / 100 + 1e-9  # the last part covers rounding
-    left = measured.join(nearest, "head").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach)).select("head", "id")
-    return measured.where("linked").select(F.col("id").alias("a"), F.col("pick").alias("b")), written(left, "join-left")
+    settled = each.where("linked").join(nearest, "head", "left").where(F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - reach))
+    left = written(measured.select("component", "id").join(settled.select("id").distinct(), "id", "left_anti").select("component", "id"), "join-left")
+    linked = measured.select("id", F.expr("transform(filter(heads, h -> h.linked), h -> h.head)").alias("heads")).where("size(heads) > 0").withColumn("b", F.array_min("heads"))
+    return linked.select(F.col("id").alias("a"), "b").union(linked.select(F.explode("heads").alias("a"), "b").distinct()), left
 
 
 def _in_blocks(groups: DataFrame) -> DataFrame:
@@ -156,22 +162,23 @@ def _in_blocks(groups: DataFrame) -> DataFrame:
 def _links_in_groups(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Links between sets that share frequent prefix tokens: by heads in large groups, then block by block."""
     frequent = prefixes.where((F.col("order") == 0) & (F.col("df") > FREQUENT))
-    heads = frequent.groupBy("token").agg(F.min("id").alias("head"))
-    members = written(frequent.join(heads, "token").select("head", "id").distinct(), "join-members")
-    groups = written(_in_blocks(components(members.select(F.col("id").alias("a"), F.col("head").alias("b")))), "join-groups")
-    small, links = groups.where("blocks = 1"), []
-    left = members.join(groups.where("blocks > 1").select("id"), "id").select("head", "id")
+    tops = frequent.groupBy("token").agg(F.min("id").alias("top"))
+    members = written(frequent.join(tops, "token").select("top", "id").distinct(), "join-members")
+    groups = written(_in_blocks(components(members.select(F.col("id").alias("a"), F.col("top").alias("b")))), "join-groups")
+    compare, links = groups.where("blocks = 1"), []
+    left = written(groups.where("blocks > 1").select("component", "id"), "join-large")
     for turn in range(HEAD_ROUNDS):
         if left.isEmpty():
             break
         found, left = _compared_with_heads(sets, left, percent, turn)
         links.append(found)
-    if links and not left.isEmpty():
-        tops = left.groupBy("head").agg(F.min("id").alias("b"))
-        small = small.unionByName(_in_blocks(components(left.join(tops, "head").select(F.col("id").alias("a"), "b"))))
+    if not left.isEmpty():
+        still = members.join(left, "id").select("top", "id")
+        first = still.groupBy("top").agg(F.min("id").alias("b"))
+        compare = compare.unionByName(_in_blocks(components(still.join(first, "top").select(F.col("id").alias("a"), "b"))))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j")))
-    dealt = small.withColumn("own", own).withColumn("pair", F.explode(pairs))
+    dealt = compare.withColumn("own", own).withColumn("pair", F.explode(pairs))
     rows = dealt.join(sets, "id").select("component", "pair", "id", "n", "tokens")
     links.append(rows.groupBy("component", "pair").applyInPandas(_linked_in_block(percent), "a long, b long"))
     return functools.reduce(DataFrame.union, links)
