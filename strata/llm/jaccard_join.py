@@ -13,8 +13,8 @@ each of several orders.
 4. Tokens in more than `FREQUENT` prefixes come from large groups of near copies.
    The members of groups beyond one block are first compared with a few heads.
    The share that two sets lack is a metric, so the distances to a head tell
-   which members can have no link that the head doesn't give already. They leave,
-   and a group of near copies costs no more than its size.
+   which members can have no link with one that they aren't connected with yet.
+   They leave, and a group of near copies costs no more than its size.
 5. The rest is compared in blocks inside one task each, and a block gives only
    enough links to connect what belongs together.
 6. Linked texts form components.
@@ -130,11 +130,11 @@ def _linked_in_block(percent: int):
     return link
 
 
-def _compared_with_heads(sets: DataFrame, members: DataFrame, percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
+def _compared_with_heads(sets: DataFrame, members: DataFrame, known: list[DataFrame], percent: int, turn: int) -> tuple[DataFrame, DataFrame]:
     """Compares the members of each group, columns component and id, with a few of them.
 
-    Gives the links found and the members that may have others. If x is linked with a head and y is not, x and y can only
-    link where y is at most one link's distance further from the head than x. So x leaves if some head has no such y.
+    Gives the links found and the members that may have others. Linked sets differ by at most one link's distance in how far
+    they are from any head. So x leaves if, by some head, all members that x isn't connected with are further away than that.
     """
     mixed = F.xxhash64("id", F.lit(turn))
     picked = members.groupBy("component", F.pmod(mixed, F.lit(HEADS))).agg(F.min_by("id", mixed).alias("id"))
@@ -145,13 +145,17 @@ def _compared_with_heads(sets: DataFrame, members: DataFrame, percent: int, turn
         return F.struct(head["id"].alias("head"), _alike(percent, shared, F.col("n"), head["n"]).alias("linked"), (1 - shared / (F.col("n") + head["n"] - shared)).alias("distance"))
 
     measured = written(members.join(sets, "id").join(heads, "component").select("component", "id", F.transform("heads", compared).alias("heads")), "join-measured")
-    each = measured.select("id", F.explode("heads").alias("h")).select("id", "h.*")
-    nearest = each.where("not linked").groupBy("head").agg(F.min("distance").alias("nearest"))
-    reach = 1 - percent / 100 + 1e-9  # the last part covers rounding
-    settled = each.where("linked").join(nearest, "head", "left").where(F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - reach))
-    left = written(measured.select("component", "id").join(settled.select("id").distinct(), "id", "left_anti").select("component", "id"), "join-left")
     linked = measured.select("id", F.expr("transform(filter(heads, h -> h.linked), h -> h.head)").alias("heads")).where("size(heads) > 0").withColumn("b", F.array_min("heads"))
-    return linked.select(F.col("id").alias("a"), "b").union(linked.select(F.explode("heads").alias("a"), "b").distinct()), left
+    links = linked.select(F.col("id").alias("a"), "b").union(linked.select(F.explode("heads").alias("a"), "b").distinct())
+    connected = components(functools.reduce(DataFrame.union, known, links)).withColumnRenamed("component", "top")
+    each = measured.select("id", F.explode("heads").alias("h")).join(connected, "id", "left").select("id", F.coalesce("top", "id").alias("top"), "h.head", "h.distance")
+    each = written(each, "join-distances")
+    nearest = each.groupBy("head").agg(F.min(F.struct("distance", "top")).alias("near"))
+    others = written(each.join(nearest, "head").groupBy("head", "near").agg(F.min(F.when(F.col("top") != F.col("near.top"), F.col("distance"))).alias("next")), "join-nearest")
+    other = F.when(F.col("top") == F.col("near.top"), F.col("next")).otherwise(F.col("near.distance"))
+    reach = 1 - percent / 100 + 1e-9  # the last part covers rounding
+    settled = each.join(others, "head").where(other.isNull() | (F.col("distance") < other - reach)).select("id").distinct()
+    return links, written(measured.select("component", "id").join(settled, "id", "left_anti").select("component", "id"), "join-left")
 
 
 def _in_blocks(groups: DataFrame) -> DataFrame:
@@ -170,7 +174,7 @@ def _links_in_groups(sets: DataFrame, prefixes: DataFrame, percent: int) -> Data
     for turn in range(HEAD_ROUNDS):
         if left.isEmpty():
             break
-        found, left = _compared_with_heads(sets, left, percent, turn)
+        found, left = _compared_with_heads(sets, left, links, percent, turn)
         links.append(found)
     if not left.isEmpty():
         still = members.join(left, "id").select("top", "id")
