@@ -9,7 +9,7 @@ never disagree about which rows are rejected, suppressed or invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -157,6 +157,24 @@ def inactive_device_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- lineage, duplicates and volume ----------------------------------------------------
 
+# Distinct lines of a file are counted as bits, 64 neighbouring lines to a number, so a task
+# keeps one group for up to 64 lines instead of one for each.
+
+def _line_block() -> Column:
+    return F.shiftright("source_row", 6).alias("block")
+
+
+def _line_bits() -> Column:
+    """The lines of a block that occur, as bits."""
+    return F.bit_or(F.expr("shiftleft(1L, cast(source_row & 63 as int))")).alias("lines")
+
+
+def _line_count() -> Column:
+    """Lines over all blocks; rows without a line number count as one line."""
+    return F.sum(F.coalesce(F.bit_count("lines"), F.lit(1))).cast("bigint").alias("lines")
+
+
+
 def source_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged file: rows, distinct lines, staging times and rule breaks."""
     flagged = q.flag_rules(_staged(spark, folder), _master(spark, folder))
@@ -206,10 +224,10 @@ def collector_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows, lines and devices per collector and day."""
     staged = _staged(spark, folder).withColumn(
         "collector", F.regexp_extract("source_file", r"landing/([^/]*)/telemetry_", 1))
-    lines = staged.groupBy("collector", "logical_date", "source_file", "source_row").agg(
-        F.count(F.lit(1)).alias("n")
+    lines = staged.groupBy("collector", "logical_date", "source_file", _line_block()).agg(
+        F.count(F.lit(1)).alias("n"), _line_bits()
     ).groupBy("collector", "logical_date").agg(
-        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("lines"))
+        F.sum("n").cast("bigint").alias("rows"), _line_count())
     devices = staged.where(is_present("device_id")).select("collector", "logical_date", "device_id").distinct(
     ).groupBy("collector", "logical_date").agg(F.count(F.lit(1)).alias("devices"))
     return lines.join(devices, ["collector", "logical_date"], "left").select(
