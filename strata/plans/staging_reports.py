@@ -178,18 +178,19 @@ def _line_count() -> Column:
 def source_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged file: rows, distinct lines, staging times and rule breaks."""
     flagged = q.flag_rules(_staged(spark, folder), _master(spark, folder))
-    per_line = flagged.groupBy("source_file", "source_row").agg(
+    per_block = flagged.groupBy("source_file", _line_block()).agg(
         F.min("logical_date").alias("logical_date"),
         F.count(F.lit(1)).alias("rows"),
+        _line_bits(),
         F.count_if(F.col(q.FLAG_CRITICAL)).alias("crit"),
         F.count_if(F.col(q.FLAG_ORPHAN)).alias("orph"),
         F.min("ingestion_ts").alias("first_staged"),
         F.max("ingestion_ts").alias("last_staged"),
     )
-    return per_line.groupBy("source_file").agg(
+    return per_block.groupBy("source_file").agg(
         F.min("logical_date").alias("logical_date"),
         F.sum("rows").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("lines"),
+        _line_count(),
         F.sum("crit").cast("bigint").alias("critical_null_rows"),
         F.sum("orph").cast("bigint").alias("orphan_rows"),
         F.min("first_staged").alias("first_staged"),

@@ -22,7 +22,7 @@ def folder(spark, tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("report", ["collector_daily_volume"])
+@pytest.mark.parametrize("report", ["collector_daily_volume", "source_file_lineage"])
 def test_lines_are_counted_without_a_group_for_each(spark, folder, report):
     found = getattr(staging_reports, report)(spark, folder)
     assert [(r["rows"], r["lines"]) for r in found.collect()] == [(len(LINES), len(set(LINES)))] * 2
