@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.config import DEFAULT, LoadConfig
 from strata.functions.parsing import metric_is_empty, parse_added, parse_date, parse_metric, parse_timestamp
-from strata.operators.quality import classify
+from strata.operators import quality as q
 
 TYPED = {"event_timestamp": "ts_typed", "event_date": "date_typed", "metric_value": "metric_typed"}
 # Order of preference among deliveries of one typed key, most important first.
@@ -27,9 +27,9 @@ DELIVERY_ORDER = ("logical_date", "ingestion_ts", "source_row", "source_file")
 
 
 def add_typed(df: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
-    """Adds ts_typed, date_typed, metric_typed and the per-field invalid flags and is_invalid."""
-    out = df.withColumns({
-        "ts_typed": parse_timestamp("event_timestamp"),
+    """Adds ts_typed (unless it is there), date_typed, metric_typed and the per-field invalid flags and is_invalid."""
+    out = df if "ts_typed" in df.columns else df.withColumn("ts_typed", parse_timestamp("event_timestamp"))
+    out = out.withColumns({
         "date_typed": parse_date("event_date"),
         "metric_typed": parse_metric("metric_value", cfg.metric_type),
     })
@@ -45,9 +45,23 @@ def add_typed(df: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
     )
 
 
+def typed_rows(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
+    """Every staged row with its rule flags and typed values.
+
+    The rows of a typed key come to one task, in one shuffle. Rows with the same raw key have the
+    same typed key, so suppression, deduplication and the merge into Core all use that shuffle.
+    """
+    key = ("device_id", "ts_typed", "event_type")
+    flagged = q.flag_rules(staged, master, cfg).withColumn("ts_typed", parse_timestamp("event_timestamp"))
+    # Rows tie by raw key; where that lacks a part of the typed key, they have to be brought together anew.
+    tied = {"device_id", "event_timestamp", "event_type"} <= set(cfg.raw_key)
+    together = flagged.repartition(*key) if tied else flagged
+    return add_typed(q.flag_loadable(q.flag_suppressed(together, cfg, key if tied else ())), cfg)
+
+
 def loadable_rows(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
     """Rows that break no rule and are not suppressed, with their typed values."""
-    return add_typed(classify(staged, master, cfg).where(F.col("is_loadable")), cfg)
+    return typed_rows(staged, master, cfg).where(F.col("is_loadable"))
 
 
 def valid_loadable_rows(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:

@@ -6,16 +6,16 @@ rules are independent, so one row can give two reject records. A good row is
 *suppressed* when a rejected row of the same logical date has the same raw
 key (NULL matching NULL): the load excludes by key, not by row.
 
-All rules are joins and aggregates. The device master is a dimension and
+All rules are joins, aggregates and windows over one key. The device master is a dimension and
 joins without a shuffle when the planner's size check allows a broadcast;
-the rejected-key set is pre-aggregated before it meets the staged rows.
+rows of one day and raw key meet in one shuffle of the staged rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT, REASON_CRITICAL_NULL, REASON_ORPHAN, LoadConfig
@@ -65,29 +65,24 @@ def _null_safe_match(left_cols: list[str], right_prefix: str) -> Column:
     return reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(right_prefix + c)) for c in left_cols))
 
 
-def flag_suppressed(flagged: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
+def flag_suppressed(flagged: DataFrame, cfg: LoadConfig = DEFAULT, derived: tuple[str, ...] = ()) -> DataFrame:
     """Adds is_suppressed: not rejected, but sharing its day and raw key with a rejected row.
 
-    The rejected keys are aggregated to distinct tuples first, so a key that
-    repeats many times crosses the shuffle once per map task.
+    The rows are read and shuffled once. `derived` names columns that follow from the raw key; rows
+    that are already partitioned by some of them and the key are not shuffled again.
     """
-    cols = ["logical_date", *cfg.raw_key]
-    keys = (
-        flagged.where(F.col(FLAG_REJECTED))
-        .groupBy(*cols)
-        .agg(F.lit(True).alias("_rk_hit"))
-        .select(*[F.col(c).alias("_rk_" + c) for c in cols], "_rk_hit")
-    )
-    joined = flagged.join(keys, _null_safe_match(cols, "_rk_"), "left")
-    return joined.withColumn(
-        FLAG_SUPPRESSED, ~F.col(FLAG_REJECTED) & F.col("_rk_hit").isNotNull()
-    ).drop(*[f"_rk_{c}" for c in cols], "_rk_hit")
+    same_key = Window.partitionBy(*dict.fromkeys([*derived, "logical_date", *cfg.raw_key]))
+    return flagged.withColumn(FLAG_SUPPRESSED, ~F.col(FLAG_REJECTED) & F.max(FLAG_REJECTED).over(same_key))
+
+
+def flag_loadable(flagged: DataFrame) -> DataFrame:
+    """Adds is_loadable: breaks nothing and is not suppressed."""
+    return flagged.withColumn("is_loadable", ~F.col(FLAG_REJECTED) & ~F.col(FLAG_SUPPRESSED))
 
 
 def classify(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:
-    """Staged rows with every rule flag and `is_loadable` (breaks nothing, not suppressed)."""
-    out = flag_suppressed(flag_rules(staged, master, cfg), cfg)
-    return out.withColumn("is_loadable", ~F.col(FLAG_REJECTED) & ~F.col(FLAG_SUPPRESSED))
+    """Staged rows with every rule flag and `is_loadable`."""
+    return flag_loadable(flag_suppressed(flag_rules(staged, master, cfg), cfg))
 
 
 def exclude_rejected(staged: DataFrame, rejects: DataFrame, cfg: LoadConfig = DEFAULT) -> DataFrame:

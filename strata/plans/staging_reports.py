@@ -340,7 +340,7 @@ def parse_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
 def core_not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and required Core column, loadable rows whose typed value would be NULL."""
     staged = read_table(spark, folder, "telemetry_raw")
-    typed = core_ops.add_typed(q.classify(staged, _master(spark, folder)))
+    typed = core_ops.typed_rows(staged, _master(spark, folder))
     load = F.col("is_loadable")
     per = typed.groupBy("logical_date").agg(
         F.count_if(load & F.col("device_id").isNull()).alias("device_id"),
@@ -409,32 +409,21 @@ def fate_ledger(staged: DataFrame, master: DataFrame, cfg: LoadConfig = DEFAULT)
     """Exactly one fate per staged row in a gate-free load of all days.
 
     Fates: rejected, suppressed, invalid, loaded (wins its typed key) or
-    superseded. Identical copies are first collapsed with their count, so the
-    winner among distinct rows is unique; one copy of a winning row is
-    'loaded' and the others 'superseded'.
+    superseded. The latest delivery of a key wins; of identical copies of the
+    winning row one is 'loaded' and the others 'superseded'.
     """
-    typed = core_ops.add_typed(q.classify(staged, master, cfg), cfg)
-    fate = (
+    typed = core_ops.typed_rows(staged, master, cfg)
+    decided = (
         F.when(F.col(q.FLAG_REJECTED), F.lit("rejected"))
         .when(F.col(q.FLAG_SUPPRESSED), F.lit("suppressed"))
         .when(F.col("is_invalid"), F.lit("invalid"))
     )
-    out_cols = ["logical_date", "source_file", "source_row", "ingestion_ts"]
-    decided = typed.where(fate.isNotNull()).select(*out_cols, fate.alias("fate"))
-
-    cand = typed.where(fate.isNull())
-    columns = list(staged.columns)
-    copies = cand.groupBy(*columns, "ts_typed").agg(F.count(F.lit(1)).alias("_n"))
-    order_cols = [*DELIVERY_COLUMNS, *[c for c in columns if c not in DELIVERY_COLUMNS]]
-    order = F.struct(*[F.col(c) for c in order_cols])
-    key = ["device_id", "ts_typed", "event_type"]
-    best = copies.groupBy(*key).agg(F.max(order).alias("_best"))
-    marked = copies.join(best, key, "inner").withColumn("_win", order == F.col("_best"))
-    expanded = marked.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    won = expanded.select(
-        *out_cols,
-        F.when(F.col("_win") & (F.col("_i") == 1), F.lit("loaded")).otherwise(F.lit("superseded")).alias("fate"))
-    return decided.unionByName(won)
+    order = [*DELIVERY_COLUMNS, *[c for c in staged.columns if c not in DELIVERY_COLUMNS]]
+    latest = Window.partitionBy("device_id", "ts_typed", "event_type").orderBy(
+        F.col("fate").isNotNull(), *[F.col(c).desc() for c in order])
+    ranked = typed.withColumn("fate", decided).withColumn("_rank", F.row_number().over(latest))
+    won = F.when(F.col("_rank") == 1, F.lit("loaded")).otherwise(F.lit("superseded"))
+    return ranked.select("logical_date", "source_file", "source_row", "ingestion_ts", F.coalesce("fate", won).alias("fate"))
 
 
 # -- load planning ----------------------------------------------------------------------

@@ -5,9 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
+
+import pytest
 
 from strata.operators import core as core_ops
 from strata.operators import quality as q
+from strata.plans import staging_reports
 from strata.sources.tables import read_table
 
 
@@ -28,6 +32,16 @@ def test_classification_plan_has_no_python_and_no_cartesian(spark, data_dir):
     assert "Cartesian" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+@pytest.mark.parametrize("job", [
+    lambda staged, master: core_ops.dedup_latest(core_ops.valid_loadable_rows(staged, master)),
+    staging_reports.fate_ledger,
+])
+def test_staged_rows_are_shuffled_once(spark, data_dir, job):
+    staged, master = (read_table(spark, f"{data_dir}/sf0.001", t) for t in ("telemetry_raw", "device_master"))
+    by_key = re.findall(r"hashpartitioning\(.*event_type.*", plan(job(staged, master)))
+    assert len(by_key) == 1
+
+
 def test_day_filter_is_pushed_to_the_scan(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     staged = read_table(spark, folder, "telemetry_raw").where("logical_date = date'2026-06-03'")
