@@ -174,7 +174,7 @@ def load_days(
 
     # The classified rows feed the metrics, the rejects and the winners; keep them
     # for this run instead of classifying three times. Lost blocks are recomputed.
-    typed = core_ops.add_typed(q.classify(staged, master, cfg), cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = core_ops.typed_rows(staged, master, cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
     winners = None
     try:
