@@ -619,7 +619,7 @@ def backfill_core(core: DataFrame, staged: DataFrame, master: DataFrame, start,
     # The gate needs only blank fields, so it does not wait for the joins with the master and the rejected keys.
     blank = rows.groupBy("logical_date").agg(F.count_if(q.critical_null(cfg)).alias("null_rows"), F.count(F.lit(1)).alias("rows"))
     gate = blank.where(q.gate_passed(q.null_ratio(F.col("null_rows"), F.col("rows")), cfg.max_null_ratio)).select("logical_date")
-    typed = core_ops.add_typed(q.classify(rows, master, cfg), cfg)
+    typed = core_ops.typed_rows(rows, master, cfg)
     valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid")).join(F.broadcast(gate), "logical_date", "left_semi")
     return core_ops.upsert(core, core_ops.core_projection(core_ops.dedup_latest(valid, cfg), now), cfg.core_key)
 

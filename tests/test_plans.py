@@ -9,10 +9,12 @@ import re
 
 import pytest
 
+from strata.functions.audit import audit_timestamp
 from strata.operators import core as core_ops
 from strata.operators import quality as q
 from strata.plans import staging_reports
-from strata.sources.tables import read_table
+from strata.plans.pipeline import backfill_core
+from strata.sources.tables import CORE_SCHEMA, read_table
 
 
 def plan(df) -> str:
@@ -35,6 +37,8 @@ def test_classification_plan_has_no_python_and_no_cartesian(spark, data_dir):
 @pytest.mark.parametrize("job", [
     lambda staged, master: core_ops.dedup_latest(core_ops.valid_loadable_rows(staged, master)),
     staging_reports.fate_ledger,
+    lambda staged, master: backfill_core(staged.sparkSession.createDataFrame([], CORE_SCHEMA), staged, master,
+                                         "2026-06-01", "2026-06-30", audit_timestamp(None)),
 ])
 def test_staged_rows_are_shuffled_once(spark, data_dir, job):
     staged, master = (read_table(spark, f"{data_dir}/sf0.001", t) for t in ("telemetry_raw", "device_master"))
