@@ -37,7 +37,7 @@ def replay_recovered(wh: Warehouse, master: DataFrame, refreshed: DataFrame, sta
     in_range = wh.staging().select(*BASE_STAGING_COLUMNS).where(F.col("logical_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     new = newly_known(master, refreshed).checkpoint()
     theirs = in_range.join(new, F.col(cfg.device_column) == F.col("_known_id"), "left_semi")
-    typed = core_ops.add_typed(q.classify(theirs, refreshed, cfg), cfg).checkpoint()
+    typed = core_ops.typed_rows(theirs, refreshed, cfg).checkpoint()
     days = [r["logical_date"] for r in typed.select("logical_date").distinct().collect()]
 
     on_days = F.col("logical_date").isin([F.lit(d) for d in days])
