@@ -246,8 +246,8 @@ class Warehouse:
             "partitionOverwriteMode", "dynamic").partitionBy("logical_date").parquet(self.staging_path)
 
     def arrivals(self) -> DataFrame:
-        """Staged rows as a stream delivered them."""
-        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/staging/arrivals").drop("batch")
+        """Staged rows as a stream delivered them, with the `batch` that brought them."""
+        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/staging/arrivals")
 
     def arrivals_write(self, rows: DataFrame, batch_id: int) -> None:
         """Keeps a micro-batch's rows under its id; a batch that is delivered again replaces itself."""

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,15 +148,20 @@ def merge_arrivals(wh: Warehouse, batch: DataFrame, batch_id: int, master: DataF
     if not days:
         return
     arrived = wh.arrivals().where(F.col("logical_date").isin([F.lit(d) for d in days]))
-    arrived = arrived.join(touched.select("_device").distinct(), F.col(key).eqNullSafe(F.col("_device")), "left_semi")
-    typed = core_ops.add_typed(q.classify(arrived, master, cfg), cfg)
+    earlier = arrived.where(F.col("batch") != batch_id).join(
+        touched.select("_device").distinct(), F.col(key).eqNullSafe(F.col("_device")), "left_semi")
+    arrived = arrived.where(F.col("batch") == batch_id).unionByName(earlier).drop("batch")
+    typed = core_ops.typed_rows(arrived, master, cfg)
     valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid"))
-    winners = core_ops.core_projection(core_ops.dedup_latest(valid, cfg), audit_timestamp(now)).checkpoint()
+    # Kept for this batch, partitioned by key, so the join with Core shuffles only Core's keys.
+    winners = core_ops.core_projection(core_ops.dedup_latest(valid, cfg), audit_timestamp(now)).persist(StorageLevel.MEMORY_AND_DISK)
     event_days = [r["d"] for r in winners.select(F.to_date("event_timestamp").alias("d")).distinct().collect()]
     newer = wh.core_partitions(event_days).select(*cfg.core_key, F.col("logical_date").alias("_since"))
     kept = winners.join(newer, list(cfg.core_key), "left").where("_since is null or _since <= logical_date")
     # Stored, because the merge overwrites the partitions that this join reads.
-    merge_winners(wh, kept.select(*winners.columns).checkpoint(), cfg)
+    kept = kept.select(*winners.columns).checkpoint()
+    winners.unpersist()
+    merge_winners(wh, kept, cfg)
 
 
 def core_merge(stream: DataFrame, wh: Warehouse, master: DataFrame, checkpoint: str,
