@@ -13,8 +13,9 @@ cold one; no window sort is needed.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT, LoadConfig
@@ -121,12 +122,22 @@ def core_projection(winners: DataFrame, now: Column, added: Iterable[str] = ())
     )
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: tuple[str, ...] = ("device_id", "event_timestamp", "event_type")) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: tuple[str, ...] = ("device_id", "event_timestamp", "event_type"),
+           together: tuple[str, ...] = ()) -> DataFrame:
     """Keyed merge: batch rows replace target rows with their key, new keys are inserted,
     nothing is deleted. Every non-key column is replaced, NULL included.
+
+    `together` names columns that follow from the key: the result then comes partitioned by them,
+    ready to be written, from one shuffle of both sides. Without it, sides that are partitioned by
+    the key stay so.
     """
-    kept = target.join(batch.select(*key), list(key), "left_anti")
-    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
+    if not together:
+        kept = target.join(batch.select(*key), list(key), "left_anti")
+        return kept.select(*target.columns).unionByName(batch.select(*target.columns))
+    both = target.withColumn("_new", F.lit(False)).unionByName(batch.select(*target.columns, F.lit(True).alias("_new")))
+    replaced = F.max("_new").over(Window.partitionBy(*together, *key))
+    whole_key = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in key))  # a NULL equals nothing
+    return both.repartition(*together).withColumn("_replaced", ~F.col("_new") & replaced & whole_key).where(~F.col("_replaced")).select(*target.columns)
 
 
 def core_winners(staged: DataFrame, master: DataFrame, now: Column, cfg: LoadConfig = DEFAULT) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.audit import ntz_literal
-from strata.sources.tables import read_table
+from strata.sources.tables import day_part, read_table
 
 
 def _core(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +28,13 @@ def _mean(c: str) -> Column:
 
 def curated_daily(core: DataFrame, master: DataFrame) -> DataFrame:
     """The daily mart: per event date, device and event type, readings and metric statistics,
-    with the device name from the master (NULL for unknown devices)."""
+    with the device name from the master (NULL for unknown devices).
+
+    Readings are shuffled once, to the part of the event date that their group is written in.
+    """
     metric = F.col("metric_value")
-    mart = core.groupBy("event_date", "device_id", "event_type").agg(
+    placed = core.select("event_date", "device_id", "event_type", metric, day_part("device_id", "event_type").alias("_part"))
+    mart = placed.repartition("event_date", "_part").groupBy("event_date", "_part", "device_id", "event_type").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(metric).alias("metric_count"),
         F.try_sum(metric).try_cast("decimal(38,9)").alias("metric_sum"),

@@ -35,7 +35,7 @@ from strata.operators import core as core_ops
 from strata.operators import quality as q
 from strata.operators import schema
 from strata.sources import landing
-from strata.sources.tables import REJECTS_SCHEMA, RUN_LOG_SCHEMA, STAGING_SCHEMA, Warehouse, read_table
+from strata.sources.tables import CORE_PLACE, REJECTS_SCHEMA, RUN_LOG_SCHEMA, STAGING_SCHEMA, Warehouse, read_table, with_place
 
 log = logging.getLogger(__name__)
 
@@ -133,14 +133,16 @@ def merge_winners(wh: Warehouse, winners: DataFrame, cfg: LoadConfig = DEFAULT,
         raise LoadFailed(f"Core would receive NULL in {nulls}")
     touched, changed = sorted(probe["_days"]), []
     if touched:
-        old = wh.core_partitions(touched)
+        old = with_place(wh.core_partitions(touched))
         if track_changes:
-            replaced = old.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
+            # Only replaced rows of other event dates can add to the winners' own.
+            others = old.where(~F.col("event_date").isin([F.lit(d) for d in probe["_dates"]]))
+            replaced = others.join(winners.select(*cfg.core_key), list(cfg.core_key), "left_semi").select("event_date")
             changed = sorted(set(probe["_dates"]) | {r["event_date"] for r in replaced.distinct().collect()})
         # Record the partitions first: if the write then fails, the map lists a
         # partition too many, which only widens a later count's scan.
         wh.record_partitions(winners)
-        wh.core_write(core_ops.upsert(old, winners, cfg.core_key))
+        wh.core_write(core_ops.upsert(old, with_place(winners), cfg.core_key, CORE_PLACE))
     return changed
 
 
@@ -675,11 +677,10 @@ def incremental_curated_refresh(spark: SparkSession, folder: str, start: str = "
     dates = list(result.changed_event_dates)
     if dates:
         touched_core = wh.core().where(F.col("event_date").isin([F.lit(d) for d in dates]))
-        rebuilt = curated_daily(touched_core, master).checkpoint()
-        wh.curated_write(rebuilt)
+        wh.curated_write(curated_daily(touched_core, master))
         # A touched date can lose every row (its only key moved to another
         # date); dynamic overwrite would keep its old partition, so clear it.
-        present = {r["event_date"] for r in rebuilt.select("event_date").distinct().collect()}
+        present = {r["event_date"] for r in touched_core.select("event_date").distinct().collect()}
         for d in dates:
             if d not in present:
                 wh.curated_clear(d)

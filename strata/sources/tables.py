@@ -94,6 +94,21 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+# Core's rows are written by event day and, within a day, by part; a day has at most so many files.
+CORE_PLACE = ("event_day", "day_part")
+PARTS_OF_A_DAY = 32
+
+
+def day_part(*columns: str) -> Column:
+    """Which part of its day a row belongs to: equal values share a part, so a busy day is spread over several tasks."""
+    return F.pmod(F.hash(*columns), F.lit(PARTS_OF_A_DAY))
+
+
+def with_place(core: DataFrame) -> DataFrame:
+    """Core rows with the columns of CORE_PLACE, which follow from the key."""
+    return core.withColumns({"event_day": F.to_date("event_timestamp"), "day_part": day_part("device_id", "event_type")})
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table stored as `<folder>/<name>.parquet`, a file or a folder of files."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -288,9 +303,8 @@ class Warehouse:
         return [r["event_day"] for r in stored.select("event_day").distinct().collect()]
 
     def core_write(self, rows: DataFrame) -> None:
-        """Rewrites only the event-day partitions present in `rows`."""
-        out = rows.select(*self.core_columns).withColumn("event_day", F.to_date("event_timestamp"))
-        _balanced(out, "event_day").write.mode("overwrite").option(
+        """Rewrites only the event-day partitions present in `rows`, which come partitioned by CORE_PLACE."""
+        rows.select(*self.core_columns, "event_day").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(self.core_path)
 
     def core_from(self, rows: DataFrame) -> None:
@@ -412,8 +426,11 @@ class Warehouse:
         empty.write.mode("overwrite").parquet(f"{self.curated_path}/event_date={event_date}")
 
     def curated_write(self, mart: DataFrame) -> None:
-        """Rewrites only the event-date partitions present in `mart`."""
-        _balanced(mart, "event_date").write.mode("overwrite").option(
+        """Rewrites only the event-date partitions present in `mart`, which comes partitioned by event date and part.
+
+        Sorted rows take less room in the files.
+        """
+        mart.sortWithinPartitions("event_date", "device_id", "event_type").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(self.curated_path)
 
 
