@@ -256,8 +256,12 @@ class Warehouse:
             "partitionOverwriteMode", "dynamic").partitionBy("logical_date").parquet(self.rejects_path)
 
     def staging_write_days(self, rows: DataFrame) -> None:
-        """Replaces the staged rows of every day present in `rows` (dynamic overwrite)."""
-        _balanced(rows, "logical_date").write.mode("overwrite").option(
+        """Replaces the staged rows of every day present in `rows` (dynamic overwrite).
+
+        Rows are written where they are read, without a shuffle: a day gets one file from each task
+        that holds some of its rows.
+        """
+        rows.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("logical_date").parquet(self.staging_path)
 
     def arrivals(self) -> DataFrame:

@@ -35,3 +35,11 @@ def test_merged_rows_are_shuffled_once_to_where_they_are_written(spark, data_dir
 def test_mart_is_shuffled_once_to_where_it_is_written(spark, data_dir):
     core, master = (read_table(spark, f"{data_dir}/sf0.001", t) for t in ("core_telemetry", "device_master"))
     assert [s for s in _shuffles(curated_daily(core, master)) if "event_date" in s] == ["hashpartitioning(event_date, _part, 8)"]
+
+
+def test_staged_rows_are_written_without_a_shuffle(spark, warehouse, data_dir):
+    staged = read_table(spark, f"{data_dir}/sf0.001", "telemetry_raw").repartition(3)
+    warehouse.staging_write_days(staged)
+    # Each of the three tasks writes its own rows of a day; a shuffle by day would leave one file.
+    files = warehouse.staging().selectExpr("logical_date", "_metadata.file_path as f").distinct().groupBy("logical_date").count()
+    assert files.agg({"count": "max"}).first()[0] == 3 and warehouse.staging().count() == staged.count()
