@@ -611,19 +611,21 @@ def backfill_date_range(spark: SparkSession, folder: str, start: str = "2026-06-
 
 
 def backfill_core(core: DataFrame, staged: DataFrame, master: DataFrame, start, end, now: Column,
-                  cfg: LoadConfig = DEFAULT) -> DataFrame:
+                  cfg: LoadConfig = DEFAULT, valid: DataFrame | None = None) -> DataFrame:
     """Core after a backfill of [start, end], as a plan without writes.
 
     Same rules as `backfill`: per-day gate, invalid rows skipped, the latest
     delivery per typed key wins, a conflict moves the row to the new date.
+    `valid` gives the valid loadable rows of `staged` where the caller has them already.
     """
-    rows = staged.where(F.col("logical_date").between(_date_lit(start), _date_lit(end)))
+    in_range = F.col("logical_date").between(_date_lit(start), _date_lit(end))
+    rows = staged.where(in_range)
     # The gate needs only blank fields, so it does not wait for the joins with the master and the rejected keys.
     blank = rows.groupBy("logical_date").agg(F.count_if(q.critical_null(cfg)).alias("null_rows"), F.count(F.lit(1)).alias("rows"))
     gate = blank.where(q.gate_passed(q.null_ratio(F.col("null_rows"), F.col("rows")), cfg.max_null_ratio)).select("logical_date")
-    typed = core_ops.typed_rows(rows, master, cfg)
-    valid = typed.where(F.col("is_loadable") & ~F.col("is_invalid")).join(F.broadcast(gate), "logical_date", "left_semi")
-    return core_ops.upsert(core, core_ops.core_projection(core_ops.dedup_latest(valid, cfg), now), cfg.core_key)
+    loadable = core_ops.valid_loadable_rows(rows, master, cfg) if valid is None else valid.where(in_range)
+    passed = loadable.join(F.broadcast(gate), "logical_date", "left_semi")
+    return core_ops.upsert(core, core_ops.core_projection(core_ops.dedup_latest(passed, cfg), now), cfg.core_key)
 
 
 def core_merge_counts(spark: SparkSession, folder: str, start: str = "2026-06-01", end: str = "2026-06-30",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import BASE_STAGING_COLUMNS, DEFAULT, LoadConfig
@@ -69,22 +70,23 @@ def replay_recovered_orphans(spark: SparkSession, folder: str, start: str = "202
 
 
 def load_completeness(task_runs: DataFrame, core: DataFrame, staged: DataFrame, master: DataFrame,
-                      cfg: LoadConfig = DEFAULT) -> DataFrame:
+                      cfg: LoadConfig = DEFAULT, valid: DataFrame | None = None) -> DataFrame:
     """Per logical date in the task history: whether it was reported as loaded, and whether Core has its readings.
 
     A key counts as there when Core has it under any logical date, since a later delivery may have
-    taken it over. `core` is read several times, so pass it stored.
+    taken it over. `core` is read once. `valid` gives the valid loadable rows of `staged` where the
+    caller has them already.
     """
     dates = task_runs.groupBy("logical_date").agg(
         F.bool_or((F.col("task_id") == TASK_LOADS_CORE) & F.col("state").eqNullSafe("success")).alias("succeeded"))
-    expected = core_ops.valid_loadable_rows(staged, master, cfg).select(
-        "logical_date", "device_id", F.col("ts_typed").alias("event_timestamp"), "event_type").distinct()
-    held = core.select(*cfg.core_key, F.lit(True).alias("_held"))
-    keys = expected.join(held, list(cfg.core_key), "left").groupBy("logical_date").agg(
-        F.count(F.lit(1)).alias("expected_keys"), F.count_if(F.col("_held").isNull()).alias("missing_keys"))
-    rows = core.groupBy("logical_date").agg(F.count(F.lit(1)).alias("core_rows"))
+    loadable = core_ops.valid_loadable_rows(staged, master, cfg) if valid is None else valid
+    expected = loadable.select("logical_date", "device_id", F.col("ts_typed").alias("event_timestamp"), "event_type").distinct()
+    both = core.select("logical_date", *cfg.core_key, F.lit(True).alias("_held")).unionByName(expected.withColumn("_held", F.lit(False)))
+    keys = both.withColumn("_in_core", F.max("_held").over(Window.partitionBy(*cfg.core_key))).groupBy("logical_date").agg(
+        F.count_if("_held").alias("core_rows"), F.count_if(~F.col("_held")).alias("expected_keys"),
+        F.count_if(~F.col("_in_core")).alias("missing_keys"))
     counts = ("core_rows", "expected_keys", "missing_keys")
-    found = dates.join(rows, "logical_date", "left").join(keys, "logical_date", "left").na.fill(0, list(counts))
+    found = dates.join(keys, "logical_date", "left").na.fill(0, list(counts))
     finding = (
         F.when(~F.col("succeeded"), F.lit("NOT_SUCCEEDED"))
         .when(F.col("core_rows") == 0, F.lit("NO_DATA"))
@@ -96,6 +98,11 @@ def load_completeness(task_runs: DataFrame, core: DataFrame, staged: DataFrame,
 def verify_load_completeness(spark: SparkSession, folder: str, start: str = "2026-06-01", end: str = "2026-06-30") -> DataFrame:
     """Checks every date that the scheduler reports as loaded against Core after the backfill."""
     staged, master = read_table(spark, folder, "telemetry_raw"), read_table(spark, folder, "device_master")
-    core = backfill_core(read_table(spark, folder, "core_telemetry"), staged, master, start, end, audit_timestamp(None))
-    core = core.select("device_id", "event_timestamp", "event_type", "logical_date").checkpoint()
-    return load_completeness(read_table(spark, folder, "task_runs"), core, staged, master)
+    # Core after the backfill and the expected keys come from the same rows: classify them once.
+    valid = core_ops.valid_loadable_rows(staged, master).select(
+        *BASE_STAGING_COLUMNS, *core_ops.TYPED.values()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        core = backfill_core(read_table(spark, folder, "core_telemetry"), staged, master, start, end, audit_timestamp(None), valid=valid)
+        return load_completeness(read_table(spark, folder, "task_runs"), core, staged, master, valid=valid).checkpoint()
+    finally:
+        valid.unpersist()

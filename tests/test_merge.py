@@ -1,4 +1,4 @@
-"""The keyed merge and the mart: what they return, and how often they shuffle rows."""
+"""The keyed merge, the mart and the completeness check: what they return, and how often they read and shuffle rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pytest
 
 from strata.operators.core import upsert
 from strata.plans.core_reports import curated_daily
+from strata.plans.recovery import load_completeness
 from strata.sources.tables import CORE_PLACE, read_table, with_place
 from test_plans import plan
 
@@ -43,3 +44,8 @@ def test_staged_rows_are_written_without_a_shuffle(spark, warehouse, data_dir):
     # Each of the three tasks writes its own rows of a day; a shuffle by day would leave one file.
     files = warehouse.staging().selectExpr("logical_date", "_metadata.file_path as f").distinct().groupBy("logical_date").count()
     assert files.agg({"count": "max"}).first()[0] == 3 and warehouse.staging().count() == staged.count()
+
+
+def test_completeness_reads_core_once(spark, data_dir):
+    runs, core, staged, master = (read_table(spark, f"{data_dir}/sf0.001", t) for t in ("task_runs", "core_telemetry", "telemetry_raw", "device_master"))
+    assert len(re.findall(r"Location: .*core_telemetry", plan(load_completeness(runs, core, staged, master)))) == 1
